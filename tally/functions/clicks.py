@@ -30,8 +30,47 @@ def _is_number(t: Column) -> Column:
     return t.isin(_INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
 
 
-def click_fields(value: Column) -> list[Column]:
-    """Columns uid, event_time, os_type, click_count and reason of a message.
+def click_parts(v: Column) -> list[Column]:
+    """Raw pieces of a message parsed into the variant ``v``: the JSON type
+    and the values each field is read as. Select them in a projection of
+    their own, then pass the result to :func:`click_fields`, so every
+    variant lookup runs once per row."""
+    return [
+        json_type(v, "uid").alias("_uid_t"),
+        F.try_variant_get(v, "$.uid", "string").alias("_uid"),
+        json_type(v, "click_count").alias("_cc_t"),
+        F.try_variant_get(v, "$.click_count", "double").alias("_cc_num"),
+        F.try_variant_get(v, "$.click_count", "bigint").alias("_cc_int"),
+        F.try_variant_get(v, "$.click_count", "string").alias("_cc_text"),
+        json_type(v, "event_time").alias("_et_t"),
+        F.try_variant_get(v, "$.event_time", "string").alias("_et_text"),
+        F.try_variant_get(v, "$.event_time", "bigint").alias("_et_int"),
+        json_type(v, "os_type").alias("_os_t"),
+        F.try_variant_get(v, "$.os_type", "string").alias("_os"),
+        v.isNull().alias("_not_json"),
+    ]
+
+
+PART_COLUMNS = ["_uid_t", "_uid", "_cc_t", "_cc_num", "_cc_int", "_cc_text", "_et_t", "_et_text",
+                "_et_int", "_os_t", "_os", "_not_json"]
+
+
+def click_count_of_parts() -> Column:
+    """The count from the pieces of :func:`click_parts` (null if invalid):
+    a non-negative JSON number's integer part, or the integer part of a
+    string of ASCII digits with an optional '.digits' part."""
+    t, num, text = F.col("_cc_t"), F.col("_cc_num"), F.col("_cc_text")
+    count = (F.when(t.isin(_INTEGER_TYPES), F.col("_cc_int"))
+             .when(_is_number(t) & (num >= 0), F.floor(num).try_cast("bigint"))
+             .when((t == "STRING") & text.rlike("^[0-9]+(\\.[0-9]+)?\\z"),
+                   F.substring_index(text, ".", 1).try_cast("bigint")))
+    return F.when(count >= 0, count)
+
+
+def click_fields() -> list[Column]:
+    """Columns uid, event_time, os_type, click_count and reason from the
+    pieces of :func:`click_parts` (with ``_count`` = :func:`click_count_of_parts`
+    already selected).
 
     Valid when the message is a JSON object whose uid is a non-empty JSON
     string and whose click_count is a non-negative JSON number, or a string
@@ -40,23 +79,13 @@ def click_fields(value: Column) -> list[Column]:
     integer, otherwise null. os_type is kept only when it is a JSON string.
     ``reason`` is null for a valid message.
     """
-    v = parsed_message(value)
-    uid_t, cc_t = json_type(v, "uid"), json_type(v, "click_count")
-    et_t, os_t = json_type(v, "event_time"), json_type(v, "os_type")
-    uid = F.try_variant_get(v, "$.uid", "string")
-    cc_num = F.try_variant_get(v, "$.click_count", "double")
-    cc_text = F.try_variant_get(v, "$.click_count", "string")
-    count = (F.when(cc_t.isin(_INTEGER_TYPES), F.try_variant_get(v, "$.click_count", "bigint"))
-             .when(_is_number(cc_t) & (cc_num >= 0), F.floor(cc_num).try_cast("bigint"))
-             .when((cc_t == "STRING") & cc_text.rlike("^[0-9]+(\\.[0-9]+)?\\z"),
-                   F.substring_index(cc_text, ".", 1).try_cast("bigint")))
-    count = F.when(count >= 0, count)
-    et_text = F.try_variant_get(v, "$.event_time", "string")
-    event_time = (F.when(et_t.isin(_INTEGER_TYPES), F.try_variant_get(v, "$.event_time", "bigint"))
+    uid_t, uid, count = F.col("_uid_t"), F.col("_uid"), F.col("_count")
+    et_t, et_text = F.col("_et_t"), F.col("_et_text")
+    event_time = (F.when(et_t.isin(_INTEGER_TYPES), F.col("_et_int"))
                   .when((et_t == "STRING") & et_text.rlike("^[0-9]+\\z"), et_text.try_cast("bigint")))
-    os_type = F.when(os_t == "STRING", F.try_variant_get(v, "$.os_type", "string"))
-    reason = (F.when(v.isNull(), F.lit("not JSON"))
-              .when((uid_t != "STRING") | uid_t.isNull(), F.lit("uid is not a string"))
+    os_type = F.when(F.col("_os_t") == "STRING", F.col("_os"))
+    reason = (F.when(F.col("_not_json"), F.lit("not JSON"))
+              .when(uid_t.isNull() | (uid_t != "STRING"), F.lit("uid is not a string"))
               .when(uid == "", F.lit("uid is empty"))
               .when(count.isNull(), F.lit("click_count is not a count")))
     return [F.when(reason.isNull(), uid).alias("uid"), event_time.alias("event_time"),

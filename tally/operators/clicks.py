@@ -11,16 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions import dates as D
-from tally.functions.clicks import click_fields, encode_click
+from tally.functions.clicks import click_count_of_parts, click_fields, click_parts, encode_click, parsed_message
 
 RECORD_KEY = ["topic_partition", "offset"]
 TOPIC_RECORD_SCHEMA = ("offset bigint, topic_partition int, topic string, key string, value string, "
                        "ts timestamp_ntz")
 
 
+RAW_COLUMNS = ["topic_partition", "offset", "ts", "value"]
+
+
 def parse_records(records: DataFrame) -> DataFrame:
-    """Parsed fields of every record (valid or not), with ``value`` kept."""
-    return records.select("topic_partition", "offset", "ts", "value", *click_fields(F.col("value")))
+    """Parsed fields of every record (valid or not), with ``value`` kept.
+
+    Staged projections: the JSON is parsed into a variant, each field is
+    looked up once, the count is derived, and then validity is decided.
+    The optimizer keeps the stages apart because each stage's results are
+    used several times by the next.
+    """
+    parsed = records.select(*RAW_COLUMNS, parsed_message(F.col("value")).alias("_v"))
+    parts = parsed.select(*RAW_COLUMNS, *click_parts(F.col("_v")))
+    counted = parts.select("*", click_count_of_parts().alias("_count"))
+    return counted.select(*RAW_COLUMNS, *click_fields())
 
 
 def distinct_records(df: DataFrame, watermark: str | None = None) -> DataFrame:
@@ -35,21 +47,28 @@ def distinct_records(df: DataFrame, watermark: str | None = None) -> DataFrame:
     return df.dropDuplicates(RECORD_KEY)
 
 
-def valid_clicks(records: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Distinct valid events: topic_partition, offset, uid, event_time,
-    os_type, click_count, ts.
+EVENT_COLUMNS = ["topic_partition", "offset", "uid", "event_time", "os_type", "click_count", "ts"]
 
-    Records are parsed before the shuffle, so only the narrow parsed
-    columns move.
+
+def parsed_distinct(records: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Each record once, parsed, with ``reason`` set for invalid ones.
+
+    Copies are dropped first and the JSON is parsed after that shuffle, so
+    parsing runs on every shuffle partition however the input was split,
+    and copies are parsed only once.
     """
-    parsed = parse_records(records).where(F.col("reason").isNull())
-    parsed = parsed.select("topic_partition", "offset", "uid", "event_time", "os_type", "click_count", "ts")
-    return distinct_records(parsed, watermark)
+    return parse_records(distinct_records(records.select(*RAW_COLUMNS), watermark))
+
+
+def valid_clicks(records: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Distinct valid events: topic_partition, offset, uid, event_time,
+    os_type, click_count, ts."""
+    return parsed_distinct(records, watermark).where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
 
 
-def invalid_records(records: DataFrame) -> DataFrame:
-    """Records that fail validation, with the raw value and the reason."""
-    parsed = parse_records(records).where(F.col("reason").isNotNull())
+def invalid_records(records: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Distinct records that fail validation, with the raw value and reason."""
+    parsed = parsed_distinct(records, watermark).where(F.col("reason").isNotNull())
     return parsed.select("topic_partition", "offset", "ts", "value", "reason")
 
 

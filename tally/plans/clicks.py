@@ -30,20 +30,26 @@ def valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.valid_clicks(read_records(spark, tables_dir))
 
 
-def parse_json_events(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None,
+def parse_json_events(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                       strict: bool = False) -> DataFrame:
-    """Typed events of the valid messages, each record once; invalid ones
-    go to quarantine with the raw value and reason. Strict mode fails on
-    the first invalid record."""
-    records = read_records(spark, tables_dir)
+    """Typed events of the valid messages, each record once.
+
+    One pass parses the records and writes them partitioned by ``status``:
+    ``status=valid`` holds the typed events and ``status=quarantine`` the
+    invalid records with their raw value and reason. Returns the valid
+    events read back. Strict mode fails on the first invalid record and
+    writes nothing.
+    """
+    parsed = C.parsed_distinct(read_records(spark, tables_dir))
     if strict:
-        parsed = C.parse_records(records)
         parsed = parsed.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("invalid click message: "), F.coalesce("value", F.lit("null"))))))
-        return C.distinct_records(parsed.select(*EVENT_COLUMNS))
-    bad = quarantine_dir or work_dir(spark, "click_quarantine")
-    C.invalid_records(records).write.mode("overwrite").parquet(bad)
-    return C.valid_clicks(records).select(*EVENT_COLUMNS)
+    out = output_dir or work_dir(spark, "click_events")
+    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    raw = F.when(F.col("reason").isNotNull(), F.col("value"))
+    (parsed.select(*EVENT_COLUMNS, raw.alias("value"), "reason", status.alias("status"))
+     .write.mode("overwrite").partitionBy("status").parquet(out))
+    return spark.read.parquet(f"{out}/status=valid").select(*EVENT_COLUMNS)
 
 
 def click_analytics(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
