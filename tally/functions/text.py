@@ -9,8 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_REGEX_META = ".$|()[]{}^?*+\\"
+
+
 def _quote(delim: str) -> str:
-    """Java regex quoting, so a delimiter such as "|" is taken literally."""
+    """A regex matching ``delim`` literally.
+
+    A single character is passed as itself, or escaped with one backslash
+    when it is a regex metacharacter, so Java's split takes its fast path
+    that does not run the regex engine.
+    """
+    if len(delim) == 1:
+        return "\\" + delim if delim in _REGEX_META else delim
     return "\\Q" + delim + "\\E"
 
 

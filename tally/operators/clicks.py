@@ -159,6 +159,16 @@ def merge_into_state(totals: DataFrame, state: DataFrame) -> DataFrame:
         .otherwise(F.col("row_count")).alias("row_count"))
 
 
+def merge_touched(totals: DataFrame, state: DataFrame) -> DataFrame:
+    """New absolute counters of the users in ``totals`` only: stored value
+    (null as 0) plus the totals, as decimal text. One left join, so the
+    store is read only for the keys a batch touched."""
+    t = totals.select("uid", F.col("click_count").alias("_clicks"), F.col("row_count").alias("_rows"))
+    j = t.join(state.select("uid", "click_count", "row_count"), "uid", "left")
+    return j.select("uid", (_stored_counter("click_count") + F.col("_clicks")).cast("string").alias("click_count"),
+                    (_stored_counter("row_count") + F.col("_rows")).cast("string").alias("row_count"))
+
+
 def encode_events(events: DataFrame) -> DataFrame:
     """(key, value) messages with null keys and four-field JSON values."""
     return events.select(F.lit(None).cast("string").alias("key"),

@@ -47,9 +47,7 @@ def upsert_writer(store_dir: str, state: DataFrame):
     """foreachBatch function: for the users changed in a batch, the stored
     counters (null as 0) plus the running totals, as decimal text."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        merged = C.merge_into_state(batch, state.join(batch.select("uid"), "uid", "left_semi"))
-        touched = merged.join(batch.select("uid"), "uid", "left_semi")
-        touched.write.mode("overwrite").parquet(f"{store_dir}/batch_id={batch_id}")
+        C.merge_touched(batch, state).write.mode("overwrite").parquet(f"{store_dir}/batch_id={batch_id}")
     return write
 
 
