@@ -143,22 +143,6 @@ def _stored_counter(c: str):
             .otherwise(F.raise_error(F.concat(F.lit(f"stored {c} is not a number: "), v)).cast("bigint")))
 
 
-def merge_into_state(totals: DataFrame, state: DataFrame) -> DataFrame:
-    """New absolute counters for every touched user: stored value (null as
-    0) plus the new totals, as decimal text. Untouched users keep their
-    stored row."""
-    t = totals.select("uid", F.col("click_count").alias("_clicks"), F.col("row_count").alias("_rows"))
-    s = state.select("uid", "click_count", "row_count")
-    j = s.join(t, "uid", "full")
-    touched = F.col("_rows").isNotNull()
-    return j.select(
-        "uid",
-        F.when(touched, (_stored_counter("click_count") + F.col("_clicks")).cast("string"))
-        .otherwise(F.col("click_count")).alias("click_count"),
-        F.when(touched, (_stored_counter("row_count") + F.col("_rows")).cast("string"))
-        .otherwise(F.col("row_count")).alias("row_count"))
-
-
 def merge_touched(totals: DataFrame, state: DataFrame) -> DataFrame:
     """New absolute counters of the users in ``totals`` only: stored value
     (null as 0) plus the totals, as decimal text. One left join, so the
