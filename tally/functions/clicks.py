@@ -30,31 +30,33 @@ def _is_number(t: Column) -> Column:
     return t.isin(_INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
 
 
+def click_types(v: Column) -> list[Column]:
+    """JSON types of the message fields of the variant ``v``."""
+    return [json_type(v, "uid").alias("_uid_t"), json_type(v, "click_count").alias("_cc_t"),
+            json_type(v, "event_time").alias("_et_t"), json_type(v, "os_type").alias("_os_t"),
+            v.isNull().alias("_not_json")]
+
+
 def click_parts(v: Column) -> list[Column]:
-    """Raw pieces of a message parsed into the variant ``v``: the JSON type
-    and the values each field is read as. Select them in a projection of
-    their own, then pass the result to :func:`click_fields`, so every
-    variant lookup runs once per row."""
+    """Field values of the variant ``v``, each read only when its JSON type
+    (from :func:`click_types`, selected in an earlier projection) fits, so
+    no typed read fails and no cast is attempted on junk."""
+    uid_t, cc_t, et_t, os_t = F.col("_uid_t"), F.col("_cc_t"), F.col("_et_t"), F.col("_os_t")
     return [
-        json_type(v, "uid").alias("_uid_t"),
-        F.try_variant_get(v, "$.uid", "string").alias("_uid"),
-        json_type(v, "click_count").alias("_cc_t"),
-        F.try_variant_get(v, "$.click_count", "double").alias("_cc_num"),
-        F.try_variant_get(v, "$.click_count", "bigint").alias("_cc_int"),
-        F.try_variant_get(v, "$.click_count", "string").alias("_cc_text"),
-        json_type(v, "event_time").alias("_et_t"),
-        F.try_variant_get(v, "$.event_time", "string").alias("_et_text"),
-        F.try_variant_get(v, "$.event_time", "bigint").alias("_et_int"),
-        json_type(v, "os_type").alias("_os_t"),
-        F.try_variant_get(v, "$.os_type", "string").alias("_os"),
-        v.isNull().alias("_not_json"),
+        uid_t, F.when(uid_t == "STRING", F.try_variant_get(v, "$.uid", "string")).alias("_uid"),
+        cc_t,
+        F.when(_is_number(cc_t) & ~cc_t.isin(_INTEGER_TYPES),
+               F.try_variant_get(v, "$.click_count", "double")).alias("_cc_num"),
+        F.when(cc_t.isin(_INTEGER_TYPES), F.try_variant_get(v, "$.click_count", "bigint")).alias("_cc_int"),
+        F.when(cc_t == "STRING", F.try_variant_get(v, "$.click_count", "string")).alias("_cc_text"),
+        et_t,
+        F.when(et_t == "STRING", F.try_variant_get(v, "$.event_time", "string")).alias("_et_text"),
+        F.when(et_t.isin(_INTEGER_TYPES), F.try_variant_get(v, "$.event_time", "bigint")).alias("_et_int"),
+        os_t, F.when(os_t == "STRING", F.try_variant_get(v, "$.os_type", "string")).alias("_os"),
+        F.col("_not_json"),
     ]
 
 
-PART_COLUMNS = ["_uid_t", "_uid", "_cc_t", "_cc_num", "_cc_int", "_cc_text", "_et_t", "_et_text",
-                "_et_int", "_os_t", "_os", "_not_json"]
-
-
 def click_count_of_parts() -> Column:
     """The count from the pieces of :func:`click_parts` (null if invalid):
     a non-negative JSON number's integer part, or the integer part of a

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions import dates as D
-from tally.functions.clicks import click_count_of_parts, click_fields, click_parts, encode_click, parsed_message
+from tally.functions.clicks import (click_count_of_parts, click_fields, click_parts, click_types, encode_click,
+                                   parsed_message)
 
 RECORD_KEY = ["topic_partition", "offset"]
 TOPIC_RECORD_SCHEMA = ("offset bigint, topic_partition int, topic string, key string, value string, "
@@ -30,7 +31,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     used several times by the next.
     """
     parsed = records.select(*RAW_COLUMNS, parsed_message(F.col("value")).alias("_v"))
-    parts = parsed.select(*RAW_COLUMNS, *click_parts(F.col("_v")))
+    typed = parsed.select(*RAW_COLUMNS, "_v", *click_types(F.col("_v")))
+    parts = typed.select(*RAW_COLUMNS, *click_parts(F.col("_v")))
     counted = parts.select("*", click_count_of_parts().alias("_count"))
     return counted.select(*RAW_COLUMNS, *click_fields())
 
@@ -60,16 +62,35 @@ def parsed_distinct(records: DataFrame, watermark: str | None = None) -> DataFra
     return parse_records(distinct_records(records.select(*RAW_COLUMNS), watermark))
 
 
+def keep_rows(df: DataFrame, columns: list[str], condition) -> DataFrame:
+    """Rows of ``df`` (as ``columns``) where ``condition`` holds for the row.
+
+    A plain filter on a column computed by earlier projections is pushed
+    below them with every aliased expression inlined, so the JSON work
+    would be repeated in the filter. Wrapping the row in a one-element
+    array that is filtered and then inlined keeps the filter above the
+    projections, and each stage runs once per row.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return df.select(F.inline(F.filter(F.array(row), condition)))
+
+
 def valid_clicks(records: DataFrame, watermark: str | None = None) -> DataFrame:
     """Distinct valid events: topic_partition, offset, uid, event_time,
     os_type, click_count, ts."""
-    return parsed_distinct(records, watermark).where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+    return keep_rows(parsed_distinct(records, watermark), EVENT_COLUMNS + ["reason"],
+                     lambda r: r["reason"].isNull()).select(*EVENT_COLUMNS)
+
 
+def invalid_records(records: DataFrame, distinct: bool = True) -> DataFrame:
+    """Records that fail validation, with the raw value and reason.
 
-def invalid_records(records: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Distinct records that fail validation, with the raw value and reason."""
-    parsed = parsed_distinct(records, watermark).where(F.col("reason").isNotNull())
-    return parsed.select("topic_partition", "offset", "ts", "value", "reason")
+    ``distinct=False`` skips de-duplication, which keeps a streaming
+    quarantine stateless; a redelivered invalid record then appears twice.
+    """
+    parsed = (parsed_distinct(records) if distinct else parse_records(records.select(*RAW_COLUMNS)))
+    return keep_rows(parsed, ["topic_partition", "offset", "ts", "value", "reason"],
+                     lambda r: r["reason"].isNotNull())
 
 
 def click_totals(events: DataFrame) -> DataFrame:

@@ -27,8 +27,11 @@ def totals_stream(records: DataFrame, watermark: str | None = None) -> DataFrame
 
 def start_quarantine(records: DataFrame, quarantine_dir: str, checkpoint_dir: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Append invalid messages with their reason to a Parquet folder."""
-    w = C.invalid_records(records).writeStream.format("parquet").option("path", quarantine_dir)
+    """Append invalid messages with their reason to a Parquet folder.
+
+    Stateless (no de-duplication), so it keeps no state between batches.
+    """
+    w = C.invalid_records(records, distinct=False).writeStream.format("parquet").option("path", quarantine_dir)
     return S.start(w.outputMode("append"), checkpoint_dir, available_now)
 
 
