@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions import dates as D
+from tally.operators.relational import keep_rows
 from tally.functions.clicks import (click_count_of_parts, click_fields, click_parts, click_types, encode_click,
                                    parsed_message)
 
@@ -62,19 +63,6 @@ def parsed_distinct(records: DataFrame, watermark: str | None = None) -> DataFra
     return parse_records(distinct_records(records.select(*RAW_COLUMNS), watermark))
 
 
-def keep_rows(df: DataFrame, columns: list[str], condition) -> DataFrame:
-    """Rows of ``df`` (as ``columns``) where ``condition`` holds for the row.
-
-    A plain filter on a column computed by earlier projections is pushed
-    below them with every aliased expression inlined, so the JSON work
-    would be repeated in the filter. Wrapping the row in a one-element
-    array that is filtered and then inlined keeps the filter above the
-    projections, and each stage runs once per row.
-    """
-    row = F.struct(*[F.col(c) for c in columns])
-    return df.select(F.inline(F.filter(F.array(row), condition)))
-
-
 def valid_clicks(records: DataFrame, watermark: str | None = None) -> DataFrame:
     """Distinct valid events: topic_partition, offset, uid, event_time,
     os_type, click_count, ts."""

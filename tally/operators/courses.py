@@ -42,11 +42,12 @@ def parse_course_lines(lines: DataFrame) -> DataFrame:
     A line is good when it has at least 7 comma-separated fields and the
     7th is a non-empty run of ASCII digits.
     """
-    fields = split_all(F.col("line"), ",")
+    split = lines.select("path", "line", split_all(F.col("line"), ",").alias("_f"))
+    fields = F.col("_f")
     student = F.get(fields, 6)
     reason = (F.when(F.size(fields) < 7, F.lit("fewer than 7 fields"))
               .when(~is_digits(student), F.lit("student is not a number")))
-    return lines.select(
+    return split.select(
         "path", "line",
         F.get(fields, 0).alias("type"),
         F.get(fields, 1).alias("level"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import dimension as M
+from tally.operators.relational import keep_rows
 from tally.session import unique_name, work_dir
 from tally.sinks.files import write_partitions_replacing
 from tally.sinks.tables import create_table_as_select as ctas
@@ -96,8 +97,8 @@ def scan_csv_schema(spark: SparkSession, tables_dir: str, quarantine_dir: str |
     to quarantine."""
     parsed = T.csv_fields(_date_lines(spark, tables_dir), T.DATE_FIELDS, T.DATE_INT_FIELDS)
     bad = quarantine_dir or work_dir(spark, "scan_csv_schema_quarantine")
-    parsed.where(F.col("reason").isNotNull()).select("line", "reason").write.mode("overwrite").parquet(bad)
-    return parsed.where(F.col("reason").isNull()).select(*T.DATE_FIELDS)
+    keep_rows(parsed, ["line", "reason"], lambda r: r["reason"].isNotNull()).write.mode("overwrite").parquet(bad)
+    return keep_rows(parsed, T.DATE_FIELDS + ["reason"], lambda r: r["reason"].isNull()).select(*T.DATE_FIELDS)
 
 
 def csv_to_partitioned_parquet(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -117,9 +118,11 @@ def csv_to_partitioned_parquet(spark: SparkSession, tables_dir: str, output_dir:
         typed = T.fail_on_first(typed, F.col("_good"), F.concat(F.lit("bad date line: "), F.col("line")))
     out = output_dir or work_dir(spark, "dates_by_quarter")
     bad = quarantine_dir or work_dir(spark, "dates_by_quarter_quarantine")
-    write_partitions_replacing(typed.where("_good").select(*T.DATE_FIELDS), out, ["quarter"])
+    good_rows = keep_rows(typed, T.DATE_FIELDS + ["_good"], lambda r: r["_good"]).select(*T.DATE_FIELDS)
+    write_partitions_replacing(good_rows, out, ["quarter"])
     if not strict:
-        typed.where(~F.col("_good")).select("line").write.mode("overwrite").parquet(bad)
+        keep_rows(typed, ["line", "_good"], lambda r: ~r["_good"]).select("line").write.mode(
+            "overwrite").parquet(bad)
     return spark.read.schema(TYPED_LINE_SCHEMA).parquet(out).select(*T.DATE_FIELDS)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tally.operators import courses as C
 from tally.operators import exports as X
 from tally.operators.ranking import global_rank
+from tally.operators.relational import keep_rows
 from tally.session import work_dir
 from tally.sinks.files import write_text_lines
 from tally.sources.files import data_files, file_lines
@@ -29,10 +30,17 @@ def _course_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.parse_course_lines(C.course_text_lines(files, COURSE_TEXT_PREFIX))
 
 
+def _good(parsed: DataFrame) -> DataFrame:
+    return keep_rows(parsed, ["type", "level", "student", "reason"], lambda r: r["reason"].isNull())
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return keep_rows(parsed, ["path", "reason", "line"], lambda r: r["reason"].isNotNull())
+
+
 def course_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrolment groups (type, level, students, course_count) of good lines."""
-    parsed = _course_lines(spark, tables_dir)
-    return C.course_groups(parsed.where(F.col("reason").isNull()))
+    return C.course_groups(_good(_course_lines(spark, tables_dir)))
 
 
 def course_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -44,13 +52,12 @@ def course_report(spark: SparkSession, tables_dir: str, output_dir: str | None =
     reason to a quarantine folder. Returns the report.
     """
     parsed = _course_lines(spark, tables_dir)
-    groups = C.course_groups(parsed.where(F.col("reason").isNull()))
+    groups = C.course_groups(_good(parsed))
     result = C.report(groups, C.level_totals(groups)).persist()
     out = output_dir or work_dir(spark, "course_report")
     bad = quarantine_dir or work_dir(spark, "course_report_quarantine")
     write_text_lines(result, F.concat_ws(",", *[F.col(c).cast("string") for c in result.columns]), out)
-    (parsed.where(F.col("reason").isNotNull()).select("path", "reason", "line")
-     .write.mode("overwrite").parquet(bad))
+    _rejected(parsed).write.mode("overwrite").parquet(bad)
     return result
 
 
@@ -120,7 +127,7 @@ def course_ranking(spark: SparkSession, tables_dir: str, output_dir: str | None
     the rejected lines to quarantine.
     """
     parsed = X.parse_export(_export(spark, tables_dir))
-    good = parsed.where(F.col("reason").isNull())
+    good = keep_rows(parsed, ["type", "level", "student", "reason"], lambda r: r["reason"].isNull())
     groups = good.groupBy("type", "level").agg(
         F.sum("student").cast("bigint").alias("students"),
         F.count("level").alias("level_count"))
@@ -133,16 +140,16 @@ def course_ranking(spark: SparkSession, tables_dir: str, output_dir: str | None
                                                    for c in ["type", "level", "students", "level_count"]]),
                     F.lit(")"))
     write_text_lines(result, line, out)
-    parsed.where(F.col("reason").isNotNull()).select("path", "reason", "line").write.mode(
-        "overwrite").parquet(bad)
+    _rejected(parsed).write.mode("overwrite").parquet(bad)
     return result
 
 
 def large_courses(spark: SparkSession, tables_dir: str, threshold: int = 2000) -> DataFrame:
     """Export courses whose enrolment exceeds ``threshold``."""
     parsed = X.parse_export(_export(spark, tables_dir))
-    return parsed.where(F.col("reason").isNull() & (F.col("student") > threshold)).select(
-        "type", "level", "title", "url", "image_path", "image_url", "student", "introduction")
+    cols = ["type", "level", "title", "url", "image_path", "image_url", "student", "introduction"]
+    return keep_rows(parsed, cols + ["reason"],
+                     lambda r: r["reason"].isNull() & (r["student"] > threshold)).select(*cols)
 
 
 def scan_csv_fields(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -150,9 +157,10 @@ def scan_csv_fields(spark: SparkSession, tables_dir: str, quarantine_dir: str |
     set aside in quarantine."""
     split = _export(spark, tables_dir)
     bad = quarantine_dir or work_dir(spark, "scan_csv_fields_quarantine")
-    split.where(F.col("width") != X.EXPORT_WIDTH).select(
+    keep_rows(split, ["path", "line", "width"], lambda r: r["width"] != X.EXPORT_WIDTH).select(
         "path", F.lit("not 9 fields").alias("reason"), "line").write.mode("overwrite").parquet(bad)
-    return X.export_fields_as_text(split.where(F.col("width") == X.EXPORT_WIDTH))
+    return X.export_fields_as_text(keep_rows(split, ["fields", "width"],
+                                             lambda r: r["width"] == X.EXPORT_WIDTH))
 
 
 def _course_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
