@@ -126,6 +126,22 @@ def csv_to_partitioned_parquet(spark: SparkSession, tables_dir: str, output_dir:
     return spark.read.schema(TYPED_LINE_SCHEMA).parquet(out).select(*T.DATE_FIELDS)
 
 
+def read_quarter(spark: SparkSession, root: str, quarter: int) -> DataFrame:
+    """Rows of one quarter from the quarter-partitioned Parquet folder; the
+    filter on the partition column prunes the other quarters' folders, so
+    only one folder is listed and read."""
+    df = spark.read.schema(TYPED_LINE_SCHEMA).parquet(root)
+    return df.where(F.col("quarter") == F.lit(quarter)).select(*T.DATE_FIELDS)
+
+
+def quarter_from_partitions(spark: SparkSession, tables_dir: str, quarter: int = 1) -> DataFrame:
+    """Load the date text into quarter partitions, then read one quarter
+    back by partition pruning."""
+    out = work_dir(spark, "dates_by_quarter")
+    csv_to_partitioned_parquet(spark, tables_dir, output_dir=out)
+    return read_quarter(spark, out, quarter)
+
+
 def read_parquet_merged(spark: SparkSession, root: str) -> DataFrame:
     """A partitioned Parquet folder whose files differ in columns, with file
     schemas merged and partition values recovered from folder names."""
@@ -209,6 +225,8 @@ WHERE n = 6 AND time_day IS NOT NULL AND year IS NOT NULL AND week IS NOT NULL A
   AND month <> '' AND day <> ''
 """
 
+QUARTER_FROM_PARTITIONS_SQL = "SELECT * FROM (" + CSV_TO_PARTITIONED_PARQUET_SQL + ") WHERE quarter = 1"
+
 SCAN_CSV_SCHEMA_SQL = r"""
 WITH l AS (SELECT regexp_replace(line, '\r$', '') AS line FROM date_lines),
 f AS (SELECT string_split(line, ',') AS f FROM l WHERE trim(line) <> ''),

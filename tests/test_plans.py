@@ -40,3 +40,13 @@ def test_running_counts_window_partitions_by_word_and_range(spark, tables_dir):
     occ = W.occurrences(W.distinct_lines(words.read_lines(spark, tables_dir)), "lower_space")
     plan = _plan(W.running_counts(occ, bucket_lines=100))
     assert "Exchange hashpartitioning(word#" in plan and "_bucket" in plan
+
+
+def test_quarter_read_prunes_partitions(spark, tables_dir):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="tally-test-") + "/q"
+    calendar.csv_to_partitioned_parquet(spark, tables_dir, output_dir=out)
+    df = calendar.read_quarter(spark, out, 3)
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(quarter" in plan and "(quarter#" in plan
+    assert {r.quarter for r in df.collect()} == {3}
