@@ -148,7 +148,7 @@ def read_parquet_merged(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(root)
 
 
-# Reference SQL (DuckDB).
+# Expected results, stated as DuckDB SQL over the same tables; the tests compare the jobs with them.
 
 _DAY = "make_date(CAST(date // 10000 AS INTEGER), CAST(date // 100 % 100 AS INTEGER), CAST(date % 100 AS INTEGER))"
 

@@ -184,7 +184,7 @@ def daily_clicks_by_os(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.daily_clicks_by_os(valid_events(spark, tables_dir))
 
 
-# Reference SQL (DuckDB).
+# Expected results, stated as DuckDB SQL over the same tables; the tests compare the jobs with them.
 
 VALID_EVENTS_SQL = r"""
 WITH r AS (

@@ -181,7 +181,7 @@ def split_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
                         split_trailing_dropped(F.col("line"), ",").alias("fields"))
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests.
+# Expected results, stated as DuckDB SQL over the same tables; the tests compare the jobs with them.
 
 COURSE_GOOD_LINES_SQL = r"""
 WITH files AS (

@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import files as FO
-from tally.session import work_dir
+from tally.session import path_exists, work_dir
 from tally.sources.files import file_lines
 from tally.sources.tables import read_table
-from tally.streaming.words import path_exists
 
 INCREMENTAL_FOLDER = "/landing/export/courses-pipe"
 PATH_TOKEN = "in_time=2017-01-02"
@@ -113,7 +112,7 @@ def consolidate_files(spark: SparkSession, tables_dir: str, root: str = "/landin
     return written.select("source_path", "target_name", "length")
 
 
-# Reference SQL (DuckDB).
+# Expected results, stated as DuckDB SQL over the same tables; the tests compare the jobs with them.
 
 _NAME = "regexp_extract(path, '[^/]*$')"
 _DATA = f"length > 0 AND NOT starts_with({_NAME}, '_') AND NOT starts_with({_NAME}, '.')"

@@ -73,7 +73,7 @@ def stream_topic_sink(spark: SparkSession, tables_dir: str, topic_dir: str | Non
     return S.read_latest(spark, topic, ["key"], ["value"], "key string, value binary")
 
 
-# Reference SQL (DuckDB).
+# Expected results, stated as DuckDB SQL over the same tables; the tests compare the jobs with them.
 
 _LINES = """
 WITH lines AS (SELECT * FROM text_lines QUALIFY row_number() OVER (PARTITION BY seq) = 1)

@@ -69,6 +69,14 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the cluster's file system (HDFS,
+    object stores or local) through Hadoop's API."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def unique_name(label: str) -> str:
     """A catalog table name that no earlier run has used."""
     return f"{label}_{uuid.uuid4().hex[:12]}"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.operators import words as W
+from tally.session import path_exists
 from tally.streaming import store as S
 
 COUNTS_SCHEMA = "word string, count bigint"
@@ -33,13 +34,6 @@ def read_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     return S.read_latest(spark, store_dir, ["word"], ["count"], COUNTS_SCHEMA)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def changelog_writer(changelog_dir: str, totals_dir: str, tokenizer: str, bucket_lines: int):
     """foreachBatch function emitting one record per token occurrence.
 

@@ -1,5 +1,5 @@
 """Shared fixtures: a local Spark session, the sample tables and DuckDB
-reference queries over them."""
+queries over them."""
 
 from __future__ import annotations
 

@@ -48,7 +48,10 @@ def test_incremental_cursor_and_changed_files(spark, monkeypatch):
     base = tempfile.mkdtemp(prefix="tally-test-")
     dest, cur = f"{base}/dest", f"{base}/cursor"
     t1, t2 = dt.datetime(2024, 3, 1, 0, 0, 0), dt.datetime(2024, 3, 2, 0, 0, 0)
-    ms = lambda t: int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+    def ms(t):
+        return int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+
     now = ms(dt.datetime(2024, 4, 1))
     rows = [("/in/f1", t1, "a\nb\n"), ("/in/f2", t2, "c"), ("/in/sub/f3", t2, "deep"), ("/in/_f4", t2, "x")]
     _patch_listing(monkeypatch, spark, rows)

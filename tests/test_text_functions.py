@@ -13,7 +13,9 @@ def _one(spark, expr, value, schema="s string"):
 
 
 def test_split_drops_only_trailing_empty_pieces(spark):
-    split = lambda c: split_trailing_dropped(c, ",")
+    def split(c):
+        return split_trailing_dropped(c, ",")
+
     assert _one(spark, split, "a,,b,,") == ["a", "", "b"]
     assert _one(spark, split, ",,") == []
     assert _one(spark, split, "") == [""]

@@ -28,9 +28,16 @@ def _run(spark, src, fn):
 def test_running_updates_and_changelog_over_two_batches(spark):
     base = tempfile.mkdtemp(prefix="tally-test-")
     src = f"{base}/src"
-    running = lambda s: SW.start_running(s, "space", f"{base}/run", f"{base}/ck_run", complete=True)
-    updates = lambda s: SW.start_running(s, "lower_space", f"{base}/upd", f"{base}/ck_upd")
-    changelog = lambda s: SW.start_changelog(s, f"{base}/log", f"{base}/tot", f"{base}/ck_log")
+
+    def running(s):
+        return SW.start_running(s, "space", f"{base}/run", f"{base}/ck_run", complete=True)
+
+    def updates(s):
+        return SW.start_running(s, "lower_space", f"{base}/upd", f"{base}/ck_upd")
+
+    def changelog(s):
+        return SW.start_changelog(s, f"{base}/log", f"{base}/tot", f"{base}/ck_log")
+
     _append(spark, src, [(1, T0, "a b a")])
     for fn in (running, updates, changelog):
         _run(spark, src, fn)
