@@ -128,3 +128,40 @@ def test_encoded_messages_parse_back(spark):
     values = [r.value for r in C.encode_events(ev).collect()]
     assert '{"uid":"A","event_time":"1709251286521","os_type":"iOS","click_count":3}' in values
     assert '{"uid":"b","click_count":0}' in values
+
+
+def test_published_messages_round_trip(spark, tables_dir):
+    from tally.plans import clicks as PC
+
+    events = PC.valid_events(spark, tables_dir).select("uid", "event_time", "os_type", "click_count")
+    msgs = PC.publish_table_to_topic(spark, tables_dir)
+    assert msgs.where(F.col("key").isNotNull()).count() == 0
+    back = msgs.select(F.from_json("value", "uid string, event_time string, os_type string, click_count bigint")
+                       .alias("m")).select("m.uid", F.col("m.event_time").cast("bigint").alias("event_time"),
+                                           "m.os_type", "m.click_count")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, events.collect()), key=repr)
+
+
+def test_hours_between_matches_first_and_last_times(spark, tables_dir):
+    from tests.conftest import duck_rows
+    from tests.test_dates import _formatted_hours
+    from tally.plans import clicks as PC
+
+    got = {(r.uid, r.day): (r.first_time, r.last_time, r.seconds, r.hours)
+           for r in PC.hours_between(spark, tables_dir).collect()}
+    rows = duck_rows(PC.HOURS_BETWEEN_SECONDS_SQL, tables_dir)
+    assert len(got) == len(rows)
+    for uid, day, first, last in rows:
+        h, m, s = map(int, first.split(":"))
+        h2, m2, s2 = map(int, last.split(":"))
+        seconds = (h2 - h) * 3600 + (m2 - m) * 60 + (s2 - s)
+        assert got[(uid, day)] == (first, last, seconds, _formatted_hours(seconds))
+
+
+def test_console_sink_runs(spark):
+    from tally.streaming.sinks import start_console
+
+    q = start_console(spark.readStream.format("rate").option("rowsPerSecond", 1).load(), "append",
+                      processing_time=None)
+    q.processAllAvailable()
+    q.stop()

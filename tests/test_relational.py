@@ -49,3 +49,23 @@ def test_timestamp_text_parsing_rejects_impossible_dates(spark):
     assert got == [dt.datetime(2015, 1, 1, 23, 23, 23), None]
     with pytest.raises(Exception):
         df.select(R.parse_timestamp_text(F.col("s"))).collect()
+
+
+def test_stamp_load_time_with_fixed_time(spark, tables_dir):
+    from tally.plans import students
+
+    as_of = dt.datetime(2024, 3, 1, 8, 5, 9)
+    got = {r.load_time for r in students.stamp_load_time(spark, tables_dir, as_of).collect()}
+    assert got == {"2024-03-01 08:05:09"}
+
+
+def test_partitioned_jdbc_read(spark):
+    from tally.plans.students import private_database_url
+    from tally.sinks.jdbc import write_jdbc
+    from tally.sources.jdbc import read_jdbc
+
+    url = private_database_url("ranges")
+    write_jdbc(spark.range(1000).withColumnRenamed("id", "n"), url, "NUMS")
+    df = read_jdbc(spark, url, "NUMS", partition_column="n", lower_bound=0, upper_bound=1000, num_partitions=4)
+    assert df.rdd.getNumPartitions() == 4
+    assert df.count() == 1000
