@@ -34,22 +34,42 @@ def read_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     return S.read_latest(spark, store_dir, ["word"], ["count"], COUNTS_SCHEMA)
 
 
+def latest_batch_before(spark: SparkSession, store_dir: str, batch_id: int) -> int | None:
+    """The largest ``batch_id=N`` folder of ``store_dir`` with N < batch_id."""
+    if not path_exists(spark, store_dir):
+        return None
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(store_dir)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    ids = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("batch_id="):
+            n = int(name.split("=", 1)[1])
+            if n < batch_id:
+                ids.append(n)
+    return max(ids) if ids else None
+
+
 def changelog_writer(changelog_dir: str, totals_dir: str, tokenizer: str, bucket_lines: int):
     """foreachBatch function emitting one record per token occurrence.
 
-    The counts before the batch come from the totals store, restricted to
-    earlier batches, so a replayed batch writes the same records again.
+    Each batch writes a full snapshot of the word totals after it. The next
+    batch reads only the latest snapshot before its own id, so the read is
+    bounded by the vocabulary rather than by the stream's history, and a
+    replayed batch reads the same snapshot and rewrites the same records.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prior = None
-        if path_exists(spark, totals_dir):
-            earlier = S.read_batches(spark, totals_dir, COUNTS_SCHEMA).where(F.col("batch_id") < batch_id)
-            prior = S.latest_per_key(earlier, ["word"], ["count"], F.col("batch_id"))
+        before = latest_batch_before(spark, totals_dir, batch_id)
+        if before is not None:
+            prior = spark.read.schema(COUNTS_SCHEMA).parquet(f"{totals_dir}/batch_id={before}")
         entries = W.running_counts(W.occurrences(batch, tokenizer), prior, bucket_lines).persist()
         entries.write.mode("overwrite").parquet(f"{changelog_dir}/batch_id={batch_id}")
-        totals = entries.groupBy("word").agg(F.max("count").alias("count"))
-        totals.write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}")
+        changed = entries.groupBy("word").agg(F.max("count").alias("count"))
+        snapshot = changed if prior is None else prior.join(changed.select("word"), "word", "left_anti").unionByName(changed)
+        snapshot.write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}")
         entries.unpersist()
     return write
 
