@@ -50,3 +50,15 @@ def test_quarter_read_prunes_partitions(spark, tables_dir):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(quarter" in plan and "(quarter#" in plan
     assert {r.quarter for r in df.collect()} == {3}
+
+
+def test_day_report_prunes_day_partitions(spark, tables_dir):
+    import tempfile
+
+    from tally.plans import catalog
+
+    base = tempfile.mkdtemp(prefix="tally-test-") + "/x"
+    catalog.expand_catalog(spark, tables_dir, output_dir=base)
+    df = catalog.day_report(catalog.read_expansion(spark, f"{base}/parquet"), "2017-01-02", "2017-01-02")
+    assert "PartitionFilters: [isnotnull(in_time" in _plan(df)
+    assert {r.in_time for r in df.collect()} == {"2017-01-02"}
