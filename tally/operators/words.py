@@ -20,8 +20,10 @@ TOKENIZERS: dict[str, Callable[[Column], Column]] = {
     "ascii_words": ascii_words,
 }
 
-# Lines per seq range when spreading one word's running count over tasks.
+# Lines per seq range when spreading one word's running count over tasks,
+# and ranges per group of ranges for the counts carried between ranges.
 DEFAULT_BUCKET_LINES = 1 << 16
+RANGES_PER_GROUP = 1 << 12
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -63,23 +65,34 @@ def window_folds(occ: DataFrame, seconds: int = 5) -> DataFrame:
 
 
 def running_counts(occ: DataFrame, prior: DataFrame | None = None,
-                   bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
+                   bucket_lines: int = DEFAULT_BUCKET_LINES,
+                   ranges_per_group: int = RANGES_PER_GROUP) -> DataFrame:
     """For each occurrence, the count of its word so far, ordering
     occurrences by seq then position, plus any ``prior`` (word, count).
 
     A word found in most lines would put most rows into one task under a
     plain ``row_number`` over the word. Instead the lines are cut into seq
     ranges of ``bucket_lines``: occurrences are numbered within each
-    (word, range), and the counts of the earlier ranges of the word (a
-    table with one row per word and range) are added on top.
+    (word, range), and the counts of the word's earlier ranges are added on
+    top. Those carried counts come in two levels, within a group of
+    ``ranges_per_group`` ranges and across groups, so no window holds more
+    than ``ranges_per_group`` ranges or one row per group of a word.
     """
     b = occ.select("seq", "position", "word",
                    F.floor(F.col("seq") / F.lit(bucket_lines)).alias("_bucket"))
-    per_bucket = b.groupBy("word", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = per_bucket.select(
-        "word", "_bucket",
-        F.coalesce(F.sum("_n").over(Window.partitionBy("word").orderBy("_bucket")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    per_bucket = (b.groupBy("word", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+                  .withColumn("_group", F.floor(F.col("_bucket") / F.lit(ranges_per_group))))
+    per_group = per_bucket.groupBy("word", "_group").agg(F.sum("_n").alias("_gn"))
+    group_before = per_group.select(
+        "word", "_group",
+        F.coalesce(F.sum("_gn").over(Window.partitionBy("word").orderBy("_group").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_gbefore"))
+    within = per_bucket.select(
+        "word", "_group", "_bucket",
+        F.coalesce(F.sum("_n").over(Window.partitionBy("word", "_group").orderBy("_bucket").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_wbefore"))
+    before = within.join(group_before, ["word", "_group"]).select(
+        "word", "_bucket", (F.col("_gbefore") + F.col("_wbefore")).alias("_before"))
     numbered = b.withColumn("_rn", F.row_number().over(
         Window.partitionBy("word", "_bucket").orderBy("seq", "position")))
     out = numbered.join(before, ["word", "_bucket"])

@@ -63,7 +63,8 @@ def test_running_counts_match_brute_force_with_a_hot_word(spark):
         rows.append((seq, T0, " ".join(toks)))
     lines = spark.createDataFrame(rows, TEXT_LINE_SCHEMA)
     occ = W.occurrences(lines, "space")
-    got = {(r.seq, r.position): (r.word, r["count"]) for r in W.running_counts(occ, bucket_lines=7).collect()}
+    got = {(r.seq, r.position): (r.word, r["count"])
+           for r in W.running_counts(occ, bucket_lines=7, ranges_per_group=3).collect()}
     seen, expected = {}, {}
     for s, _, v in rows:
         toks = v.rstrip(" ").split(" ") if v.strip(" ") or v == "" else []
