@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions import dates as D
-from tally.operators.relational import keep_rows
 from tally.functions.clicks import (click_count_of_parts, click_fields, click_parts, click_types, encode_click,
                                    parsed_message)
+from tally.operators.relational import keep_rows
 
 RECORD_KEY = ["topic_partition", "offset"]
 TOPIC_RECORD_SCHEMA = ("offset bigint, topic_partition int, topic string, key string, value string, "
@@ -46,7 +46,9 @@ def distinct_records(df: DataFrame, watermark: str | None = None) -> DataFrame:
     the order of arrival.
     """
     if watermark and df.isStreaming:
-        return df.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
+        # Watermarks need a zone-aware timestamp; ts has no zone.
+        marked = df.withColumn("_event", F.col("ts").cast("timestamp")).withWatermark("_event", watermark)
+        return marked.dropDuplicatesWithinWatermark(RECORD_KEY).drop("_event")
     return df.dropDuplicates(RECORD_KEY)
 
 

@@ -165,3 +165,16 @@ def test_console_sink_runs(spark):
                       processing_time=None)
     q.processAllAvailable()
     q.stop()
+
+
+def test_watermarked_dedup_in_a_stream(spark):
+    base = tempfile.mkdtemp(prefix="tally-test-")
+    src = f"{base}/src"
+    m = '{"uid":"w","click_count":1}'
+    _append_batch(spark, src, [(0, 0, "t", None, m, T0), (0, 0, "t", None, m, T0)])
+    _append_batch(spark, src, [(0, 0, "t", None, m, T0), (1, 0, "t", None, m, T0 + dt.timedelta(seconds=1))])
+    q = SC.start_totals(topic_records_stream(spark, src, max_files_per_trigger=1), f"{base}/store",
+                        f"{base}/ck", watermark="1 hour")
+    S.run_to_completion(q)
+    assert {r.uid: (r.click_count, r.row_count) for r in SC.read_totals(spark, f"{base}/store").collect()} == {
+        "w": (2, 2)}
