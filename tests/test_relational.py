@@ -69,3 +69,32 @@ def test_partitioned_jdbc_read(spark):
     df = read_jdbc(spark, url, "NUMS", partition_column="n", lower_bound=0, upper_bound=1000, num_partitions=4)
     assert df.rdd.getNumPartitions() == 4
     assert df.count() == 1000
+
+
+def test_jdbc_equality_filter_runs_in_the_database(spark):
+    from tally.plans.students import private_database_url
+    from tally.sinks.jdbc import load_typed_table
+    from tally.sources.jdbc import read_jdbc_filtered
+
+    url = private_database_url("filter")
+    rows = spark.createDataFrame([("S1", "a"), ("S2", None), ("s1", "c")], "no string, name string")
+    load_typed_table(rows, url, "T", 'CREATE TABLE T ("NO" VARCHAR(20) PRIMARY KEY, "NAME" VARCHAR(20))',
+                     'INSERT INTO T ("NO", "NAME") SELECT CAST("no" AS VARCHAR(20)), CAST("name" AS VARCHAR(20)) '
+                     'FROM {staging}', staged=True)
+    df = read_jdbc_filtered(spark, url, "T", "NO", "S1", ["NO", "NAME"])
+    assert "PushedFilters: [*IsNotNull(NO), *EqualTo(NO,S1)]" in df._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in df.collect()] == [("S1", "a")]
+    with pytest.raises(Exception):
+        load_typed_table(rows.limit(1), url, "T", "unused", 'INSERT INTO T SELECT "no", "name" FROM {staging}',
+                         staged=True)
+
+
+def test_create_table_as_select_refuses_an_existing_table(spark):
+    from tally.session import unique_name, work_dir
+    from tally.sinks.tables import create_table_as_select
+
+    name = unique_name("ctas")
+    create_table_as_select(spark.range(3), name, work_dir(spark, name))
+    assert spark.table(name).count() == 3
+    with pytest.raises(Exception):
+        create_table_as_select(spark.range(3), name, work_dir(spark, name))
