@@ -27,13 +27,14 @@ def lines_with_token(files: DataFrame, token: str) -> DataFrame:
     return file_lines(picked.select("path", "content"))
 
 
-def modified_between(files: DataFrame, folder: str, after_ms: int, before_ms: int) -> DataFrame:
-    """Data files directly in ``folder`` modified strictly between the two
-    epoch-millisecond bounds."""
-    folder = folder.rstrip("/")
+def modified_between(files: DataFrame, folder: str | None, after_ms: int, before_ms: int) -> DataFrame:
+    """Data files directly in ``folder`` (any, when None) modified strictly
+    between the two epoch-millisecond bounds."""
     ms = epoch_millis(F.col("modification_time"))
-    return data_files(files).where((parent_folder(F.col("path")) == folder)
-                                   & (ms > F.lit(after_ms)) & (ms < F.lit(before_ms)))
+    cond = (ms > F.lit(after_ms)) & (ms < F.lit(before_ms))
+    if folder is not None:
+        cond = cond & (parent_folder(F.col("path")) == folder.rstrip("/"))
+    return data_files(files).where(cond)
 
 
 def flat_names(files: DataFrame, root: str, prefix: str = "") -> DataFrame:

@@ -8,6 +8,7 @@ over a real folder tree.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Iterator
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tally.operators import files as FO
 from tally.session import path_exists, work_dir
-from tally.sources.files import file_lines
+from tally.sources.files import file_lines, read_file_records
 from tally.sources.tables import read_table
 
 INCREMENTAL_FOLDER = "/landing/export/courses-pipe"
@@ -55,7 +56,37 @@ def read_cursor(spark: SparkSession, cursor_path: str) -> int | None:
 def ingest_incremental(spark: SparkSession, tables_dir: str, folder: str = INCREMENTAL_FOLDER,
                        cursor: int | None = None, now: int | None = None,
                        destination: str | None = None, cursor_path: str | None = None) -> DataFrame:
-    """Load the lines of files modified after the cursor and before ``now``.
+    """Load the lines of files of the landing listing modified after the
+    cursor and before ``now``; see :func:`ingest_modified`."""
+    return ingest_modified(read_landing(spark, tables_dir), folder, cursor, now, destination, cursor_path)
+
+
+def ingest_incremental_folder(spark: SparkSession, folder: str, cursor: int | None = None,
+                              now: int | None = None, destination: str | None = None,
+                              cursor_path: str | None = None) -> DataFrame:
+    """The same load over a real folder: the listing is read with the time
+    bounds applied by the file source, so older files are not read at all."""
+    dest = destination or work_dir(spark, "ingest_incremental")
+    cur_path = cursor_path or f"{dest}_cursor"
+    if cursor is None:
+        cursor = read_cursor(spark, cur_path) or 0
+    if now is None:
+        now = int(time.time() * 1000)
+    # The listing bounds are whole seconds, widened to cover the exact
+    # millisecond bounds, which are then applied to each file.
+    fmt = "%Y-%m-%dT%H:%M:%S"
+    after = dt.datetime.fromtimestamp(cursor // 1000, dt.timezone.utc).strftime(fmt)
+    before = dt.datetime.fromtimestamp(-(-now // 1000), dt.timezone.utc).strftime(fmt)
+    files = read_file_records(spark, folder, recursive=False, modified_after=after, modified_before=before,
+                              time_zone="UTC")
+    return ingest_modified(files, None, cursor, now, dest, cur_path)
+
+
+def ingest_modified(files: DataFrame, folder: str | None, cursor: int | None = None, now: int | None = None,
+                    destination: str | None = None, cursor_path: str | None = None) -> DataFrame:
+    """Load the lines of data files directly in ``folder`` (every file of
+    ``files`` when None) modified strictly after the cursor and before
+    ``now`` (epoch milliseconds).
 
     The destination is partitioned by source file and written with dynamic
     overwrite, so a changed file replaces its earlier rows and other files
@@ -63,13 +94,14 @@ def ingest_incremental(spark: SparkSession, tables_dir: str, folder: str = INCRE
     that takes nothing leaves cursor and destination unchanged. Returns the
     lines taken by this run.
     """
+    spark = files.sparkSession
     dest = destination or work_dir(spark, "ingest_incremental")
     cur_path = cursor_path or f"{dest}_cursor"
     if cursor is None:
         cursor = read_cursor(spark, cur_path) or 0
     if now is None:
         now = int(time.time() * 1000)
-    taken = FO.modified_between(read_landing(spark, tables_dir), folder, cursor, now).persist()
+    taken = FO.modified_between(files, folder, cursor, now).persist()
     latest = taken.agg(F.max(FO.epoch_millis(F.col("modification_time")))).first()[0]
     lines = file_lines(taken.select("path", "content", "modification_time"), keep=["modification_time"])
     lines = lines.select("path", "modification_time", "line_number", "line")

@@ -19,14 +19,19 @@ FILE_COLUMNS = ["path", "modification_time", "length", "content"]
 def read_file_records(spark: SparkSession, root: str, recursive: bool = True,
                       path_glob: str | None = None,
                       modified_after: str | None = None,
-                      modified_before: str | None = None) -> DataFrame:
+                      modified_before: str | None = None,
+                      time_zone: str | None = None) -> DataFrame:
     """Every file under ``root`` as (path, modification_time, length, content).
 
     Uses the ``binaryFile`` source, so the listing is distributed and the
     time bounds are applied while listing. Spark's listing skips names that
-    start with ``_`` or ``.``.
+    start with ``_`` or ``.``. The time bounds ('yyyy-MM-ddTHH:mm:ss') are
+    read in ``time_zone`` (the session's when None); modification times come
+    back as UTC wall-clock time.
     """
     reader = spark.read.format("binaryFile")
+    if time_zone:
+        reader = reader.option("timeZone", time_zone)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if path_glob:
@@ -38,7 +43,8 @@ def read_file_records(spark: SparkSession, root: str, recursive: bool = True,
     df = reader.load(root)
     return df.select(
         F.col("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+        .alias("modification_time"),
         F.col("length"),
         F.decode(F.col("content"), "UTF-8").alias("content"))
 

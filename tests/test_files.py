@@ -83,3 +83,19 @@ def test_consolidate_keeps_both_sources_of_one_name(spark, monkeypatch):
     assert len(written) == 2 and "p_part_1" in written
     contents = sorted(open(f"{out}/{n}").read() for n in written)
     assert contents == ["one", "two"]
+
+
+def test_incremental_load_of_a_real_folder(spark):
+    root = tempfile.mkdtemp(prefix="tally-test-")
+    os.makedirs(f"{root}/in/sub")
+    for name, body, when in [("old.txt", "o\n", 1_600_000_000), ("new.txt", "n1\nn2", 1_700_000_000),
+                             ("sub/deep.txt", "d", 1_700_000_000)]:
+        with open(f"{root}/in/{name}", "w") as f:
+            f.write(body)
+        os.utime(f"{root}/in/{name}", (when, when))
+    dest, cur = f"{root}/dest", f"{root}/cursor"
+    got = PF.ingest_incremental_folder(spark, f"{root}/in", cursor=1_650_000_000_000,
+                                       now=1_800_000_000_000, destination=dest, cursor_path=cur)
+    assert sorted((r.path.split("/")[-1], r.line_number, r.line) for r in got.collect()) == [
+        ("new.txt", 1, "n1"), ("new.txt", 2, "n2")]
+    assert PF.read_cursor(spark, cur) == 1_700_000_000_000
