@@ -178,3 +178,17 @@ def test_watermarked_dedup_in_a_stream(spark):
     S.run_to_completion(q)
     assert {r.uid: (r.click_count, r.row_count) for r in SC.read_totals(spark, f"{base}/store").collect()} == {
         "w": (2, 2)}
+
+
+def test_clicks_summed_per_micro_batch(spark):
+    base = tempfile.mkdtemp(prefix="tally-test-")
+    src = f"{base}/src"
+    _append_batch(spark, src, [(0, 0, "t", None, '{"uid":"u","click_count":3}', T0),
+                               (1, 0, "t", None, '{"uid":"u","click_count":4}', T0)])
+    _append_batch(spark, src, [(2, 0, "t", None, '{"uid":"u","click_count":0}', T0),
+                               (1, 0, "t", None, '{"uid":"u","click_count":4}', T0)])
+    S.run_to_completion(SC.start_clicks_per_batch(topic_records_stream(spark, src, max_files_per_trigger=1),
+                                                  f"{base}/store", f"{base}/ck"))
+    got = {r.batch_id: (r.uid, r.click_sum, r.event_count) for r in S.read_batches(
+        spark, f"{base}/store", "uid string, click_sum bigint, event_count bigint").collect()}
+    assert got == {0: ("u", 7, 2), 1: ("u", 0, 1)}
