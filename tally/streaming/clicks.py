@@ -67,6 +67,11 @@ def read_totals(spark: SparkSession, store_dir: str) -> DataFrame:
     return S.read_latest(spark, store_dir, ["uid"], ["click_count", "row_count"], TOTALS_SCHEMA)
 
 
+def compact_totals(spark: SparkSession, store_dir: str) -> int | None:
+    """Snapshot the click totals store so later reads skip older batches."""
+    return S.compact_store(spark, store_dir, ["uid"], ["click_count", "row_count"], TOTALS_SCHEMA)
+
+
 def upsert_writer(store_dir: str, state: DataFrame):
     """foreachBatch function: for the users changed in a batch, the stored
     counters (null as 0) plus the running totals, as decimal text."""

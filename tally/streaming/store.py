@@ -50,18 +50,62 @@ def store_to_keyed_dir(stream: DataFrame, store_dir: str, checkpoint_dir: str,
     return start(writer, checkpoint_dir, available_now, processing_time)
 
 
+def _snapshot_root(store_dir: str) -> str:
+    return store_dir.rstrip("/") + ".snapshots"
+
+
+def _batch_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers N of the ``prefix=N`` subfolders of ``folder`` (a metadata listing)."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix + "="):
+            out.append(int(name.split("=", 1)[1]))
+    return out
+
+
 def read_latest(spark: SparkSession, store_dir: str, keys: list[str], values: list[str],
                 schema: str) -> DataFrame:
     """Current value per key: the row of the key's latest batch.
 
-    ``max_by`` is aggregated partially in each task, so a key written by
-    many batches does not gather its history in one place.
+    Starts from the newest snapshot written by :func:`compact_store`, if
+    any, and reads only the batch folders after it (the filter on the
+    batch_id partition column skips the older folders). ``max_by`` is
+    aggregated partially in each task, so a key written by many batches
+    does not gather its history in one place.
     """
     df = spark.read.schema(schema + ", batch_id bigint").parquet(store_dir)
+    snaps = _batch_ids(spark, _snapshot_root(store_dir), "upto_batch")
+    if snaps:
+        upto = max(snaps)
+        snap = (spark.read.schema(schema).parquet(f"{_snapshot_root(store_dir)}/upto_batch={upto}")
+                .withColumn("batch_id", F.lit(upto).cast("bigint")))
+        df = snap.unionByName(df.where(F.col("batch_id") > F.lit(upto)))
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact_store(spark: SparkSession, store_dir: str, keys: list[str], values: list[str],
+                  schema: str) -> int | None:
+    """Write the current value per key as a snapshot beside the store and
+    return the last batch it covers. Later reads start from it. Batch
+    folders are left in place; a snapshot is written once per batch id."""
+    ids = _batch_ids(spark, store_dir, "batch_id")
+    if not ids:
+        return None
+    upto = max(ids)
+    if upto in _batch_ids(spark, _snapshot_root(store_dir), "upto_batch"):
+        return upto
+    current = read_latest(spark, store_dir, keys, values, schema)
+    current.write.mode("errorifexists").parquet(f"{_snapshot_root(store_dir)}/upto_batch={upto}")
+    return upto
+
+
 def read_batches(spark: SparkSession, store_dir: str, schema: str) -> DataFrame:
     """Every written row with its batch_id."""
     return spark.read.schema(schema + ", batch_id bigint").parquet(store_dir)

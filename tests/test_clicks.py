@@ -192,3 +192,23 @@ def test_clicks_summed_per_micro_batch(spark):
     got = {r.batch_id: (r.uid, r.click_sum, r.event_count) for r in S.read_batches(
         spark, f"{base}/store", "uid string, click_sum bigint, event_count bigint").collect()}
     assert got == {0: ("u", 7, 2), 1: ("u", 0, 1)}
+
+
+def test_store_snapshot_then_more_batches(spark):
+    base = tempfile.mkdtemp(prefix="tally-test-")
+    src, store, ckpt = f"{base}/src", f"{base}/store", f"{base}/ck"
+
+    def run():
+        S.run_to_completion(SC.start_totals(topic_records_stream(spark, src, max_files_per_trigger=1), store, ckpt))
+
+    _append_batch(spark, src, [(0, 0, "t", None, '{"uid":"a","click_count":1}', T0),
+                               (1, 0, "t", None, '{"uid":"b","click_count":2}', T0)])
+    run()
+    assert SC.compact_totals(spark, store) == 0
+    assert SC.compact_totals(spark, store) == 0
+    _append_batch(spark, src, [(2, 0, "t", None, '{"uid":"a","click_count":5}', T0)])
+    run()
+    got = {r.uid: (r.click_count, r.row_count) for r in SC.read_totals(spark, store).collect()}
+    assert got == {"a": (6, 2), "b": (2, 1)}
+    assert SC.compact_totals(spark, store) == 1
+    assert {r.uid: (r.click_count, r.row_count) for r in SC.read_totals(spark, store).collect()} == got
