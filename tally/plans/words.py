@@ -47,16 +47,22 @@ def stream_word_count_changelog(spark: SparkSession, tables_dir: str,
     return S.read_batches(spark, f"{out}/changelog", SW.CHANGELOG_SCHEMA).drop("batch_id")
 
 
-def stream_window_count(spark: SparkSession, tables_dir: str, seconds: int = 5) -> DataFrame:
-    """ASCII word counts per 5-second tumbling window of arrival time."""
-    occ = W.occurrences(W.distinct_lines(read_lines(spark, tables_dir)), "ascii_words")
-    return W.window_counts(occ, seconds)
-
-
-def stream_window_fold(spark: SparkSession, tables_dir: str, seconds: int = 5) -> DataFrame:
-    """Per window and word, 'start' plus one '-(word,1)' per occurrence."""
-    occ = W.occurrences(W.distinct_lines(read_lines(spark, tables_dir)), "ascii_words")
-    return W.window_folds(occ, seconds)
+def stream_window_count(spark: SparkSession, tables_dir: str, seconds: int = 5,
+                        watermark: str = "10 seconds") -> DataFrame:
+    """ASCII word counts per 5-second tumbling window of arrival time,
+    written as windows close; the end of the input closes the rest."""
+    return SW.run_windows_to_end(spark, stream_lines(spark, tables_dir), read_lines(spark, tables_dir),
+                                 work_dir(spark, "word_windows"), work_dir(spark, "word_windows_checkpoint"),
+                                 watermark, seconds)
+
+
+def stream_window_fold(spark: SparkSession, tables_dir: str, seconds: int = 5,
+                       watermark: str = "10 seconds") -> DataFrame:
+    """Per window and word, 'start' plus one '-(word,1)' per occurrence,
+    written as windows close; the end of the input closes the rest."""
+    return SW.run_windows_to_end(spark, stream_lines(spark, tables_dir), read_lines(spark, tables_dir),
+                                 work_dir(spark, "word_folds"), work_dir(spark, "word_folds_checkpoint"),
+                                 watermark, seconds, fold=True)
 
 
 def word_count_ascii_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,6 +95,45 @@ def window_stream(lines: DataFrame, watermark: str = "10 seconds", seconds: int
             .withColumn("window_end", F.col("window_end").cast("timestamp_ntz")))
 
 
+WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, word string"
+
+
+def run_windows_to_end(spark: SparkSession, lines_stream: DataFrame, lines: DataFrame, out_dir: str,
+                       checkpoint_dir: str, watermark: str = "10 seconds", seconds: int = 5,
+                       fold: bool = False) -> DataFrame:
+    """Windowed counts (or folds) of a bounded line source, emitted as the
+    windows close, with the windows still open at the end of the input
+    closed at that end.
+
+    The stream runs in append mode, so a window's row is written once the
+    watermark passes its end. When the input is exhausted, the windows left
+    open are those ending after the final watermark; they are computed from
+    the lines from the start of the first such window on (``lines`` is the
+    same input read as a table), leaving out any window already written.
+    """
+    result = window_stream(lines_stream, watermark, seconds, fold)
+    w = result.writeStream.outputMode("append").format("parquet").option("path", out_dir)
+    q = S.start(w, checkpoint_dir)
+    S.run_to_completion(q)
+    value = "folded string" if fold else "count bigint"
+    emitted = spark.read.schema(f"{WINDOW_SCHEMA}, {value}").parquet(out_dir)
+    mark = None
+    progress = q.lastProgress
+    if progress and progress.get("eventTime", {}).get("watermark"):
+        mark = progress["eventTime"]["watermark"]
+    rest_lines = W.distinct_lines(lines)
+    if mark:
+        # The watermark is an instant; ts is wall-clock time in the session zone.
+        cutoff = F.to_timestamp(F.lit(mark)).cast("timestamp_ntz")
+        first_open = F.timestamp_seconds(
+            F.floor(F.unix_seconds(cutoff.cast("timestamp")) / seconds) * seconds - seconds).cast("timestamp_ntz")
+        rest_lines = rest_lines.where(F.col("ts") >= first_open)
+    occ = W.occurrences(rest_lines, "ascii_words")
+    rest = W.window_folds(occ, seconds) if fold else W.window_counts(occ, seconds)
+    rest = rest.join(emitted.select("window_start", "word"), ["window_start", "word"], "left_anti")
+    return emitted.unionByName(rest)
+
+
 def topic_stream(lines: DataFrame) -> DataFrame:
     """(key, value) records: a word and its running count as 8 bytes."""
     counts = counts_stream(lines, "lower_space")

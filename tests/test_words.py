@@ -94,3 +94,18 @@ def test_big_endian_counts(spark):
     df = spark.createDataFrame([(0,), (1,), (258,)], "n bigint")
     got = [bytes(r.b) for r in df.select(W.big_endian_long(F.col("n")).alias("b")).collect()]
     assert got == [b"\x00" * 8, b"\x00" * 7 + b"\x01", b"\x00" * 6 + b"\x01\x02"]
+
+
+def test_windows_close_in_the_stream_and_at_the_end(spark):
+    base = tempfile.mkdtemp(prefix="tally-test-")
+    src = f"{base}/src"
+    _append(spark, src, [(1, T0, "aa aa")])
+    _append(spark, src, [(2, T0 + dt.timedelta(seconds=30), "late enough"), (3, T0 + dt.timedelta(seconds=32), "x")])
+    lines = spark.read.schema(TEXT_LINE_SCHEMA).parquet(src)
+    got = SW.run_windows_to_end(spark, text_lines_stream(spark, src, max_files_per_trigger=1), lines,
+                                f"{base}/out", f"{base}/ck", watermark="5 seconds")
+    expected = {(T0, "aa", 2), (T0 + dt.timedelta(seconds=30), "late", 1),
+                (T0 + dt.timedelta(seconds=30), "enough", 1), (T0 + dt.timedelta(seconds=30), "x", 1)}
+    assert {(r.window_start, r.word, r["count"]) for r in got.collect()} == expected
+    emitted = {(r.window_start, r.word) for r in spark.read.parquet(f"{base}/out").collect()}
+    assert emitted == {(T0, "aa")}
