@@ -21,11 +21,20 @@ def stream_lines(spark: SparkSession, tables_dir: str, max_files_per_trigger: in
     return text_lines_stream(spark, tables_dir, "text_lines.parquet", max_files_per_trigger)
 
 
-def stream_word_count_running(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All-time counts of space-separated tokens, every key written each batch."""
+def stream_word_count_running(spark: SparkSession, tables_dir: str,
+                              batch_interval: str | None = None) -> DataFrame:
+    """All-time counts of space-separated tokens, every key written each
+    batch. With ``batch_interval`` (such as '5 seconds') batches run on that
+    processing-time trigger until the available input is processed;
+    without it the available input is consumed at once."""
     store = work_dir(spark, "word_counts_running")
-    S.run_to_completion(SW.start_running(stream_lines(spark, tables_dir), "space", store,
-                                         work_dir(spark, "word_counts_running_checkpoint"), complete=True))
+    q = SW.start_running(stream_lines(spark, tables_dir), "space", store,
+                         work_dir(spark, "word_counts_running_checkpoint"), complete=True,
+                         available_now=batch_interval is None, processing_time=batch_interval)
+    if batch_interval is None:
+        S.run_to_completion(q)
+    else:
+        S.run_until_caught_up(q)
     return SW.read_counts(spark, store)
 
 

@@ -42,6 +42,17 @@ def run_to_completion(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Let a query on a processing-time trigger process everything available
+    now, then stop it; re-raise its failure, if any."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def store_to_keyed_dir(stream: DataFrame, store_dir: str, checkpoint_dir: str,
                        output_mode: str = "update", available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:

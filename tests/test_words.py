@@ -109,3 +109,11 @@ def test_windows_close_in_the_stream_and_at_the_end(spark):
     assert {(r.window_start, r.word, r["count"]) for r in got.collect()} == expected
     emitted = {(r.window_start, r.word) for r in spark.read.parquet(f"{base}/out").collect()}
     assert emitted == {(T0, "aa")}
+
+
+def test_running_counts_on_a_processing_time_trigger(spark, tables_dir):
+    from tally.plans import words as PW
+
+    timed = {(r.word, r["count"]) for r in PW.stream_word_count_running(spark, tables_dir, "1 second").collect()}
+    at_once = {(r.word, r["count"]) for r in PW.stream_word_count_running(spark, tables_dir).collect()}
+    assert timed == at_once and len(timed) > 0
