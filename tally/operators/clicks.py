@@ -115,8 +115,7 @@ def local_date_time(events: DataFrame, zone: str = "UTC") -> DataFrame:
     local = D.epoch_millis_to_local(F.col("event_time"), zone)
     return events.where(F.col("event_time").isNotNull()).select(
         "topic_partition", "offset", "event_time",
-        F.date_format(local, "yyyy-MM-dd").alias("event_date"),
-        F.date_format(local, "HH:mm:ss").alias("event_clock"))
+        D.ntz_date_text(local).alias("event_date"), D.ntz_clock_text(local).alias("event_clock"))
 
 
 def hours_between(events: DataFrame) -> DataFrame:
@@ -124,7 +123,7 @@ def hours_between(events: DataFrame) -> DataFrame:
     seconds between them and the hours as two-decimal text."""
     wall = D.epoch_millis_to_utc_wall(F.col("event_time"))
     clocks = events.where(F.col("event_time").isNotNull()).select(
-        "uid", F.to_date(wall).alias("day"), F.date_format(wall, "HH:mm:ss").alias("clock"))
+        "uid", F.to_date(wall).alias("day"), D.ntz_clock_text(wall).alias("clock"))
     g = clocks.groupBy("uid", "day").agg(F.min("clock").alias("first_time"),
                                           F.max("clock").alias("last_time"))
     seconds = D.seconds_of_day(F.col("last_time")) - D.seconds_of_day(F.col("first_time"))

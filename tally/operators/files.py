@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.functions.dates import ntz_epoch_millis
 from tally.sources.files import data_files, file_lines, file_name, parent_folder
 
 
 def epoch_millis(ts: Column) -> Column:
     """Epoch milliseconds of a zone-less timestamp read as UTC."""
-    return F.timestamp_diff("MILLISECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)
+    return ntz_epoch_millis(ts)
 
 
 def inventory(files: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.functions.dates import instant_as_utc_ntz
 from tally.functions.text import split_trailing_dropped
 
 FILE_COLUMNS = ["path", "modification_time", "length", "content"]
@@ -43,8 +44,7 @@ def read_file_records(spark: SparkSession, root: str, recursive: bool = True,
     df = reader.load(root)
     return df.select(
         F.col("path"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-        .alias("modification_time"),
+        instant_as_utc_ntz(F.col("modificationTime")).alias("modification_time"),
         F.col("length"),
         F.decode(F.col("content"), "UTF-8").alias("content"))
 

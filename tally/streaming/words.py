@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tally.functions import dates as D
 from tally.operators import words as W
 from tally.session import path_exists
 from tally.streaming import store as S
@@ -87,12 +88,12 @@ def window_stream(lines: DataFrame, watermark: str = "10 seconds", seconds: int
     """Per-window ASCII word counts (or folds) of a line stream. With the
     watermark on arrival time, append mode emits a window once it closes
     and its state is dropped."""
-    timed = W.distinct_lines(lines).withColumn("ts", F.col("ts").cast("timestamp")).withWatermark(
+    timed = W.distinct_lines(lines).withColumn("ts", D.ntz_as_utc_instant(F.col("ts"))).withWatermark(
         "ts", watermark)
     occ = W.occurrences(timed, "ascii_words")
     out = W.window_folds(occ, seconds) if fold else W.window_counts(occ, seconds)
-    return (out.withColumn("window_start", F.col("window_start").cast("timestamp_ntz"))
-            .withColumn("window_end", F.col("window_end").cast("timestamp_ntz")))
+    return (out.withColumn("window_start", D.instant_as_utc_ntz(F.col("window_start")))
+            .withColumn("window_end", D.instant_as_utc_ntz(F.col("window_end"))))
 
 
 WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, word string"
@@ -123,10 +124,10 @@ def run_windows_to_end(spark: SparkSession, lines_stream: DataFrame, lines: Data
         mark = progress["eventTime"]["watermark"]
     rest_lines = W.distinct_lines(lines)
     if mark:
-        # The watermark is an instant; ts is wall-clock time in the session zone.
-        cutoff = F.to_timestamp(F.lit(mark)).cast("timestamp_ntz")
-        first_open = F.timestamp_seconds(
-            F.floor(F.unix_seconds(cutoff.cast("timestamp")) / seconds) * seconds - seconds).cast("timestamp_ntz")
+        # The watermark is an instant; ts is UTC wall-clock time.
+        instant = F.to_timestamp(F.lit(mark))
+        first_open = D.instant_as_utc_ntz(F.timestamp_seconds(
+            F.floor(F.unix_seconds(instant) / seconds) * seconds - seconds))
         rest_lines = rest_lines.where(F.col("ts") >= first_open)
     occ = W.occurrences(rest_lines, "ascii_words")
     rest = W.window_folds(occ, seconds) if fold else W.window_counts(occ, seconds)
