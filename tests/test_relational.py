@@ -98,3 +98,14 @@ def test_create_table_as_select_refuses_an_existing_table(spark):
     assert spark.table(name).count() == 3
     with pytest.raises(Exception):
         create_table_as_select(spark.range(3), name, work_dir(spark, name))
+
+
+def test_private_database_can_be_dropped(spark):
+    from tally.plans.students import drop_private_database, private_database_url
+    from tally.sinks.jdbc import table_exists, write_jdbc
+
+    url = private_database_url("drop")
+    write_jdbc(spark.range(3), url, "X")
+    assert table_exists(spark, url, "X")
+    drop_private_database(spark, url)
+    assert not table_exists(spark, url, "X")
