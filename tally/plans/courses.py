@@ -15,7 +15,7 @@ from tally.operators import courses as C
 from tally.operators import exports as X
 from tally.operators.ranking import global_rank
 from tally.operators.relational import keep_rows
-from tally.session import work_dir
+from tally.session import shared_dir, work_dir
 from tally.sinks.files import write_text_lines
 from tally.sources.files import data_files, file_lines
 from tally.sources.tables import read_table
@@ -53,7 +53,10 @@ def course_report(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """
     parsed = _course_lines(spark, tables_dir)
     groups = C.course_groups(_good(parsed))
-    result = C.report(groups, C.level_totals(groups)).persist()
+    shared_dir(spark)
+    # Computed once into the shared checkpoint folder; the text output and
+    # the returned rows both read it.
+    result = C.report(groups, C.level_totals(groups)).checkpoint(eager=True)
     out = output_dir or work_dir(spark, "course_report")
     bad = quarantine_dir or work_dir(spark, "course_report_quarantine")
     write_text_lines(result, F.concat_ws(",", *[F.col(c).cast("string") for c in result.columns]), out)
@@ -133,7 +136,7 @@ def course_ranking(spark: SparkSession, tables_dir: str, output_dir: str | None
         F.count("level").alias("level_count"))
     ranked = global_rank(groups, [F.col("students").desc_nulls_last(),
                                   F.col("type").asc_nulls_first(), F.col("level").asc_nulls_first()])
-    result = ranked.select("rank", "type", "level", "students", "level_count").persist()
+    result = ranked.select("rank", "type", "level", "students", "level_count").checkpoint(eager=True)
     out = output_dir or work_dir(spark, "course_ranking")
     bad = quarantine_dir or work_dir(spark, "course_ranking_quarantine")
     line = F.concat(F.lit("("), F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("null"))

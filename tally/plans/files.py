@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import files as FO
-from tally.session import path_exists, work_dir
+from tally.session import path_exists, shared_dir, work_dir
 from tally.sources.files import file_lines, read_file_records
 from tally.sources.tables import read_table
 
@@ -139,8 +139,10 @@ def consolidate_files(spark: SparkSession, tables_dir: str, root: str = "/landin
     out = output_dir or work_dir(spark, "consolidated")
     plan = FO.flat_names(read_landing(spark, tables_dir), root, prefix)
     schema = "source_path string, target_name string, length bigint, written_name string"
-    written = plan.mapInPandas(_write_files(out), schema).persist()
-    written.count()
+    shared_dir(spark)
+    # The eager checkpoint runs the writes once and keeps only the small
+    # result rows, so returning them never writes the files again.
+    written = plan.mapInPandas(_write_files(out), schema).checkpoint(eager=True)
     return written.select("source_path", "target_name", "length")
 
 
