@@ -157,16 +157,18 @@ def publish_to_kafka(events: DataFrame, bootstrap_servers: str, topic: str) -> N
      .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
 
 
-def scan_json(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def scan_json(spark: SparkSession, tables_dir: str, folder: str | None = None,
+              sampling_ratio: float = 1.0) -> DataFrame:
     """The click messages as JSON lines, read with an inferred schema.
 
     The message values are written as a JSON-lines folder first; lines that
-    are not JSON objects land in ``_corrupt_record``.
+    are not JSON objects land in ``_corrupt_record``. Schema inference reads
+    the whole folder unless ``sampling_ratio`` is below 1.
     """
     path = folder or work_dir(spark, "click_messages")
     read_records(spark, tables_dir).select(F.coalesce("value", F.lit("")).alias("value")).write.mode(
         "overwrite").text(path)
-    return spark.read.json(path)
+    return spark.read.option("samplingRatio", str(sampling_ratio)).json(path)
 
 
 def epoch_to_date_time(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:

@@ -212,3 +212,11 @@ def test_store_snapshot_then_more_batches(spark):
     assert got == {"a": (6, 2), "b": (2, 1)}
     assert SC.compact_totals(spark, store) == 1
     assert {r.uid: (r.click_count, r.row_count) for r in SC.read_totals(spark, store).collect()} == got
+
+
+def test_scan_json_infers_message_fields(spark, tables_dir):
+    from tally.plans import clicks as PC
+
+    df = PC.scan_json(spark, tables_dir)
+    assert {"uid", "event_time", "os_type", "click_count", "_corrupt_record"} <= set(df.columns)
+    assert df.where(F.col("uid").isNotNull()).count() > 0
