@@ -17,7 +17,8 @@ from tally.operators.ranking import global_rank
 from tally.operators.relational import keep_rows
 from tally.session import shared_dir, work_dir
 from tally.sinks.files import write_text_lines
-from tally.sources.files import data_files, file_lines
+from tally.functions.text import drop_final_cr
+from tally.sources.files import data_files, file_lines, read_lines
 from tally.sources.tables import read_table
 from tally.functions.text import split_trailing_dropped
 
@@ -64,6 +65,26 @@ def course_report(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return result
 
 
+def course_report_from_folder(spark: SparkSession, root: str, output_dir: str | None = None,
+                              quarantine_dir: str | None = None) -> DataFrame:
+    """The course report over a real folder tree of course text files.
+
+    Lines are read by Spark's line reader, which splits large files across
+    tasks; names starting with '_' or '.' are skipped by the listing. Same
+    outputs as :func:`course_report`.
+    """
+    lines = read_lines(spark, root).select("path", drop_final_cr(F.col("line")).alias("line"))
+    parsed = C.parse_course_lines(lines.where(F.col("line") != ""))
+    groups = C.course_groups(_good(parsed))
+    shared_dir(spark)
+    result = C.report(groups, C.level_totals(groups)).checkpoint(eager=True)
+    out = output_dir or work_dir(spark, "course_report")
+    bad = quarantine_dir or work_dir(spark, "course_report_quarantine")
+    write_text_lines(result, F.concat_ws(",", *[F.col(c).cast("string") for c in result.columns]), out)
+    _rejected(parsed).write.mode("overwrite").parquet(bad)
+    return result
+
+
 def course_top_groups(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The first ``k`` groups in report order with their rank."""
     return C.top_groups(course_groups(spark, tables_dir), k)

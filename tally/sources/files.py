@@ -52,11 +52,12 @@ def read_file_records(spark: SparkSession, root: str, recursive: bool = True,
 def read_lines(spark: SparkSession, root: str, path_glob: str | None = None) -> DataFrame:
     """Lines of every text file under ``root`` as (path, line).
 
-    The line reader splits large files across tasks, so this scales to files
-    of any size; it does not number lines. Use :func:`file_lines` over
-    :func:`read_file_records` when line numbers are needed.
+    Lines end at LF only (a CR stays in its line). The line reader splits
+    large files across tasks, so this scales to files of any size; it does
+    not number lines. Use :func:`file_lines` over :func:`read_file_records`
+    when line numbers are needed.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     df = reader.text(root)
