@@ -52,7 +52,13 @@ def course_report(spark: SparkSession, tables_dir: str, output_dir: str | None =
     replacing earlier output) and the malformed lines with their path and
     reason to a quarantine folder. Returns the report.
     """
-    parsed = _course_lines(spark, tables_dir)
+    return _report_with_outputs(_course_lines(spark, tables_dir), output_dir, quarantine_dir)
+
+
+def _report_with_outputs(parsed: DataFrame, output_dir: str | None, quarantine_dir: str | None) -> DataFrame:
+    """The report of parsed course lines, written as comma text, with the
+    rejected lines written to quarantine."""
+    spark = parsed.sparkSession
     groups = C.course_groups(_good(parsed))
     shared_dir(spark)
     # Computed once into the shared checkpoint folder; the text output and
@@ -75,14 +81,7 @@ def course_report_from_folder(spark: SparkSession, root: str, output_dir: str |
     """
     lines = read_lines(spark, root).select("path", drop_final_cr(F.col("line")).alias("line"))
     parsed = C.parse_course_lines(lines.where(F.col("line") != ""))
-    groups = C.course_groups(_good(parsed))
-    shared_dir(spark)
-    result = C.report(groups, C.level_totals(groups)).checkpoint(eager=True)
-    out = output_dir or work_dir(spark, "course_report")
-    bad = quarantine_dir or work_dir(spark, "course_report_quarantine")
-    write_text_lines(result, F.concat_ws(",", *[F.col(c).cast("string") for c in result.columns]), out)
-    _rejected(parsed).write.mode("overwrite").parquet(bad)
-    return result
+    return _report_with_outputs(parsed, output_dir, quarantine_dir)
 
 
 def course_top_groups(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
