@@ -278,6 +278,26 @@ SELECT CAST(make_timestamp(event_time * 1000) AS DATE) AS day, os_type,
 FROM events WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
 
+HOURS_BETWEEN_SQL = VALID_EVENTS_SQL + r"""
+, g AS (
+  SELECT uid, CAST(make_timestamp(event_time * 1000) AS DATE) AS day,
+         min(strftime(make_timestamp(event_time * 1000), '%H:%M:%S')) AS first_time,
+         max(strftime(make_timestamp(event_time * 1000), '%H:%M:%S')) AS last_time
+  FROM events WHERE event_time IS NOT NULL GROUP BY 1, 2),
+s AS (
+  SELECT *, CAST(
+      (CAST(split_part(last_time, ':', 1) AS BIGINT) * 3600 + CAST(split_part(last_time, ':', 2) AS BIGINT) * 60
+       + CAST(split_part(last_time, ':', 3) AS BIGINT))
+    - (CAST(split_part(first_time, ':', 1) AS BIGINT) * 3600 + CAST(split_part(first_time, ':', 2) AS BIGINT) * 60
+       + CAST(split_part(first_time, ':', 3) AS BIGINT)) AS BIGINT) AS seconds
+  FROM g),
+f AS (SELECT *, printf('%.2f', round_even(CAST(CAST(seconds / 3600.0 AS FLOAT) AS DOUBLE), 2)) AS t FROM s)
+SELECT uid, day, first_time, last_time, seconds,
+       CASE WHEN starts_with(t, '0.') THEN substr(t, 2) WHEN starts_with(t, '-0.') THEN '-' || substr(t, 3)
+            ELSE t END AS hours
+FROM f
+"""
+
 HOURS_BETWEEN_SECONDS_SQL = VALID_EVENTS_SQL + """
 SELECT uid, CAST(make_timestamp(event_time * 1000) AS DATE) AS day,
        min(strftime(make_timestamp(event_time * 1000), '%H:%M:%S')) AS first_time,
