@@ -229,6 +229,15 @@ CLICK_ANALYTICS_SQL = CLICK_TOTALS_SQL
 STREAM_CLICKS_CUMULATIVE_SQL = CLICK_TOTALS_SQL
 STREAM_RESUME_SQL = CLICK_TOTALS_SQL
 
+PUBLISH_TABLE_TO_TOPIC_SQL = VALID_EVENTS_SQL + """
+SELECT CAST(NULL AS VARCHAR) AS key,
+       '{"uid":' || CAST(to_json(uid) AS VARCHAR)
+       || CASE WHEN event_time IS NULL THEN '' ELSE ',"event_time":"' || CAST(event_time AS VARCHAR) || '"' END
+       || CASE WHEN os_type IS NULL THEN '' ELSE ',"os_type":' || CAST(to_json(os_type) AS VARCHAR) END
+       || ',"click_count":' || CAST(click_count AS VARCHAR) || '}' AS value
+FROM events
+"""
+
 STREAM_CLICKS_PER_BATCH_SQL = VALID_EVENTS_SQL + """
 SELECT CAST(make_timestamp(CAST(floor(epoch_us(ts) / 5000000) * 5000000 AS BIGINT)) AS TIMESTAMP)
          AS batch_start,
