@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions.text import drop_final_cr, is_digits, split_all, split_trailing_dropped
+from tally.functions.text import drop_final_cr, is_digits, split_all
 from tally.sources.files import file_name
 
 # Placeholder levels appended to the level totals: the level name "unknown"

@@ -11,6 +11,7 @@ from tally.operators import files as FO
 from tally.plans import files as PF
 from tally.sources.files import file_lines, read_file_records
 
+# File listings and contents below are made up for the tests.
 SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content string"
 
 

@@ -52,6 +52,7 @@ def test_timestamp_text_parsing_rejects_impossible_dates(spark):
 
 
 def test_stamp_load_time_with_fixed_time(spark, tables_dir):
+    # The load time is a fixed, made-up instant.
     from tally.plans import students
 
     as_of = dt.datetime(2024, 3, 1, 8, 5, 9)

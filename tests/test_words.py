@@ -14,6 +14,7 @@ from tally.streaming import store as S
 from tally.streaming import words as SW
 from tally.streaming.sources import TEXT_LINE_SCHEMA, text_lines_stream
 
+# Text lines below are made up for the tests.
 T0 = dt.datetime(2024, 3, 1, 10, 0, 0)
 
 
