@@ -62,3 +62,20 @@ def test_day_report_prunes_day_partitions(spark, tables_dir):
     df = catalog.day_report(catalog.read_expansion(spark, f"{base}/parquet"), "2017-01-02", "2017-01-02")
     assert "PartitionFilters: [isnotnull(in_time" in _plan(df)
     assert {r.in_time for r in df.collect()} == {"2017-01-02"}
+
+
+def test_click_json_fields_are_looked_up_once(spark, tables_dir):
+    import re
+
+    from tally.plans import clicks
+
+    plan = _plan(clicks.daily_clicks_by_os(spark, tables_dir))
+    assert len(re.findall("schemaOfVariant", plan)) == 4
+
+
+def test_course_lines_are_split_once(spark, tables_dir):
+    import re
+
+    plan = _plan(courses.course_groups(spark, tables_dir))
+    # One split of file content into lines, one of each line into fields.
+    assert len(re.findall(r"split\(", plan)) == 2
