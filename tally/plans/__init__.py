@@ -1,0 +1 @@
+"""End-to-end jobs. Each takes a session and the folder of input tables and returns a DataFrame."""

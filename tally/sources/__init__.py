@@ -1,0 +1 @@
+"""Readers: input tables, file sets with paths, lines, typed text and CSV lines, JDBC."""

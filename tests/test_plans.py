@@ -79,3 +79,13 @@ def test_course_lines_are_split_once(spark, tables_dir):
     plan = _plan(courses.course_groups(spark, tables_dir))
     # One split of file content into lines, one of each line into fields.
     assert len(re.findall(r"split\(", plan)) == 2
+
+
+def test_level_totals_are_broadcast_once_measured(spark, tables_dir):
+    from tally.operators import courses as C
+
+    groups = courses.course_groups(spark, tables_dir)
+    df = C.report(groups, C.level_totals(groups))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in final
