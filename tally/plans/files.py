@@ -35,6 +35,12 @@ def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FO.inventory(read_landing(spark, tables_dir).drop("content"))
 
 
+def file_inventory_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The inventory of a real folder tree. Only listing metadata is read:
+    the file source does not open files whose content is not selected."""
+    return FO.inventory(read_file_records(spark, root).drop("content"))
+
+
 def ingest_by_path_token(spark: SparkSession, tables_dir: str, token: str = PATH_TOKEN,
                          destination: str | None = None) -> DataFrame:
     """Lines of every data file whose path contains ``token``, written to a

@@ -100,3 +100,15 @@ def test_incremental_load_of_a_real_folder(spark):
     assert sorted((r.path.split("/")[-1], r.line_number, r.line) for r in got.collect()) == [
         ("new.txt", 1, "n1"), ("new.txt", 2, "n2")]
     assert PF.read_cursor(spark, cur) == 1_700_000_000_000
+
+
+def test_inventory_of_a_real_folder(spark):
+    root = tempfile.mkdtemp(prefix="tally-test-")
+    os.makedirs(f"{root}/a/b")
+    for name, body in [("a/x.txt", "abc"), ("a/b/y.txt", "de"), ("a/b/z.txt", "f")]:
+        with open(f"{root}/{name}", "w") as f:
+            f.write(body)
+    df = PF.file_inventory_folder(spark, root)
+    got = {r.folder.split("/")[-1]: (r.file_count, r.total_bytes) for r in df.collect()}
+    assert got == {"a": (1, 3), "b": (2, 3)}
+    assert "content" not in df._jdf.queryExecution().executedPlan().toString().split("ReadSchema:")[1].split("\n")[0]
