@@ -38,8 +38,8 @@ def modified_between(files: DataFrame, folder: str | None, after_ms: int, before
     return data_files(files).where(cond)
 
 
-def flat_names(files: DataFrame, root: str, prefix: str = "") -> DataFrame:
-    """Files under ``root`` to move into one flat folder.
+def flat_names(files: DataFrame, root: str | None, prefix: str = "") -> DataFrame:
+    """Files under ``root`` (every file when None) to move into one flat folder.
 
     Skips files whose name contains 'SUCCESS' and empty files. target_name
     is ``prefix`` + the name with every '-' turned into '_'; folder names
@@ -47,9 +47,11 @@ def flat_names(files: DataFrame, root: str, prefix: str = "") -> DataFrame:
     (by path) of each target name and the target name plus a hash of the
     source path for the others, so no source overwrites another.
     """
-    root = root.rstrip("/") + "/"
     name = file_name(F.col("path"))
-    picked = files.where(F.col("path").startswith(root) & ~name.contains("SUCCESS") & (F.col("length") > 0))
+    cond = ~name.contains("SUCCESS") & (F.col("length") > 0)
+    if root is not None:
+        cond = cond & F.col("path").startswith(root.rstrip("/") + "/")
+    picked = files.where(cond)
     named = picked.select(F.col("path").alias("source_path"),
                           F.concat(F.lit(prefix), F.translate(name, "-", "_")).alias("target_name"),
                           "length", "content")

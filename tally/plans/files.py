@@ -142,8 +142,17 @@ def consolidate_files(spark: SparkSession, tables_dir: str, root: str = "/landin
     Each file is written by the task that holds it; sources sharing a
     target name get distinct file names. Returns one row per source.
     """
-    out = output_dir or work_dir(spark, "consolidated")
-    plan = FO.flat_names(read_landing(spark, tables_dir), root, prefix)
+    return _flatten(FO.flat_names(read_landing(spark, tables_dir), root, prefix),
+                    output_dir or work_dir(spark, "consolidated"))
+
+
+def consolidate_folder(spark: SparkSession, root: str, output_dir: str, prefix: str = "") -> DataFrame:
+    """Flatten a real folder tree into ``output_dir``; see :func:`consolidate_files`."""
+    return _flatten(FO.flat_names(read_file_records(spark, root), None, prefix), output_dir)
+
+
+def _flatten(plan: DataFrame, out: str) -> DataFrame:
+    spark = plan.sparkSession
     schema = "source_path string, target_name string, length bigint, written_name string"
     shared_dir(spark)
     # The eager checkpoint runs the writes once and keeps only the small

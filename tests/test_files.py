@@ -112,3 +112,17 @@ def test_inventory_of_a_real_folder(spark):
     got = {r.folder.split("/")[-1]: (r.file_count, r.total_bytes) for r in df.collect()}
     assert got == {"a": (1, 3), "b": (2, 3)}
     assert "content" not in df._jdf.queryExecution().executedPlan().toString().split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_consolidate_a_real_folder(spark):
+    root = tempfile.mkdtemp(prefix="tally-test-")
+    os.makedirs(f"{root}/x-1")
+    os.makedirs(f"{root}/y")
+    for name, body in [("x-1/part-a", "one"), ("y/part-a", "two"), ("y/note-b.txt", "three")]:
+        with open(f"{root}/{name}", "w") as f:
+            f.write(body)
+    out = tempfile.mkdtemp(prefix="tally-test-") + "/flat"
+    got = sorted(r.target_name for r in PF.consolidate_folder(spark, root, out).collect())
+    assert got == ["note_b.txt", "part_a", "part_a"]
+    assert sorted(open(f"{out}/{n}").read() for n in os.listdir(out)) == ["one", "three", "two"]
+    assert os.path.exists(f"{root}/x-1/part-a")
