@@ -51,6 +51,14 @@ def ingest_by_path_token(spark: SparkSession, tables_dir: str, token: str = PATH
     return spark.read.parquet(dest).select("path", "line_number", "line")
 
 
+def ingest_by_path_token_folder(spark: SparkSession, root: str, token: str, destination: str) -> DataFrame:
+    """Lines of every data file under a real folder whose path contains
+    ``token``, written to ``destination`` and returned."""
+    lines = FO.lines_with_token(read_file_records(spark, root), token)
+    lines.write.mode("overwrite").parquet(destination)
+    return spark.read.parquet(destination).select("path", "line_number", "line")
+
+
 def read_cursor(spark: SparkSession, cursor_path: str) -> int | None:
     """The saved cursor (epoch milliseconds), or None before the first run."""
     if not path_exists(spark, cursor_path):

@@ -126,3 +126,14 @@ def test_consolidate_a_real_folder(spark):
     assert got == ["note_b.txt", "part_a", "part_a"]
     assert sorted(open(f"{out}/{n}").read() for n in os.listdir(out)) == ["one", "three", "two"]
     assert os.path.exists(f"{root}/x-1/part-a")
+
+
+def test_path_token_load_of_a_real_folder(spark):
+    root = tempfile.mkdtemp(prefix="tally-test-")
+    for day, body in [("2017-01-01", "a\n"), ("2017-01-02", "b\nc\n")]:
+        os.makedirs(f"{root}/in_time={day}")
+        with open(f"{root}/in_time={day}/part-0", "w") as f:
+            f.write(body)
+    dest = tempfile.mkdtemp(prefix="tally-test-") + "/d"
+    got = PF.ingest_by_path_token_folder(spark, root, "in_time=2017-01-02", dest)
+    assert sorted((r.line_number, r.line) for r in got.collect()) == [(1, "b"), (2, "c")]
