@@ -118,33 +118,3 @@ def _spans(text: str, hit: np.ndarray) -> list[list[int]]:
     run = np.concatenate([[False], hit, [False]])
     return [[int(character[first[a]]), int(character[last[b - 1]])]
             for a, b in zip(np.flatnonzero(~run[:-1] & run[1:]), np.flatnonzero(run[:-1] & ~run[1:]))]
-
-
-def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` without the passages that ``find_benchmark_passages`` reports.
-
-    Each run of hit words is cut out of ``text``, and ``n_chars`` is set to
-    the new length. All rows and other columns stay as they are.
-    """
-    shared = _shared_items(docs, benchmark)
-    text_at, length_at = docs.columns.index("text"), docs.columns.index("n_chars")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automata = list(_automata(shared.value, window))
-        for batch in batches:
-            texts, lengths = batch.column(text_at).to_pylist(), batch.column(length_at).to_pylist()
-            for i, text in enumerate(texts):
-                hit, own = hit_words(normal_words(text), automata)
-                if own:
-                    at, kept = 0, []
-                    for start, end in _spans(text, hit):
-                        kept.append(text[at:start])
-                        at = end
-                    texts[i] = "".join([*kept, text[at:]])
-                    lengths[i] = len(texts[i])
-            columns = list(batch.columns)
-            columns[text_at] = pa.array(texts, batch.schema.field(text_at).type)
-            columns[length_at] = pa.array(lengths, batch.schema.field(length_at).type)
-            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
-
-    return docs.mapInArrow(run, docs.schema)

@@ -82,3 +82,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray,
         hashes[first:last] = mixed((sums[e] - sums[s]) * inverse[s])
         first = last
     return hashes, np.searchsorted(starts, offsets)
+
+
+def run_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``size`` bytes; ``data`` has a few million
+    bytes at most."""
+    if len(data) < size:
+        return np.zeros(0, np.uint64)
+    power, inverse = _powers(max(BLOCK_BYTES, len(data)))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_byte_values()[data] * power[:len(data)], out=sums[1:])
+    return mixed((sums[size:] - sums[:-size]) * inverse[:len(data) - size + 1])

@@ -205,7 +205,7 @@ def _links(docs: DataFrame, copies: DataFrame, frequent: np.ndarray, size: int,
     """Links ``a, b`` that connect all similar documents with different sets."""
     spare = copies.select(F.col("a").alias("doc_id")).distinct().join(
         copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
-    singles = docs.where("doc_id IS NOT NULL").join(spare, "doc_id", "left_anti")
+    singles = only_keys(docs.where("doc_id IS NOT NULL"), spare, "doc_id", without=True)
 
     common = docs.sparkSession.sparkContext.broadcast(frequent)
 

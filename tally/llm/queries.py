@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import decontamination, html_text, jaccard_join, language, packing, token_counts, toxicity
+from tally.llm import decontamination, html_text, jaccard_join, language, line_dedup, neighbours, packing, repeated_passages, token_counts, toxicity
 from tally.sources.tables import read_table
 
 
@@ -22,6 +22,19 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard_join.similar_documents(read_table(spark, tables_dir, "documents"), size=5, percent=75)
 
 
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that earlier ones hold, equal or but for
+    one word."""
+    return line_dedup.remove_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of every document repeat 50 or more bytes of an earlier
+    one, and a digest of the others."""
+    return (repeated_passages.remove_repeated(read_table(spark, tables_dir, "documents"), least=50)
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document. Profiles come from three quarters
     of the documents; ``held_out`` marks the others."""
@@ -68,3 +81,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page and its length in characters."""
     return (html_text.extract_text(read_table(spark, tables_dir, "pages"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)

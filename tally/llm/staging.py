@@ -41,10 +41,10 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def only_keys(df: DataFrame, keys: DataFrame, column: str,
+def only_keys(df: DataFrame, keys: DataFrame, columns: str | list[str], without: bool = False,
               limit: int = BROADCAST_KEYS) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is in the one-column table ``keys``
-    (unique values). Keys are broadcast up to ``limit`` of them; more keys
-    are joined by a shuffle."""
+    """Rows of ``df`` whose ``columns`` are in ``keys`` (unique rows of just
+    these columns, fixed-width), or with ``without`` those that are not. Keys
+    are broadcast up to ``limit`` of them; more keys are joined by a shuffle."""
     small = keys.limit(limit + 1).count() <= limit
-    return df.join(F.broadcast(keys) if small else keys.hint("shuffle_hash"), column, "left_semi")
+    return df.join(F.broadcast(keys) if small else keys.hint("merge"), columns, "left_anti" if without else "left_semi")
