@@ -87,9 +87,16 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray,
 def run_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of each run of ``size`` bytes; ``data`` has a few million
     bytes at most."""
-    if len(data) < size:
+    n = len(data)
+    if n < size:
         return np.zeros(0, np.uint64)
-    power, inverse = _powers(max(BLOCK_BYTES, len(data)))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values()[data] * power[:len(data)], out=sums[1:])
-    return mixed((sums[size:] - sums[:-size]) * inverse[:len(data) - size + 1])
+    power, inverse = _powers(max(BLOCK_BYTES, n))
+    sums = np.zeros(n + 1, np.uint64)
+    np.multiply(_byte_values()[data], power[:n], out=sums[1:])
+    np.cumsum(sums, out=sums)
+    runs = sums[size:] - sums[:-size]
+    runs *= inverse[:len(runs)]
+    # the low bits depend on few of the bytes' bits; this step mixes them with the others
+    runs ^= runs >> _U(32)
+    runs *= _U(0x94D049BB133111EB)
+    return runs

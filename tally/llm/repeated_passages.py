@@ -62,50 +62,51 @@ def snippets(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.append(first[1:], len(groups)) - 1
 
 
-def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes, sorted by their first ``depth`` bytes or more."""
+def sorted_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all suffixes, sorted by their first ``depth`` bytes or more,
+    and whether the first 8 bytes of each differ from those of the one before
+    it. Suffixes that agree in ``depth`` bytes are in any order."""
     n = len(text)
-    padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
-    key = np.zeros(n, np.uint64)
-    for k in range(8):
-        key = key << np.uint64(8) | padded[k:k + n]
-    known = 8
+    padded = np.concatenate([text, np.zeros(8, np.uint8)])
+    # the first 8 bytes as one number, the first byte highest
+    start = np.lib.stride_tricks.sliding_window_view(padded, 8)[:n].copy().view(">u8").ravel().astype(np.uint64)
+    key, known = start, 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ranked = key[order]
+        new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
+        if known >= depth or new.all():
+            ranked = start[order]
+            return order, np.concatenate([[True], ranked[1:] != ranked[:-1]])
         rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.concatenate([[1], ranked[1:] != ranked[:-1]]))
-        if known >= depth or rank[order[-1]] == n:
-            return order
+        rank[order] = np.cumsum(new)
         key = rank * (n + 1)
         key[:-known] += rank[known:]
         known *= 2
 
 
-def prefix_borders(text: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:
+def prefix_borders(text: np.ndarray, order: np.ndarray, parted: np.ndarray, known: int, least: int) -> np.ndarray:
     """Whether each sorted suffix shares fewer than ``least`` bytes with the one
-    before it.
+    before it, if ``parted`` says whether it shares fewer than ``known``.
 
     ``before`` holds the Burrows-Wheeler transform. Its k-th occurrence of a
     byte belongs to the k-th suffix that starts with this byte; so two
     neighbours among these are one byte longer than the interval from which
-    they were extended. In step n, neighbours are parted whose origins were
-    parted by step n - 1.
+    they were extended. In each step, neighbours are parted whose origins were
+    parted before.
     """
     before = text[order - 1]
-    origin = np.argsort(before, kind="stable")
-    first = before[origin]
-    parted = np.concatenate([[True], first[1:] != first[:-1]])
-    open_ = np.flatnonzero(~parted)
-    for _ in range(least - 1):
-        if not len(open_):
+    origin = np.argsort(before, kind="stable").astype(np.int32)
+    parted = parted.copy()
+    open_ = np.flatnonzero(~parted).astype(np.int32)
+    low, high = origin[open_ - 1], origin[open_]
+    for _ in range(least - known):
+        interval = np.cumsum(parted, dtype=np.int32)
+        together = interval[low] == interval[high]
+        if together.all():
             break
-        borders = np.cumsum(parted)
-        apart = borders[origin[open_]] > borders[origin[open_ - 1]]
-        if not apart.any():
-            break
-        parted[open_[apart]] = True
-        open_ = open_[~apart]
+        parted[open_[~together]] = True
+        open_, low, high = open_[together], low[together], high[together]
     return parted
 
 
@@ -114,8 +115,8 @@ def first_documents(texts: list[bytes], docs: np.ndarray, least: int) -> list[np
     ``docs`` of the texts that hold it."""
     text = np.frombuffer(b"".join(t + bytes([END]) for t in texts), np.uint8)
     lengths = np.array([len(t) + 1 for t in texts])
-    order = sorted_suffixes(text, least)
-    starts = np.flatnonzero(prefix_borders(text, order, least))
+    order, parted = sorted_suffixes(text, least)
+    starts = np.flatnonzero(prefix_borders(text, order, parted, 8, least))
     owner = np.repeat(docs, lengths)
     lowest = np.empty(len(text), np.int64)
     lowest[order] = np.repeat(np.minimum.reduceat(owner[order], starts), np.diff(np.append(starts, len(text))))
@@ -133,7 +134,8 @@ def _groups_of(docs: DataFrame, least: int) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                keys = [np.unique(string_groups(_bytes(t), least)) for t in part.column(1)]
+                groups = [string_groups(_bytes(t), least) for t in part.column(1)]
+                keys = [np.unique(g[snippets(g)[0]]) for g in groups]
                 rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(rows)), pa.array(np.concatenate(keys).view(np.int64))], names=["doc_id", "key"])
@@ -208,7 +210,7 @@ def _first_by_string(different: DataFrame, least: int) -> DataFrame:
 def remove_repeated(docs: DataFrame, least: int = 50) -> DataFrame:
     """Cut from each document (``doc_id`` long, ``text``) every byte that stands
     in a string of ``least`` bytes that also starts in a document with a
-    smaller id.
+    smaller id. ``least`` is 8 or more.
 
     Returns for each row ``doc_id, n_bytes, n_removed, n_spans`` (removed runs),
     ``spans`` (their places [a, b) in bytes) and ``kept``, the remaining UTF-8
@@ -259,7 +261,7 @@ def _spans(docs: DataFrame, least: int) -> DataFrame:
 
     keys = _groups_of(singles, least)
     several = keep(keys.groupBy("key").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x < y").select("key"), "shared")
-    wanted = keep(keys.join(several, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "groups")
+    wanted = keep(keys.join(several.hint("shuffle_hash"), "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "groups")
     found = keep(_snippets_of(singles.join(wanted, "doc_id"), least).withColumn("name", F.xxhash64("snippet")), "snippets")
 
     different = found.groupBy("key", "name").agg(F.min("doc_id").alias("first"), F.first("snippet").alias("snippet"))
