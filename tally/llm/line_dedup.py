@@ -138,54 +138,55 @@ def _words(text: str) -> list[bytes]:
 
 
 def _word_variants(lines: DataFrame) -> DataFrame:
-    """Keys of each line (``at, text``) by which it meets every line that is one
-    edit apart. ``role`` tells lines without a word from lines as they are (``whole``,
-    ``shorter``), which only match each other; ``replaced`` marks the place of
-    the missing word and so matches its like."""
-    at = lines.schema["at"].dataType.simpleString()
+    """Keys of each line (``doc_id, line, text``) by which it meets every line
+    that is one edit apart. The key's ``role`` is 0 for the line as it is and 1
+    for it without a word, which match each other only; and 2 for the line
+    without a word and with that word's place, which matches its like."""
+    id_type = lines.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, BLOCK_ROWS):
                 batch = whole.slice(start, BLOCK_ROWS)
-                own = _Lines(*word_hashes(*text_bytes(batch.column(1)), IN_WORD))
+                own = _Lines(*word_hashes(*text_bytes(batch.column(2)), IN_WORD))
                 a = np.arange(len(own.hashes))
-                rest = own.without(a, a + 1) if len(a) else np.zeros(0, np.uint64)
+                rest = own.without(a, a + 1)
                 place = (a - own.first[own.line]).astype(np.uint64)
-                owner = np.concatenate([np.arange(batch.num_rows), own.line, own.line])
+                owner = pa.array(np.concatenate([np.arange(batch.num_rows), own.line, own.line]))
                 roles = np.repeat(np.array([0, 1, 2], np.int32), [batch.num_rows, len(a), len(a)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner)), pa.array(roles),
+                    [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(roles),
                      _long(np.concatenate([own.whole(), rest, mixed(rest + mixed(place + _U(1)))]))],
-                    names=["at", "role", "key"])
+                    names=["doc_id", "line", "role", "key"])
 
-    return lines.select("at", "text").mapInArrow(run, f"at {at}, role int, key long")
+    return lines.select("doc_id", "line", "text").mapInArrow(run, f"doc_id {id_type}, line int, role int, key long")
 
 
 def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Places ``at`` of lines that are one edit apart from an earlier line;
-    of equal lines only the first is looked at."""
+    """Lines ``doc_id, line, version`` that are one edit apart from an earlier
+    line; of equal lines only the first is looked at."""
+    at, by_key = F.struct("doc_id", "line"), Window.partitionBy("key")
     first = (lines.where(F.size("variants") > 0).groupBy("low", "high")
-             .agg(F.min(F.struct("doc_id", "line", "version")).alias("at"), F.first("variants").alias("variants")))
-    by_key = Window.partitionBy("key")
-    met = keep(first.select("at", F.explode("variants").alias("key"))
-               .withColumn("a", F.min("at").over(by_key)).withColumn("b", F.max("at").over(by_key))
-               .where("a < b").select("at").distinct(), "met")
-
-    owners = met.select("at.doc_id").distinct()
-    texts = keep(only_keys(docs, owners, "doc_id").select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-                 .select(F.struct("doc_id", "line", "version").alias("at"), "text").join(met, "at").distinct(), "lines")
-    earliest = [F.min(F.when(F.col("role") == r, F.col("at"))).over(by_key) for r in (1, 0, 2)]
+             .agg(F.min(at).alias("at"), F.first("variants").alias("variants")))
+    met = keep(first.select("at.doc_id", "at.line", F.explode("variants").alias("key"))
+               .withColumn("a", F.min(at).over(by_key)).withColumn("b", F.max(at).over(by_key))
+               .where("a < b").select("doc_id", "line").distinct(), "met")
+
+    texts = keep(only_keys(docs, met.select("doc_id").distinct(), "doc_id")
+                 .select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+                 .join(met, ["doc_id", "line"]).distinct(), "lines")
+    whole, shorter, replaced = (F.min(F.when(F.col("role") == r, at)).over(by_key) for r in (0, 1, 2))
     found = (_word_variants(texts)
-             .withColumn("before", F.when(F.col("role") == 0, earliest[0]).when(F.col("role") == 1, earliest[1]).otherwise(earliest[2]))
-             .where("before < at").groupBy("at").agg(F.min("before").alias("before")))
+             .withColumn("before", F.when(F.col("role") == 0, shorter).when(F.col("role") == 1, whole).otherwise(replaced))
+             .where(F.col("before") < at).groupBy("doc_id", "line").agg(F.min("before").alias("before")))
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([one_edit_apart(_words(x), _words(y)) for x, y in zip(a, b)], dtype=bool)
 
-    other = texts.select(F.col("at").alias("before"), F.col("text").alias("before_text"))
-    return found.join(texts, "at").join(other, "before").where(near("text", "before_text")).select("at")
+    other = texts.select(at.alias("before"), F.col("text").alias("before_text"))
+    return (found.join(texts, ["doc_id", "line"]).join(other, "before").where(near("text", "before_text"))
+            .select("doc_id", "version", "line"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 4, near_words: int = 8) -> DataFrame:
@@ -207,11 +208,11 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 4, near_words: int =
     with freed_shuffles(docs.sparkSession):
         known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "version", "text")
         lines = keep(_read_lines(known, min_words, near_words), "lines")
-        place = F.struct("doc_id", "line", "version")
-        first = lines.groupBy("low", "high").agg(F.min(place).alias("at"), F.count("*").alias("n")).where("n > 1")
-        equal = lines.select("low", "high", place.alias("own")).join(first, ["low", "high"]).where(
-            (F.col("at.doc_id") < F.col("own.doc_id")) | (F.col("at.line") < F.col("own.line"))).select("own.*")
-        gone = keep(equal.unionByName(_near_lines(known, lines).select("at.*")).distinct()
+        at = F.struct("doc_id", "line")
+        first = lines.groupBy("low", "high").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
+        equal = (lines.select("low", "high", "doc_id", "version", "line").join(first, ["low", "high"])
+                 .where(F.col("first") < at).select("doc_id", "version", "line"))
+        gone = keep(equal.unionByName(_near_lines(known, lines)).distinct()
                     .groupBy("doc_id", "version").agg(F.collect_list("line").alias("gone")), "gone")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept)
