@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary table tbody "
                    "td tfoot th thead tr ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
@@ -37,6 +38,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, bool]] = []  # text, tags, number of its article, whether skipped
+        self.headings: set[int] = set()
         self.open: list[tuple[str, bool, bool]] = []  # tag, starts a skipped part, starts an article
         self.skipped = self.articles = self.tags = self.article = 0
         self.parts: list[str] = []
@@ -44,6 +46,8 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
+            if any(tag in HEADINGS for tag, _, _ in self.open):
+                self.headings.add(len(self.blocks))
             self.blocks.append((text, self.tags, self.article if self.articles else 0, self.skipped > 0))
             self.tags = 0
         self.parts = []
@@ -116,7 +120,8 @@ def main_text(html: str | None) -> str:
     the page declares as navigation, header, footer, sidebar, notice, advert,
     form or comments have none and are never text. The dense blocks then name
     the region: the articles that hold one, whole, or on pages that mark no
-    article all blocks from the first dense one to the last.
+    article all blocks from the first dense one, or headings right before it,
+    to the last.
     """
     parser = _Blocks()
     parser.feed(html or "")
@@ -129,8 +134,11 @@ def main_text(html: str | None) -> str:
     dense &= ~np.array([skipped for *_, skipped in blocks])
     chosen = np.flatnonzero(dense) if dense.any() else np.flatnonzero([not skipped for *_, skipped in blocks])
     articles = {blocks[i][2] for i in chosen} - {0}
+    start = chosen[0]
+    while start - 1 in parser.headings and not blocks[start - 1][3]:
+        start -= 1
     return "\n\n".join(text for i, (text, _, article, skipped) in enumerate(blocks) if not skipped
-                       and (article in articles if articles else chosen[0] <= i <= chosen[-1]))
+                       and (article in articles if articles else start <= i <= chosen[-1]))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -199,23 +199,25 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 4, near_words: int =
     Earlier means a smaller ``doc_id``, then a smaller line number. Lines are
     judged on the input, not on what is left of it. Shorter lines stay.
 
-    All rows and columns are kept; ``text`` and ``n_chars`` change, and
+    All rows and columns are kept; ``text`` and ``n_chars`` are set anew, and
     ``n_removed`` counts the lines that went. Null texts, rows without an id
     and repeated rows of one document (which count as one) lose no line to
     themselves.
     """
-    docs = docs.withColumn("version", F.xxhash64("text"))
+    docs = docs.withColumn("_version", F.xxhash64("text"))
     with freed_shuffles(docs.sparkSession):
-        known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "version", "text")
+        known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
+            "doc_id", F.col("_version").alias("version"), "text")
         lines = keep(_read_lines(known, min_words, near_words), "lines")
         at = F.struct("doc_id", "line")
         first = lines.groupBy("low", "high").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
         equal = (lines.select("low", "high", "doc_id", "version", "line").join(first, ["low", "high"])
                  .where(F.col("first") < at).select("doc_id", "version", "line"))
         gone = keep(equal.unionByName(_near_lines(known, lines)).distinct()
-                    .groupBy("doc_id", "version").agg(F.collect_list("line").alias("gone")), "gone")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept)
-    return (docs.join(gone, ["doc_id", "version"], "left").withColumn("text", text)
-            .withColumn("n_chars", F.length("text")).withColumn("n_removed", F.coalesce(F.size("gone"), F.lit(0)))
-            .drop("version", "gone"))
+                    .groupBy("doc_id", F.col("version").alias("_version")).agg(F.collect_list("line").alias("_gone")), "gone")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
+    return (docs.join(gone, ["doc_id", "_version"], "left").withColumn("text", text)
+            .withColumn("n_chars", F.length("text").cast("long"))
+            .withColumn("n_removed", F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")))
+            .drop("_version", "_gone"))
