@@ -136,10 +136,18 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[dict[int
 
     The longest pieces come first. Each gap is filled exactly by one, two or
     three pieces if there are such, else by the longest piece that fits, after
-    which the rest of the gap is tried again. As one decision serves as many
+    which the rest of the gap is tried again. Where few lengths are left to
+    choose from, exact fills can use up short pieces that are needed later; so
+    the longest pieces that fit are also tried throughout, and the plan of
+    fewer sequences is taken. As one decision serves as many
     sequences as the counts allow, the work depends on the number of lengths
     only, never on the number of pieces.
     """
+    plans = [_fill(counts, capacity, exact) for exact in (True, False)]
+    return min(plans, key=lambda plan: sum(n for _, n in plan))
+
+
+def _fill(counts: dict[int, int], capacity: int, exact: bool) -> list[tuple[dict[int, int], int]]:
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
@@ -149,7 +157,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[dict[int
             bin_, gap = {longest: 1}, capacity - longest
             left[longest] -= 1
             while gap:
-                fill = _exact_fill(left, gap)
+                fill = _exact_fill(left, gap) if exact else []
                 if not fill:
                     fits = np.flatnonzero(left[:gap + 1])
                     if not len(fits):
