@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,8 +37,9 @@ BLOCK_ROWS = 256
 FREQUENT_SHARE = 0.004
 #: Documents of a block in which an n-gram must be to be counted at all.
 FREQUENT_IN_BLOCK = 3
-#: Bits of the sketch by which distant sets are told apart.
-SKETCH_BITS = 1024
+#: Bits of the sketches by which distant sets are told apart: a short one for all documents of a key, and one that
+#: also serves for long texts, for the pairs that are left.
+SKETCH_BITS, WIDE_SKETCH_BITS = 1024, 8192
 #: Documents of a key that are compared with as many others at once.
 BLOCK_MEMBERS = 2000
 #: Bytes other than white space.
@@ -219,8 +221,9 @@ def _links(docs: DataFrame, copies: DataFrame, frequent: np.ndarray, size: int,
                   .where("first < last").select("key", "doc_id", "first"), "keys")
 
     members = shared.select("doc_id").distinct()
-    sets = keep(_hashed(only_keys(docs, members, "doc_id"), "tokens array<long>, sketch binary",
-                        lambda sets: (None, [_lists(sets), pa.array([_sketch(s) for s in sets], pa.binary())]), size), "tokens")
+    sets = keep(_hashed(only_keys(docs, members, "doc_id"), "tokens array<long>, sketch binary, wide binary",
+                        lambda sets: (None, [_lists(sets), *(pa.array([_sketch(s, bits) for s in sets], pa.binary())
+                                                             for bits in (SKETCH_BITS, WIDE_SKETCH_BITS))]), size), "tokens")
     near = keep(_similar(shared.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
                          .distinct(), sets, percent), "near")
 
@@ -235,10 +238,10 @@ def _links(docs: DataFrame, copies: DataFrame, frequent: np.ndarray, size: int,
                                      sets, percent))
 
 
-def _sketch(tokens: np.ndarray) -> bytes:
-    """For each of ``SKETCH_BITS`` groups of n-grams whether their number is
+def _sketch(tokens: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
+    """For each of ``bits`` groups of n-grams whether their number is
     odd. Two sketches differ in no more bits than their sets in n-grams."""
-    odd = np.bincount((tokens % _U(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    odd = np.bincount((tokens % _U(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
@@ -301,9 +304,20 @@ def _close_rows(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets have the similarity, compared exactly."""
-    a = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x"), F.size("tokens").alias("nx"))
-    b = sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y"), F.size("tokens").alias("ny"))
-    both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(a, "a").join(b, "b").where((F.least("nx", "ny") * 100 >= F.greatest("nx", "ny") * percent))
-            .where(both * 100 >= (F.col("nx") + F.col("ny") - both) * percent).select("a", "b"))
+    """The pairs ``a, b`` whose sets have the similarity, compared exactly.
+    Sets travel only for pairs that their wide sketches leave."""
+    @F.pandas_udf("int")
+    def differ(x: pd.Series, y: pd.Series) -> pd.Series:
+        rows = [np.frombuffer(b"".join(v), np.uint64).reshape(len(v), -1) for v in (x, y)]
+        return pd.Series(np.bitwise_count(rows[0] ^ rows[1]).sum(axis=1, dtype=np.int32))
+
+    def side(name: str, column: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(name), F.size("tokens").alias(f"n{name}"), F.col(column).alias(f"{column}_{name}"))
+
+    total = F.col("na") + F.col("nb")
+    close = (pairs.join(side("a", "wide"), "a").join(side("b", "wide"), "b")
+             .where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
+             .where(differ("wide_a", "wide_b") * (100 + percent) <= total * (100 - percent)).select("a", "b"))
+    both = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    return (close.join(side("a", "tokens"), "a").join(side("b", "tokens"), "b")
+            .where(both * 100 >= (total - both) * percent).select("a", "b"))
