@@ -15,9 +15,19 @@ from pyspark.sql import functions as F
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
+#: Follows a message when it is parsed; no message holds it.
+_MESSAGE_END = "end-of-message-5b1f0c2e97d4"
+
+
 def parsed_message(value: Column) -> Column:
-    """The message as a variant; null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """The message as a variant; null when it is not valid JSON as a whole.
+
+    The parser stops after the first value, so text behind it would go
+    unnoticed. Parsed as the first element of an array, the message is only
+    valid if the element behind it is the one added here.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_MESSAGE_END}"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == _MESSAGE_END, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def json_type(v: Column, name: str) -> Column:
@@ -45,9 +55,10 @@ def click_parts(v: Column) -> list[Column]:
     return [
         uid_t, F.when(uid_t == "STRING", F.try_variant_get(v, "$.uid", "string")).alias("_uid"),
         cc_t,
-        F.when(_is_number(cc_t) & ~cc_t.isin(_INTEGER_TYPES),
-               F.try_variant_get(v, "$.click_count", "double")).alias("_cc_num"),
-        F.when(cc_t.isin(_INTEGER_TYPES), F.try_variant_get(v, "$.click_count", "bigint")).alias("_cc_int"),
+        F.when(cc_t.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, "$.click_count", "double")).alias("_cc_num"),
+        F.when(cc_t.isin(_INTEGER_TYPES), F.try_variant_get(v, "$.click_count", "bigint"))
+        .when(cc_t.startswith("DECIMAL"),
+              F.floor(F.try_variant_get(v, "$.click_count", "decimal(38,18)")).try_cast("bigint")).alias("_cc_int"),
         F.when(cc_t == "STRING", F.try_variant_get(v, "$.click_count", "string")).alias("_cc_text"),
         et_t,
         F.when(et_t == "STRING", F.try_variant_get(v, "$.event_time", "string")).alias("_et_text"),
@@ -62,7 +73,7 @@ def click_count_of_parts() -> Column:
     a non-negative JSON number's integer part, or the integer part of a
     string of ASCII digits with an optional '.digits' part."""
     t, num, text = F.col("_cc_t"), F.col("_cc_num"), F.col("_cc_text")
-    count = (F.when(t.isin(_INTEGER_TYPES), F.col("_cc_int"))
+    count = (F.when(t.isin(_INTEGER_TYPES) | t.startswith("DECIMAL"), F.col("_cc_int"))
              .when(_is_number(t) & (num >= 0), F.floor(num).try_cast("bigint"))
              .when((t == "STRING") & text.rlike("^[0-9]+(\\.[0-9]+)?\\z"),
                    F.substring_index(text, ".", 1).try_cast("bigint")))

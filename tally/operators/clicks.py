@@ -103,7 +103,7 @@ def clicks_per_batch(events: DataFrame, seconds: int = 5) -> DataFrame:
 
 def daily_clicks_by_os(events: DataFrame) -> DataFrame:
     """Clicks, events and distinct users per UTC day and os_type."""
-    with_day = events.where(F.col("event_time").isNotNull()).withColumn(
+    with_day = events.where(D.in_calendar(F.col("event_time"))).withColumn(
         "day", D.epoch_millis_to_utc_date(F.col("event_time")))
     return with_day.groupBy("day", "os_type").agg(
         F.sum("click_count").cast("bigint").alias("clicks"), F.count(F.lit(1)).alias("events"),
@@ -113,7 +113,7 @@ def daily_clicks_by_os(events: DataFrame) -> DataFrame:
 def local_date_time(events: DataFrame, zone: str = "UTC") -> DataFrame:
     """Event time as local 'yyyy-MM-dd' and 'HH:mm:ss' text in ``zone``."""
     local = D.epoch_millis_to_local(F.col("event_time"), zone)
-    return events.where(F.col("event_time").isNotNull()).select(
+    return events.where(D.in_calendar(F.col("event_time"))).select(
         "topic_partition", "offset", "event_time",
         D.ntz_date_text(local).alias("event_date"), D.ntz_clock_text(local).alias("event_clock"))
 
@@ -122,7 +122,7 @@ def hours_between(events: DataFrame) -> DataFrame:
     """Per user and UTC day, the first and last click time of day, the
     seconds between them and the hours as two-decimal text."""
     wall = D.epoch_millis_to_utc_wall(F.col("event_time"))
-    clocks = events.where(F.col("event_time").isNotNull()).select(
+    clocks = events.where(D.in_calendar(F.col("event_time"))).select(
         "uid", F.to_date(wall).alias("day"), D.ntz_clock_text(wall).alias("clock"))
     g = clocks.groupBy("uid", "day").agg(F.min("clock").alias("first_time"),
                                           F.max("clock").alias("last_time"))

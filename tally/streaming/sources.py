@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.clicks import TOPIC_RECORD_SCHEMA
+from tally.session import is_folder
 
 TEXT_LINE_SCHEMA = "seq bigint, ts timestamp_ntz, value string"
 
@@ -18,9 +19,13 @@ TEXT_LINE_SCHEMA = "seq bigint, ts timestamp_ntz, value string"
 def parquet_stream(spark: SparkSession, folder: str, schema: str, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``folder`` (optionally those matching
-    ``file_glob``), oldest first, ``max_files_per_trigger`` per batch."""
+    ``file_glob``), oldest first, ``max_files_per_trigger`` per batch. If
+    ``file_glob`` names a table that is itself a folder of files, these are
+    streamed."""
     r = spark.readStream.schema(schema)
-    if file_glob:
+    if file_glob and is_folder(spark, f"{folder.rstrip('/')}/{file_glob}"):
+        folder = f"{folder.rstrip('/')}/{file_glob}"
+    elif file_glob:
         r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
