@@ -110,18 +110,24 @@ def prefix_borders(text: np.ndarray, order: np.ndarray, parted: np.ndarray, know
     return parted
 
 
-def first_documents(texts: list[bytes], docs: np.ndarray, least: int) -> list[np.ndarray]:
+def first_documents(texts: list[bytes], docs: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
     """For each string of ``least`` bytes in each text, the smallest of the
-    ``docs`` of the texts that hold it."""
+    ``docs`` of the texts that hold it. Returned as runs of neighbouring strings
+    with the same one: number of the text, first string, end, document."""
     text = np.frombuffer(b"".join(t + bytes([END]) for t in texts), np.uint8)
     lengths = np.array([len(t) + 1 for t in texts])
     order, parted = sorted_suffixes(text, least)
     starts = np.flatnonzero(prefix_borders(text, order, parted, 8, least))
-    owner = np.repeat(docs, lengths)
+    number = np.repeat(np.arange(len(texts)), lengths)
     lowest = np.empty(len(text), np.int64)
-    lowest[order] = np.repeat(np.minimum.reduceat(owner[order], starts), np.diff(np.append(starts, len(text))))
-    ends = np.cumsum(lengths)
-    return [lowest[e - n:e - least] for e, n in zip(ends, lengths)]
+    lowest[order] = np.repeat(np.minimum.reduceat(docs[number][order], starts), np.diff(np.append(starts, len(text))))
+
+    place = np.arange(len(text)) - (np.cumsum(lengths) - lengths)[number]
+    whole = place < (lengths - least)[number]
+    number, place, lowest = number[whole], place[whole], lowest[whole]
+    first = np.flatnonzero(np.concatenate([[True], (number[1:] != number[:-1]) | (lowest[1:] != lowest[:-1])]))
+    last = np.append(first[1:], len(place)) - 1
+    return number[first], place[first], place[last] + 1, lowest[first]
 
 
 def _bytes(value) -> np.ndarray:
@@ -174,17 +180,11 @@ def _first_by_string(different: DataFrame, least: int) -> DataFrame:
     """For snippets ``key, snippet, first`` of groups that have several: the
     smallest document of each string, as runs ``[a, b)`` of strings."""
     def solve(table: pa.Table) -> pa.RecordBatch:
-        lowest = first_documents(table["snippet"].to_pylist(), table["first"].to_numpy(), least)
-        row, a, b, first = [], [], [], []
-        for i, own in enumerate(lowest):
-            starts = np.concatenate([[0], np.flatnonzero(own[1:] != own[:-1]) + 1])
-            row += [i] * len(starts)
-            a.append(starts)
-            b.append(np.append(starts[1:], len(own)))
-            first.append(own[starts])
+        row, a, b, first = first_documents(table["snippet"].to_pylist(), table["first"].to_numpy(), least)
+        row = pa.array(row)
         return pa.RecordBatch.from_arrays(
-            [table["key"].combine_chunks().take(pa.array(row)), table["name"].combine_chunks().take(pa.array(row)),
-             *(pa.array(np.concatenate(x).astype(np.int64)) for x in (a, b, first))], names=["key", "name", "a", "b", "first"])
+            [table["key"].combine_chunks().take(row), table["name"].combine_chunks().take(row), pa.array(a), pa.array(b), pa.array(first)],
+            names=["key", "name", "a", "b", "first"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
