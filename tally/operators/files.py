@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.dates import ntz_epoch_millis
-from tally.sources.files import data_files, file_lines, file_name, parent_folder
+from tally.sources.files import data_files, file_lines, file_name, is_data_file, parent_folder, visible
 
 
 def epoch_millis(ts: Column) -> Column:
@@ -28,14 +28,16 @@ def lines_with_token(files: DataFrame, token: str) -> DataFrame:
     return file_lines(picked.select("path", "content"))
 
 
-def modified_between(files: DataFrame, folder: str | None, after_ms: int, before_ms: int) -> DataFrame:
+def modified_between(files: DataFrame, folder: str | None, after_ms: int, before_ms: int,
+                     empty_files: bool = False) -> DataFrame:
     """Data files directly in ``folder`` (any, when None) modified strictly
-    between the two epoch-millisecond bounds."""
+    between the two epoch-millisecond bounds, with ``empty_files`` also those
+    of length 0."""
     ms = epoch_millis(F.col("modification_time"))
     cond = (ms > F.lit(after_ms)) & (ms < F.lit(before_ms))
     if folder is not None:
         cond = cond & (parent_folder(F.col("path")) == folder.rstrip("/"))
-    return data_files(files).where(cond)
+    return files.where(cond & (visible(F.col("path")) if empty_files else is_data_file(F.col("path"), F.col("length"))))
 
 
 def flat_names(files: DataFrame, root: str | None, prefix: str = "") -> DataFrame:

@@ -59,16 +59,19 @@ def fold_text(word: Column, count: Column) -> Column:
 
 
 def window_folds(occ: DataFrame, seconds: int = 5) -> DataFrame:
-    counts = window_counts(occ, seconds)
+    return fold_counts(window_counts(occ, seconds))
+
+
+def fold_counts(counts: DataFrame) -> DataFrame:
+    """Counts per window and word as folded text."""
     return counts.select("window_start", "window_end", "word",
                          fold_text(F.col("word"), F.col("count")).alias("folded"))
 
 
-def running_counts(occ: DataFrame, prior: DataFrame | None = None,
-                   bucket_lines: int = DEFAULT_BUCKET_LINES,
+def running_counts(occ: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES,
                    ranges_per_group: int = RANGES_PER_GROUP) -> DataFrame:
     """For each occurrence, the count of its word so far, ordering
-    occurrences by seq then position, plus any ``prior`` (word, count).
+    occurrences by seq then position.
 
     A word found in most lines would put most rows into one task under a
     plain ``row_number`` over the word. Instead the lines are cut into seq
@@ -97,9 +100,6 @@ def running_counts(occ: DataFrame, prior: DataFrame | None = None,
         Window.partitionBy("word", "_bucket").orderBy("seq", "position")))
     out = numbered.join(before, ["word", "_bucket"])
     count = F.col("_before") + F.col("_rn")
-    if prior is not None:
-        out = out.join(prior.select("word", F.col("count").alias("_prior")), "word", "left")
-        count = count + F.coalesce(F.col("_prior"), F.lit(0))
     return out.select("seq", "position", "word", count.cast("bigint").alias("count"))
 
 

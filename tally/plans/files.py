@@ -23,6 +23,8 @@ from tally.sources.tables import read_table
 
 INCREMENTAL_FOLDER = "/landing/export/courses-pipe"
 PATH_TOKEN = "in_time=2017-01-02"
+LOADED_COLUMNS = ["path", "modification_time", "line_number", "line"]
+LOADED_SCHEMA = "path string, modification_time timestamp_ntz, line_number int, line string"
 
 
 def read_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,16 +99,19 @@ def ingest_incremental_folder(spark: SparkSession, folder: str, cursor: int | No
 
 
 def ingest_modified(files: DataFrame, folder: str | None, cursor: int | None = None, now: int | None = None,
-                    destination: str | None = None, cursor_path: str | None = None) -> DataFrame:
+                    destination: str | None = None, cursor_path: str | None = None,
+                    empty_files: bool = False) -> DataFrame:
     """Load the lines of data files directly in ``folder`` (every file of
     ``files`` when None) modified strictly after the cursor and before
     ``now`` (epoch milliseconds).
 
     The destination is partitioned by source file and written with dynamic
     overwrite, so a changed file replaces its earlier rows and other files
-    stay. The cursor advances to the latest modification time taken; a run
-    that takes nothing leaves cursor and destination unchanged. Returns the
-    lines taken by this run.
+    stay. A file without lines leaves one row without a line number, which
+    :func:`read_loaded` skips. ``empty_files`` takes files of length 0 too.
+    The cursor advances to the latest modification time taken; a run that
+    takes nothing leaves cursor and destination unchanged. Returns the lines
+    taken by this run.
     """
     spark = files.sparkSession
     dest = destination or work_dir(spark, "ingest_incremental")
@@ -115,16 +120,43 @@ def ingest_modified(files: DataFrame, folder: str | None, cursor: int | None = N
         cursor = read_cursor(spark, cur_path) or 0
     if now is None:
         now = int(time.time() * 1000)
-    taken = FO.modified_between(files, folder, cursor, now).persist()
+    taken = FO.modified_between(files, folder, cursor, now, empty_files)
     latest = taken.agg(F.max(FO.epoch_millis(F.col("modification_time")))).first()[0]
-    lines = file_lines(taken.select("path", "content", "modification_time"), keep=["modification_time"])
-    lines = lines.select("path", "modification_time", "line_number", "line")
+    lines = file_lines(taken, keep=["modification_time"], files_without_lines=True).select(LOADED_COLUMNS)
     if latest is not None:
         (lines.withColumn("source_file", F.col("path")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(dest))
         spark.createDataFrame([(str(latest),)], "value string").write.mode("overwrite").text(cur_path)
-    taken.unpersist()
-    return lines
+    return lines.where("line_number IS NOT NULL")
+
+
+def read_loaded(spark: SparkSession, destination: str) -> DataFrame:
+    """All lines that incremental loads hold in ``destination``."""
+    if not path_exists(spark, destination):
+        return spark.createDataFrame([], LOADED_SCHEMA)
+    return (spark.read.schema(LOADED_SCHEMA).parquet(destination).select(LOADED_COLUMNS)
+            .where("line_number IS NOT NULL"))
+
+
+def ingest_incremental_runs(spark: SparkSession, tables_dir: str, folder: str = INCREMENTAL_FOLDER, cursor: int = 0,
+                            destination: str | None = None) -> DataFrame:
+    """Load a landing folder once per stored listing, in time order, and
+    return what the destination holds after the last run.
+
+    Each run loads the files modified after the cursor that the run before it
+    saved. Changed files replace their lines, even if nothing is left of them;
+    files that vanish keep theirs. ``cursor`` is that of the first run.
+    """
+    listings = read_table(spark, tables_dir, "landing_listings")
+    dest = destination or work_dir(spark, "ingest_incremental_runs")
+    nights = listings.select("listed_at", FO.epoch_millis(F.col("listed_at")).alias("ms")).distinct()
+    for night in nights.where("listed_at IS NOT NULL").orderBy("listed_at").collect():
+        # an entry listed twice is the same in all columns
+        files = listings.where(F.col("listed_at") == F.lit(night.listed_at)).dropDuplicates(["path", "modification_time"])
+        saved = read_cursor(spark, f"{dest}_cursor")
+        ingest_modified(files, folder, cursor if saved is None else saved, night.ms, dest, f"{dest}_cursor",
+                        empty_files=True)
+    return read_loaded(spark, dest)
 
 
 def _write_files(out_dir: str):

@@ -21,11 +21,10 @@ def stream_lines(spark: SparkSession, tables_dir: str, max_files_per_trigger: in
 
 
 def stream_word_count_running(spark: SparkSession, tables_dir: str,
-                              batch_interval: str | None = None) -> DataFrame:
+                              batch_interval: str | None = "5 seconds") -> DataFrame:
     """All-time counts of space-separated tokens, every key written each
-    batch. With ``batch_interval`` (such as '5 seconds') batches run on that
-    processing-time trigger until the available input is processed;
-    without it the available input is consumed at once."""
+    batch. Batches run every ``batch_interval`` until the available input is
+    processed; None consumes it at once."""
     store = work_dir(spark, "word_counts_running")
     q = SW.start_running(stream_lines(spark, tables_dir), "space", store,
                          work_dir(spark, "word_counts_running_checkpoint"), complete=True,
@@ -49,28 +48,23 @@ def stream_word_count_changelog(spark: SparkSession, tables_dir: str,
                                 bucket_lines: int = W.DEFAULT_BUCKET_LINES) -> DataFrame:
     """One record per token occurrence with the word's running count."""
     out = work_dir(spark, "word_changelog")
-    S.run_to_completion(SW.start_changelog(stream_lines(spark, tables_dir), f"{out}/changelog",
-                                           f"{out}/totals", work_dir(spark, "word_changelog_checkpoint"),
-                                           bucket_lines=bucket_lines))
-    return S.read_batches(spark, f"{out}/changelog", SW.CHANGELOG_SCHEMA).drop("batch_id")
-
-
-def stream_window_count(spark: SparkSession, tables_dir: str, seconds: int = 5,
-                        watermark: str = "10 seconds") -> DataFrame:
-    """ASCII word counts per 5-second tumbling window of arrival time,
-    written as windows close; the end of the input closes the rest."""
-    return SW.run_windows_to_end(spark, stream_lines(spark, tables_dir), read_lines(spark, tables_dir),
-                                 work_dir(spark, "word_windows"), work_dir(spark, "word_windows_checkpoint"),
-                                 watermark, seconds)
-
-
-def stream_window_fold(spark: SparkSession, tables_dir: str, seconds: int = 5,
-                       watermark: str = "10 seconds") -> DataFrame:
-    """Per window and word, 'start' plus one '-(word,1)' per occurrence,
-    written as windows close; the end of the input closes the rest."""
-    return SW.run_windows_to_end(spark, stream_lines(spark, tables_dir), read_lines(spark, tables_dir),
-                                 work_dir(spark, "word_folds"), work_dir(spark, "word_folds_checkpoint"),
-                                 watermark, seconds, fold=True)
+    S.run_to_completion(SW.start_occurrences(stream_lines(spark, tables_dir), f"{out}/occurrences",
+                                             work_dir(spark, "word_changelog_checkpoint")))
+    return SW.write_changelog(spark, f"{out}/occurrences", f"{out}/changelog", bucket_lines)
+
+
+def stream_window_count(spark: SparkSession, tables_dir: str, seconds: int = 5) -> DataFrame:
+    """ASCII word counts per 5-second tumbling window of arrival time, late
+    lines included."""
+    store = work_dir(spark, "word_windows")
+    S.run_to_completion(SW.start_windows(stream_lines(spark, tables_dir), store,
+                                         work_dir(spark, "word_windows_checkpoint"), seconds))
+    return SW.read_windows(spark, store)
+
+
+def stream_window_fold(spark: SparkSession, tables_dir: str, seconds: int = 5) -> DataFrame:
+    """Per window and word, 'start' plus one '-(word,1)' per occurrence."""
+    return W.fold_counts(stream_window_count(spark, tables_dir, seconds))
 
 
 def word_count_ascii_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,26 +74,33 @@ def parent_folder(path: Column) -> Column:
     return F.regexp_extract(path, "^(.*)/[^/]*\\z", 1)
 
 
+def visible(path: Column) -> Column:
+    """Whether the file's name starts with neither ``_`` nor ``.``."""
+    name = file_name(path)
+    return ~name.startswith("_") & ~name.startswith(".")
+
+
 def is_data_file(path: Column, length: Column) -> Column:
     """A data file has content and a name not starting with ``_`` or ``.``."""
-    name = file_name(path)
-    return (length > 0) & ~name.startswith("_") & ~name.startswith(".")
+    return (length > 0) & visible(path)
 
 
 def data_files(files: DataFrame) -> DataFrame:
     return files.where(is_data_file(F.col("path"), F.col("length")))
 
 
-def file_lines(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def file_lines(files: DataFrame, keep: list[str] | None = None, files_without_lines: bool = False) -> DataFrame:
     """One row per line of each file: path, line_number (1-based), line.
 
     Content splits at LF; trailing empty pieces are dropped and inner empty
-    lines kept as ''; a CR stays in its line. A file of only newlines gives
-    no rows. Extra columns named in ``keep`` are carried along.
+    lines kept as ''; a CR stays in its line. An empty file
+    and one of only newlines give no rows, or with ``files_without_lines`` one with null for number and
+    line. Extra columns named in ``keep`` are carried along.
     """
     keep = keep or []
+    explode = F.posexplode_outer if files_without_lines else F.posexplode
     exploded = files.select(
         "path", *keep,
-        F.posexplode(split_trailing_dropped(F.col("content"), "\n")).alias("pos", "line"))
+        explode(F.when(F.col("content") != "", split_trailing_dropped(F.col("content"), "\n"))).alias("pos", "line"))
     return exploded.select(
         "path", *keep, (F.col("pos") + 1).cast("int").alias("line_number"), "line")

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tally.functions import dates as D
 from tally.operators import words as W
-from tally.session import path_exists
 from tally.streaming import store as S
 
 COUNTS_SCHEMA = "word string, count bigint"
-CHANGELOG_SCHEMA = "seq bigint, position int, word string, count bigint"
+OCCURRENCE_SCHEMA = "seq bigint, position int, word string"
+CHANGELOG_SCHEMA = f"{OCCURRENCE_SCHEMA}, count bigint"
+WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, word string, count bigint"
 
 
 def counts_stream(lines: DataFrame, tokenizer: str) -> DataFrame:
@@ -35,104 +35,57 @@ def read_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     return S.read_latest(spark, store_dir, ["word"], ["count"], COUNTS_SCHEMA)
 
 
-def latest_batch_before(spark: SparkSession, store_dir: str, batch_id: int) -> int | None:
-    """The largest ``batch_id=N`` folder of ``store_dir`` with N < batch_id."""
-    if not path_exists(spark, store_dir):
-        return None
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(store_dir)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    ids = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id="):
-            n = int(name.split("=", 1)[1])
-            if n < batch_id:
-                ids.append(n)
-    return max(ids) if ids else None
-
-
-def changelog_writer(changelog_dir: str, totals_dir: str, tokenizer: str, bucket_lines: int):
-    """foreachBatch function emitting one record per token occurrence.
-
-    Each batch writes a full snapshot of the word totals after it. The next
-    batch reads only the latest snapshot before its own id, so the read is
-    bounded by the vocabulary rather than by the stream's history, and a
-    replayed batch reads the same snapshot and rewrites the same records.
-    """
+def occurrence_writer(store_dir: str, tokenizer: str):
+    """foreachBatch function storing one record per token occurrence."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prior = None
-        before = latest_batch_before(spark, totals_dir, batch_id)
-        if before is not None:
-            prior = spark.read.schema(COUNTS_SCHEMA).parquet(f"{totals_dir}/batch_id={before}")
-        entries = W.running_counts(W.occurrences(batch, tokenizer), prior, bucket_lines).persist()
-        entries.write.mode("overwrite").parquet(f"{changelog_dir}/batch_id={batch_id}")
-        changed = entries.groupBy("word").agg(F.max("count").alias("count"))
-        snapshot = changed if prior is None else prior.join(changed.select("word"), "word", "left_anti").unionByName(changed)
-        snapshot.write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}")
-        entries.unpersist()
+        W.occurrences(batch, tokenizer).drop("ts").write.mode("overwrite").parquet(f"{store_dir}/batch_id={batch_id}")
+
     return write
 
 
-def start_changelog(lines: DataFrame, changelog_dir: str, totals_dir: str, checkpoint_dir: str,
-                    tokenizer: str = "lower_space", bucket_lines: int = W.DEFAULT_BUCKET_LINES,
-                    available_now: bool = True) -> StreamingQuery:
-    w = (W.distinct_lines(lines).writeStream.outputMode("append")
-         .foreachBatch(changelog_writer(changelog_dir, totals_dir, tokenizer, bucket_lines)))
+def start_occurrences(lines: DataFrame, store_dir: str, checkpoint_dir: str, tokenizer: str = "lower_space",
+                      available_now: bool = True) -> StreamingQuery:
+    """Store the token occurrences of a line stream, each seq once."""
+    w = W.distinct_lines(lines).writeStream.outputMode("append").foreachBatch(occurrence_writer(store_dir, tokenizer))
     return S.start(w, checkpoint_dir, available_now)
 
 
-def window_stream(lines: DataFrame, watermark: str = "10 seconds", seconds: int = 5,
-                  fold: bool = False) -> DataFrame:
-    """Per-window ASCII word counts (or folds) of a line stream. With the
-    watermark on arrival time, append mode emits a window once it closes
-    and its state is dropped."""
-    timed = W.distinct_lines(lines).withColumn("ts", D.ntz_as_utc_instant(F.col("ts"))).withWatermark(
-        "ts", watermark)
-    occ = W.occurrences(timed, "ascii_words")
-    out = W.window_folds(occ, seconds) if fold else W.window_counts(occ, seconds)
-    return (out.withColumn("window_start", D.instant_as_utc_ntz(F.col("window_start")))
-            .withColumn("window_end", D.instant_as_utc_ntz(F.col("window_end"))))
+def write_changelog(spark: SparkSession, store_dir: str, changelog_dir: str,
+                    bucket_lines: int = W.DEFAULT_BUCKET_LINES) -> DataFrame:
+    """Write each stored occurrence with its word's count so far.
+
+    Occurrences are counted by seq and position over all batches, so the
+    counts don't depend on the order in which lines arrived.
+    """
+    occ = S.read_batches(spark, store_dir, OCCURRENCE_SCHEMA)
+    W.running_counts(occ, bucket_lines).write.mode("overwrite").parquet(changelog_dir)
+    return spark.read.schema(CHANGELOG_SCHEMA).parquet(changelog_dir)
+
 
+def window_writer(store_dir: str, seconds: int):
+    """foreachBatch function storing the batch's own counts per window and word."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = W.window_counts(W.occurrences(batch, "ascii_words"), seconds)
+        counts.write.mode("overwrite").parquet(f"{store_dir}/batch_id={batch_id}")
 
-WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, word string"
+    return write
 
 
-def run_windows_to_end(spark: SparkSession, lines_stream: DataFrame, lines: DataFrame, out_dir: str,
-                       checkpoint_dir: str, watermark: str = "10 seconds", seconds: int = 5,
-                       fold: bool = False) -> DataFrame:
-    """Windowed counts (or folds) of a bounded line source, emitted as the
-    windows close, with the windows still open at the end of the input
-    closed at that end.
+def start_windows(lines: DataFrame, store_dir: str, checkpoint_dir: str, seconds: int = 5,
+                  available_now: bool = True) -> StreamingQuery:
+    """Count ASCII words per tumbling window of arrival time.
 
-    The stream runs in append mode, so a window's row is written once the
-    watermark passes its end. When the input is exhausted, the windows left
-    open are those ending after the final watermark; they are computed from
-    the lines from the start of the first such window on (``lines`` is the
-    same input read as a table), leaving out any window already written.
+    Every batch stores what it adds to each window. No window is ever closed
+    for good: a line that comes late, by however much, adds to its own window.
     """
-    result = window_stream(lines_stream, watermark, seconds, fold)
-    w = result.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-    q = S.start(w, checkpoint_dir)
-    S.run_to_completion(q)
-    value = "folded string" if fold else "count bigint"
-    emitted = spark.read.schema(f"{WINDOW_SCHEMA}, {value}").parquet(out_dir)
-    mark = None
-    progress = q.lastProgress
-    if progress and progress.get("eventTime", {}).get("watermark"):
-        mark = progress["eventTime"]["watermark"]
-    rest_lines = W.distinct_lines(lines)
-    if mark:
-        # The watermark is an instant; ts is UTC wall-clock time.
-        instant = F.to_timestamp(F.lit(mark))
-        first_open = D.instant_as_utc_ntz(F.timestamp_seconds(
-            F.floor(F.unix_seconds(instant) / seconds) * seconds - seconds))
-        rest_lines = rest_lines.where(F.col("ts") >= first_open)
-    occ = W.occurrences(rest_lines, "ascii_words")
-    rest = W.window_folds(occ, seconds) if fold else W.window_counts(occ, seconds)
-    rest = rest.join(emitted.select("window_start", "word"), ["window_start", "word"], "left_anti")
-    return emitted.unionByName(rest)
+    w = W.distinct_lines(lines).writeStream.outputMode("append").foreachBatch(window_writer(store_dir, seconds))
+    return S.start(w, checkpoint_dir, available_now)
+
+
+def read_windows(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Counts per window and word over all stored batches."""
+    return (S.read_batches(spark, store_dir, WINDOW_SCHEMA).groupBy("window_start", "window_end", "word")
+            .agg(F.sum("count").alias("count")))
 
 
 def topic_stream(lines: DataFrame) -> DataFrame:

@@ -7,9 +7,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from tally.operators import files as FO
 from tally.plans import files as PF
 from tally.sources.files import file_lines, read_file_records
+from tests.conftest import assert_same_rows
 
 # File listings and contents below are made up for the tests.
 SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content string"
@@ -137,3 +140,31 @@ def test_path_token_load_of_a_real_folder(spark):
     dest = tempfile.mkdtemp(prefix="tally-test-") + "/d"
     got = PF.ingest_by_path_token_folder(spark, root, "in_time=2017-01-02", dest)
     assert sorted((r.line_number, r.line) for r in got.collect()) == [(1, "b"), (2, "c")]
+
+
+def test_a_changed_file_without_lines_loses_its_earlier_ones(spark):
+    base = tempfile.mkdtemp(prefix="tally-test-")
+    t1, t2 = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)
+    for rows in ([("/in/f1", t1, "a"), ("/in/f2", t1, "b")], [("/in/f1", t2, "\n\n"), ("/in/f2", t1, "b")]):
+        PF.ingest_modified(_listing(spark, rows), "/in", destination=f"{base}/dest")
+    assert [(r.path, r.line) for r in PF.read_loaded(spark, f"{base}/dest").collect()] == [("/in/f2", "b")]
+
+
+@pytest.mark.parametrize("cursor", [0, 1_709_900_000_000])
+def test_loads_over_all_listings_match_a_plain_loop(spark, data_root, cursor):
+    folder, tables = "/landing/export/courses-pipe", os.path.join(data_root, "sf0.001")
+    rows = spark.read.parquet(f"{tables}/landing_listings.parquet").collect()
+    held, last = {}, cursor
+
+    def ms(t):
+        return int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+    for night in sorted({r.listed_at for r in rows}):
+        taken = {r.path: r for r in rows if r.listed_at == night and os.path.dirname(r.path) == folder
+                 and os.path.basename(r.path)[0] not in "_." and last < ms(r.modification_time) < ms(night)}
+        held |= taken
+        last = max([last, *(ms(r.modification_time) for r in taken.values())])
+    expected = [(r.path, r.modification_time, n, line) for r in held.values() if r.content.rstrip("\n")
+                for n, line in enumerate(r.content.rstrip("\n").split("\n"), 1)]
+    assert expected
+    assert_same_rows(PF.ingest_incremental_runs(spark, tables, folder, cursor), expected)

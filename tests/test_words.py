@@ -4,6 +4,7 @@ count against a brute-force count."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 import tempfile
 
@@ -13,6 +14,7 @@ from tally.operators import words as W
 from tally.streaming import store as S
 from tally.streaming import words as SW
 from tally.streaming.sources import TEXT_LINE_SCHEMA, text_lines_stream
+from tests.conftest import assert_same_rows
 
 # Text lines below are made up for the tests.
 T0 = dt.datetime(2024, 3, 1, 10, 0, 0)
@@ -37,7 +39,7 @@ def test_running_updates_and_changelog_over_two_batches(spark):
         return SW.start_running(s, "lower_space", f"{base}/upd", f"{base}/ck_upd")
 
     def changelog(s):
-        return SW.start_changelog(s, f"{base}/log", f"{base}/tot", f"{base}/ck_log")
+        return SW.start_occurrences(s, f"{base}/occ", f"{base}/ck_log")
 
     _append(spark, src, [(1, T0, "a b a")])
     for fn in (running, updates, changelog):
@@ -49,7 +51,7 @@ def test_running_updates_and_changelog_over_two_batches(spark):
     assert {(r.word, r["count"]) for r in run.where("batch_id = 1").collect()} == {("a", 3), ("b", 1), ("C", 1)}
     upd = S.read_batches(spark, f"{base}/upd", SW.COUNTS_SCHEMA)
     assert {(r.word, r["count"]) for r in upd.where("batch_id = 1").collect()} == {("a", 3), ("c", 1)}
-    log = S.read_batches(spark, f"{base}/log", SW.CHANGELOG_SCHEMA)
+    log = SW.write_changelog(spark, f"{base}/occ", f"{base}/log")
     got = sorted((r.word, r.seq, r.position, r["count"]) for r in log.collect())
     assert got == [("a", 1, 1, 1), ("a", 1, 3, 2), ("a", 2, 1, 3), ("b", 1, 2, 1), ("c", 2, 2, 1)]
 
@@ -75,20 +77,10 @@ def test_running_counts_match_brute_force_with_a_hot_word(spark):
     assert got == expected
 
 
-def test_window_fold_and_streaming_window_closes(spark):
+def test_window_folds(spark):
     lines = spark.createDataFrame([(1, T0, "aa aa"), (2, T0 + dt.timedelta(seconds=7), "Bb")], TEXT_LINE_SCHEMA)
     folds = {(r.word, r.folded) for r in W.window_folds(W.occurrences(lines, "ascii_words")).collect()}
     assert folds == {("aa", "start-(aa,1)-(aa,1)"), ("bb", "start-(bb,1)")}
-    base = tempfile.mkdtemp(prefix="tally-test-")
-    src = f"{base}/src"
-    _append(spark, src, [(1, T0, "aa aa")])
-    _append(spark, src, [(2, T0 + dt.timedelta(seconds=30), "late enough")])
-    q = (SW.window_stream(text_lines_stream(spark, src, max_files_per_trigger=1), watermark="5 seconds", fold=True)
-         .writeStream.outputMode("append").format("parquet").option("path", f"{base}/out"))
-    S.run_to_completion(S.start(q, f"{base}/ck"))
-    out = spark.read.parquet(f"{base}/out").collect()
-    assert [(r.word, r.folded) for r in out] == [("aa", "start-(aa,1)-(aa,1)")]
-    assert out[0].window_start == T0 and out[0].window_end == T0 + dt.timedelta(seconds=5)
 
 
 def test_big_endian_counts(spark):
@@ -97,24 +89,31 @@ def test_big_endian_counts(spark):
     assert got == [b"\x00" * 8, b"\x00" * 7 + b"\x01", b"\x00" * 6 + b"\x01\x02"]
 
 
-def test_windows_close_in_the_stream_and_at_the_end(spark):
+def test_lines_in_any_order_over_several_batches(spark):
+    rng = random.Random(3)
+    rows = [(n, T0 + dt.timedelta(seconds=n), " ".join(rng.choices(["hot", "Hot", "x", "y"], k=4))) for n in range(60)]
     base = tempfile.mkdtemp(prefix="tally-test-")
-    src = f"{base}/src"
-    _append(spark, src, [(1, T0, "aa aa")])
-    _append(spark, src, [(2, T0 + dt.timedelta(seconds=30), "late enough"), (3, T0 + dt.timedelta(seconds=32), "x")])
-    lines = spark.read.schema(TEXT_LINE_SCHEMA).parquet(src)
-    got = SW.run_windows_to_end(spark, text_lines_stream(spark, src, max_files_per_trigger=1), lines,
-                                f"{base}/out", f"{base}/ck", watermark="5 seconds")
-    expected = {(T0, "aa", 2), (T0 + dt.timedelta(seconds=30), "late", 1),
-                (T0 + dt.timedelta(seconds=30), "enough", 1), (T0 + dt.timedelta(seconds=30), "x", 1)}
-    assert {(r.window_start, r.word, r["count"]) for r in got.collect()} == expected
-    emitted = {(r.window_start, r.word) for r in spark.read.parquet(f"{base}/out").collect()}
-    assert emitted == {(T0, "aa")}
+    arrival = rows + rows[:5]
+    rng.shuffle(arrival)
+    for start in range(0, len(arrival), 20):
+        _append(spark, f"{base}/src", arrival[start:start + 20])
+    _run(spark, f"{base}/src", lambda s: SW.start_windows(s, f"{base}/windows", f"{base}/ck_windows"))
+    _run(spark, f"{base}/src", lambda s: SW.start_occurrences(s, f"{base}/occ", f"{base}/ck_occ"))
+    assert len(os.listdir(f"{base}/ck_windows/commits")) > 2
+
+    occ = W.occurrences(spark.createDataFrame(rows, TEXT_LINE_SCHEMA), "ascii_words")
+    assert_same_rows(SW.read_windows(spark, f"{base}/windows"), W.window_counts(occ).collect())
+    seen, expected = {}, []
+    for seq, _, value in rows:
+        for position, word in enumerate(value.lower().split(" "), 1):
+            seen[word] = seen.get(word, 0) + 1
+            expected.append((seq, position, word, seen[word]))
+    assert_same_rows(SW.write_changelog(spark, f"{base}/occ", f"{base}/log", bucket_lines=7), expected)
 
 
 def test_running_counts_on_a_processing_time_trigger(spark, tables_dir):
     from tally.plans import words as PW
 
     timed = {(r.word, r["count"]) for r in PW.stream_word_count_running(spark, tables_dir, "1 second").collect()}
-    at_once = {(r.word, r["count"]) for r in PW.stream_word_count_running(spark, tables_dir).collect()}
+    at_once = {(r.word, r["count"]) for r in PW.stream_word_count_running(spark, tables_dir, None).collect()}
     assert timed == at_once and len(timed) > 0
