@@ -56,20 +56,19 @@ EVENT_COLUMNS = ["topic_partition", "offset", "uid", "event_time", "os_type", "c
 
 
 def parsed_distinct(records: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Each record once, parsed, with ``reason`` set for invalid ones.
-
-    Copies are dropped first and the JSON is parsed after that shuffle, so
-    parsing runs on every shuffle partition however the input was split,
-    and copies are parsed only once.
-    """
-    return parse_records(distinct_records(records.select(*RAW_COLUMNS), watermark))
+    """Each record once, parsed, with ``reason`` set for invalid ones. Only
+    these keep their raw ``value``, so the messages of valid records are never
+    shuffled to find copies."""
+    parsed = parse_records(records)
+    raw = F.when(F.col("reason").isNotNull(), F.col("value"))
+    return distinct_records(parsed.withColumn("value", raw), watermark)
 
 
 def valid_clicks(records: DataFrame, watermark: str | None = None) -> DataFrame:
     """Distinct valid events: topic_partition, offset, uid, event_time,
     os_type, click_count, ts."""
-    return keep_rows(parsed_distinct(records, watermark), EVENT_COLUMNS + ["reason"],
-                     lambda r: r["reason"].isNull()).select(*EVENT_COLUMNS)
+    valid = keep_rows(parse_records(records), EVENT_COLUMNS + ["reason"], lambda r: r["reason"].isNull())
+    return distinct_records(valid.select(*EVENT_COLUMNS), watermark)
 
 
 def invalid_records(records: DataFrame, distinct: bool = True) -> DataFrame:

@@ -79,13 +79,15 @@ def stream_clicks_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SC.read_totals(spark, store)
 
 
-def stream_resume(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
-    """Run the totals stream, stop, and restart it from its checkpoint
-    ``runs`` times; the result equals one uninterrupted run."""
+def stream_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop the totals stream after its first batch, one file of the table,
+    and restart it from its checkpoint for the others; the result equals one
+    uninterrupted run."""
     store = work_dir(spark, "click_resume")
     ckpt = work_dir(spark, "click_resume_checkpoint")
-    for _ in range(runs):
-        S.run_to_completion(SC.start_totals(stream_records(spark, tables_dir, 1), store, ckpt))
+    records = stream_records(spark, tables_dir, 1)
+    S.stop_after_first_batch(SC.start_totals(records, store, ckpt, available_now=False))
+    S.run_to_completion(SC.start_totals(records, store, ckpt))
     return SC.read_totals(spark, store)
 
 

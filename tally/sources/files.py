@@ -93,9 +93,9 @@ def file_lines(files: DataFrame, keep: list[str] | None = None, files_without_li
     """One row per line of each file: path, line_number (1-based), line.
 
     Content splits at LF; trailing empty pieces are dropped and inner empty
-    lines kept as ''; a CR stays in its line. An empty file
-    and one of only newlines give no rows, or with ``files_without_lines`` one with null for number and
-    line. Extra columns named in ``keep`` are carried along.
+    lines kept as ''; a CR stays in its line. An empty file and one of only
+    newlines give no rows, or with ``files_without_lines`` one with null for
+    number and line. Extra columns named in ``keep`` are carried along.
     """
     keep = keep or []
     explode = F.posexplode_outer if files_without_lines else F.posexplode

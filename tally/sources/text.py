@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions.text import drop_final_cr, is_digits, is_signed_digits, split_all, split_trailing_dropped
+from tally.functions.text import drop_final_cr, is_digits, is_signed_digits, split_trailing_dropped
 
 DATE_FIELDS = ["time_day", "year", "month", "day", "week", "quarter"]
 DATE_INT_FIELDS = ["time_day", "year", "week", "quarter"]
@@ -65,6 +65,11 @@ def string_fields(lines: DataFrame, names: list[str]) -> DataFrame:
     return base.select(*[F.get(F.col("_f"), i).alias(n) for i, n in enumerate(names)])
 
 
+#: A comma and the field after it: text in double quotes up to the next comma
+#: or the end, else anything without a comma.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
+
+
 def _unquote(v: Column) -> Column:
     """A field wrapped in double quotes loses them, and doubled quotes
     inside become one; an empty field becomes null."""
@@ -79,10 +84,10 @@ def csv_fields(lines: DataFrame, names: list[str], int_fields: list[str]) -> Dat
     exactly ``len(names)`` fields, or one more whose last is empty; an empty
     field is null; integer fields must be ASCII digits with an optional
     sign and fit in 32 bits. Adds ``reason`` (null when good). Quoted
-    fields are unwrapped; a separator inside quotes is not supported.
+    fields are unwrapped and may hold separators.
     """
     clean = lines.select("line", drop_final_cr(F.col("line")).alias("_l")).where(F.trim(F.col("_l")) != "")
-    f = split_all(F.col("_l"), ",")
+    f = F.regexp_extract_all(F.concat(F.lit(","), F.col("_l")), F.lit(CSV_FIELD), 1)
     base = clean.select("line", f.alias("_f"), F.size(f).alias("_n"))
     n = len(names)
     width_ok = (F.col("_n") == n) | ((F.col("_n") == n + 1) & (F.get(F.col("_f"), n) == ""))

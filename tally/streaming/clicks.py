@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.operators import clicks as C
-from tally.operators.relational import keep_rows
 from tally.streaming import store as S
 
 TOTALS_SCHEMA = "uid string, click_count bigint, row_count bigint"
@@ -46,8 +45,7 @@ def start_totals(records: DataFrame, store_dir: str, checkpoint_dir: str, waterm
 def per_batch_writer(store_dir: str):
     """foreachBatch function: clicks and events per user within the batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid = keep_rows(C.parse_records(batch), C.EVENT_COLUMNS + ["reason"], lambda r: r["reason"].isNull())
-        sums = valid.groupBy("uid").agg(F.sum("click_count").cast("bigint").alias("click_sum"),
+        sums = batch.groupBy("uid").agg(F.sum("click_count").cast("bigint").alias("click_sum"),
                                         F.count(F.lit(1)).alias("event_count"))
         sums.write.mode("overwrite").parquet(f"{store_dir}/batch_id={batch_id}")
     return write
@@ -58,8 +56,7 @@ def start_clicks_per_batch(records: DataFrame, store_dir: str, checkpoint_dir: s
     """Per-user click sums and event counts of each micro-batch (every
     ``processing_time``, e.g. '5 seconds'). Redelivered records are dropped
     with streaming state before the batch is summed."""
-    distinct = C.distinct_records(records.select(*C.RAW_COLUMNS))
-    w = distinct.writeStream.outputMode("append").foreachBatch(per_batch_writer(store_dir))
+    w = C.valid_clicks(records).writeStream.outputMode("append").foreachBatch(per_batch_writer(store_dir))
     return S.start(w, checkpoint_dir, available_now, processing_time)
 
 

@@ -9,6 +9,7 @@ value of a key is the one from its latest batch.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +54,16 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def stop_after_first_batch(query: StreamingQuery) -> None:
+    """Stop a query on a processing-time trigger once it has finished a batch,
+    whatever input is left; re-raise its failure, if any."""
+    while query.isActive and not any(p["numInputRows"] for p in query.recentProgress):
+        time.sleep(0.05)
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def store_to_keyed_dir(stream: DataFrame, store_dir: str, checkpoint_dir: str,
                        output_mode: str = "update", available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:

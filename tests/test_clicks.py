@@ -10,9 +10,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tally.operators import clicks as C
+from tally.plans import clicks
 from tally.streaming import clicks as SC
 from tally.streaming import store as S
 from tally.streaming.sources import topic_records_stream
+from tests.conftest import assert_same_rows
 
 T0 = dt.datetime(2024, 3, 1, 0, 0, 0)
 
@@ -220,3 +222,9 @@ def test_scan_json_infers_message_fields(spark, tables_dir):
     df = PC.scan_json(spark, tables_dir)
     assert {"uid", "event_time", "os_type", "click_count", "_corrupt_record"} <= set(df.columns)
     assert df.where(F.col("uid").isNotNull()).count() > 0
+
+
+def test_totals_resume_with_input_left(spark, tables_dir):
+    root = tempfile.mkdtemp(prefix="tally-test-")
+    clicks.read_records(spark, tables_dir).repartition(4).write.parquet(f"{root}/user_events.parquet")
+    assert_same_rows(clicks.stream_resume(spark, root), C.click_totals(clicks.valid_events(spark, tables_dir)).collect())

@@ -89,3 +89,11 @@ def test_level_totals_are_broadcast_once_measured(spark, tables_dir):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in final
+
+
+def test_raw_messages_of_valid_clicks_are_not_shuffled(spark, tables_dir):
+    from tally.plans import clicks
+
+    above, below = _plan(clicks.valid_events(spark, tables_dir)).split("Exchange hashpartitioning(topic_partition", 1)
+    partial = below.splitlines()[1]
+    assert "partial_first" in partial and "value#" not in above + partial

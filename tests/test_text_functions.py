@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.text import (ascii_words, drop_final_cr, is_digits, lower_space_tokens,
                                   render_delimited, space_tokens, split_trailing_dropped, strict_int)
+from tally.sources.text import csv_fields
 
 
 def _one(spark, expr, value, schema="s string"):
@@ -51,3 +52,12 @@ def test_render_delimited_writes_null_text(spark):
     df = spark.createDataFrame([("a", None, 3)], "x string, y string, z int")
     line = df.select(render_delimited([F.col("x"), F.col("y"), F.col("z")], "|").alias("l")).first()["l"]
     assert line == "a|null|3"
+
+
+def test_csv_fields_may_hold_commas_in_quotes(spark):
+    # made up for the test
+    lines = ['"a,b",1', '"say ""x, y""",2', '5" pipe,3', ',4', 'c,5,', '"a,b,6']
+    rows = csv_fields(spark.createDataFrame([(x,) for x in lines], "line string"), ["name", "n"], ["n"]).collect()
+    assert [(r.name, r.n) for r in rows if r.reason is None] == [
+        ("a,b", 1), ('say "x, y"', 2), ('5" pipe', 3), (None, 4), ("c", 5)]
+    assert [r.line for r in rows if r.reason] == ['"a,b,6']
