@@ -12,6 +12,10 @@ prefixes of neighbouring suffixes follow from the Burrows-Wheeler transform, in
 increasing order: intervals of suffixes that share a prefix are extended by the
 byte before it, one byte a step, and the search ends at the minimum length.
 What is then still in one interval starts with the same string.
+
+A line that many documents have, each between other lines, makes a group of very
+many different snippets. Such groups are not sorted: their strings are compared
+by hashes of the whole string, which are dealt over all tasks.
 """
 
 from __future__ import annotations
@@ -30,8 +34,10 @@ from tally.llm.staging import freed_shuffles, keep, only_keys
 RUN_BYTES = 20
 #: Strings that one snippet holds at most.
 SNIPPET_STRINGS = 64
-#: Bytes of a text that are hashed at once, and of snippets that are sorted at once but for a larger group.
+#: Bytes of a text that are hashed at once, and of snippets from which sorting starts.
 BLOCK_BYTES = 1 << 20
+#: Different snippets of a group that is sorted, at most.
+SORTED_SNIPPETS = 2048
 #: Ends a snippet; UTF-8 has no such byte.
 END = 0xFF
 
@@ -207,6 +213,37 @@ def _first_by_string(different: DataFrame, least: int) -> DataFrame:
             .mapInArrow(run, "key long, name long, a long, b long, first long"))
 
 
+def _strings_of(different: DataFrame, least: int) -> DataFrame:
+    """``key, name, first, at, string``: the hash of each string of the snippets
+    and its place there."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1024):
+                part = batch.slice(start, 1024)
+                texts = part.column(3).to_pylist()
+                lengths = np.array([len(t) for t in texts])
+                counts = lengths - least + 1
+                row = np.repeat(np.arange(len(texts)), counts)
+                at = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
+                hashes = run_hashes(np.frombuffer(b"".join(texts), np.uint8), least)[(np.cumsum(lengths) - lengths)[row] + at]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(i).take(pa.array(row)) for i in range(3)), pa.array(at), pa.array(hashes.view(np.int64))],
+                    names=["key", "name", "first", "at", "string"])
+
+    return different.select("key", "name", "first", "snippet").mapInArrow(
+        run, "key long, name long, first long, at long, string long")
+
+
+def _first_by_hash(different: DataFrame, least: int) -> DataFrame:
+    """Like ``_first_by_string`` for groups of any size, but only the strings that
+    a document before the snippet's first one has."""
+    strings = _strings_of(different, least)
+    lowest = (strings.groupBy("key", "string").agg(F.min("first").alias("lowest"), F.max("first").alias("highest"))
+              .where("lowest < highest").drop("highest"))
+    return (strings.join(lowest, ["key", "string"]).where("lowest < first")
+            .select("key", "name", F.col("at").alias("a"), (F.col("at") + 1).alias("b"), F.col("lowest").alias("first")))
+
+
 def remove_repeated(docs: DataFrame, least: int = 50) -> DataFrame:
     """Cut from each document (``doc_id`` long, ``text``) every byte that stands
     in a string of ``least`` bytes that also starts in a document with a
@@ -268,8 +305,11 @@ def _spans(docs: DataFrame, least: int) -> DataFrame:
     alone = different.groupBy("key").agg(F.count("*").alias("n"))
     different = keep(different.join(alone, "key"), "different")
     strings = F.octet_length("snippet") - least + 1
-    runs = (different.where("n = 1").select("key", "name", F.lit(0).cast("long").alias("from"), strings.cast("long").alias("to"), "first")
-            .unionAll(_first_by_string(different.where("n > 1"), least)))
+    large = F.col("n") > SORTED_SNIPPETS
+    runs = (different.where((F.col("n") == 1) | large)
+            .select("key", "name", F.lit(0).cast("long").alias("from"), strings.cast("long").alias("to"), "first")
+            .unionAll(_first_by_string(different.where((F.col("n") > 1) & ~large), least))
+            .unionAll(_first_by_hash(different.where(large), least)))
     cut = (found.select("key", "name", "doc_id", "version", "at").join(runs, ["key", "name"]).where("first < doc_id")
            .select("doc_id", "version", (F.col("at") + F.col("from")).alias("a"), (F.col("at") + F.col("to") + least - 1).alias("b")))
     return (cut.unionByName(copies.where(F.col("b") >= least)).groupBy("doc_id", "version")
