@@ -9,7 +9,7 @@ largest cosine with it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,16 +31,13 @@ BLOCK_DOCS = 256
 UNKNOWN = "und"
 
 
-def _letter_codes() -> np.ndarray:
-    """The code of every character up to U+FFFF; others count as U+FFFF minus
-    their low bits. Case is ignored."""
-    codes = np.zeros(0x10000, np.uint8)
-    for c in range(0x10000):
-        letter = chr(c)
-        if letter.isalpha():
-            low = ord(letter.lower()[0])
-            codes[c] = low - 96 if 97 <= low <= 122 else 27 + low % (CODES - 27)
-    return codes
+def _letter_codes(points: Iterable[int]) -> np.ndarray:
+    """The code of each character, given by its number. Case is ignored."""
+    codes = []
+    for letter in map(chr, points):
+        low = ord(letter.lower()[0])
+        codes.append(0 if not letter.isalpha() else low - 96 if 97 <= low <= 122 else 27 + low % (CODES - 27))
+    return np.array(codes, np.uint8)
 
 
 class Encoder:
@@ -48,7 +45,7 @@ class Encoder:
 
     def __init__(self, dimensions: int = DIMENSIONS, seed: int = 7):
         letters = np.random.default_rng(seed).choice(np.array([-1, 1], np.int8), (CODES, dimensions))
-        self.codes = _letter_codes()
+        self.codes = _letter_codes(range(0x10000))
         self.letters = [np.roll(letters, shift, axis=1) for shift in (2, 1, 0)]
         self.dimensions = dimensions
 
@@ -61,6 +58,9 @@ class Encoder:
             block = text[max(0, start - 2):start + BLOCK_CHARS]
             points = np.frombuffer(block.encode("utf-32-le", "surrogatepass"), np.uint32)
             c = self.codes[np.minimum(points, 0xFFFF)].astype(np.int64)
+            if len(rare := np.flatnonzero(points > 0xFFFF)):
+                different, at = np.unique(points[rare], return_inverse=True)
+                c[rare] = _letter_codes(different.tolist())[at]
             n_letters += int(np.count_nonzero(c[min(start, 2):]))
             if not start:
                 c = np.concatenate([[0], c])
@@ -100,7 +100,8 @@ def held_out(column: Column, parts: int, part: int) -> Column:
 def learn_profiles(docs: DataFrame, per_language: int = TRAINING_DOCS) -> dict[str, np.ndarray]:
     """A unit vector for each value of ``lang`` in ``docs`` (``doc_id, text,
     lang``), learned from about ``per_language`` documents of each language or
-    from all if there are fewer. Rows without text or language don't count.
+    from all if there are fewer. Rows without text or language don't count;
+    a language whose texts have no letters gets no vector.
 
     The documents are chosen by a hash of their id. Each task adds up its own
     documents; what reaches the driver is a vector per language and task group.
@@ -128,7 +129,7 @@ def learn_profiles(docs: DataFrame, per_language: int = TRAINING_DOCS) -> dict[s
     total = (parts.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("v"))
              .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("v"))
              .select("lang", F.col("v.v").alias("v")).orderBy("lang").collect())
-    return {r["lang"]: np.array(r["v"]) / np.linalg.norm(r["v"]) for r in total}
+    return {r["lang"]: np.array(r["v"]) / np.linalg.norm(r["v"]) for r in total if any(r["v"])}
 
 
 def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:

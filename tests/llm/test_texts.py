@@ -108,6 +108,19 @@ def test_language_of_new_texts(spark):
     assert {r.lang_pred for r in language.identify_language(docs, {}).collect()} == {"und"}
 
 
+def test_languages_without_letters_and_rare_letters(spark):
+    # 902 is in Adlam, 903 in rare Chinese characters
+    rows = _corpus(40) + [(900, "12 ... !", "zz"), (901, "", "zy"), (902, "\U0001E900\U0001E923\U0001E924 \U0001E922\U0001E925", "ff"),
+                          (903, "\U00020000\U00020001\U00020002", None), (904, "\U0001F642", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    profiles = language.learn_profiles(docs)
+    assert set(profiles) == {lang for *_, lang in _corpus(40)} | {"ff"}
+    got = {r.doc_id: r for r in language.identify_language(docs, profiles).collect()}
+    assert got[902].lang_pred == "ff" and got[902].score > 0.99
+    assert [got[i].lang_pred == "und" for i in (900, 901, 903, 904)] == [True, True, False, True]
+    assert all(0 <= r.score <= 1 for r in got.values())
+
+
 def test_toxicity_of_new_texts(spark):
     # the insults are invented words
     rng = random.Random(2)
