@@ -16,6 +16,8 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
                    "figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary table tbody "
                    "td tfoot th thead tr ul".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold the blocks of one part of a page.
+CONTAINERS = frozenset("body center div section td".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
@@ -38,16 +40,20 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, bool]] = []  # text, tags, number of its article, whether skipped
+        self.places: list[tuple[int, int]] = []  # for each block, numbers of its container and its doubtful article
         self.headings: set[int] = set()
-        self.open: list[tuple[str, bool, bool]] = []  # tag, starts a skipped part, starts an article
-        self.skipped = self.articles = self.tags = self.article = 0
+        # tag, starts a skipped part, starts an article, container and doubtful article around it
+        self.open: list[tuple[str, bool, bool, int, int]] = []
+        self.outer = [0]  # for each container, the one around it
+        self.skipped = self.articles = self.tags = self.article = self.container = self.doubtful = 0
         self.parts: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            if any(tag in HEADINGS for tag, _, _ in self.open):
+            if any(tag in HEADINGS for tag, *_ in self.open):
                 self.headings.add(len(self.blocks))
+            self.places.append((self.container, self.doubtful))
             self.blocks.append((text, self.tags, self.article if self.articles else 0, self.skipped > 0))
             self.tags = 0
         self.parts = []
@@ -65,13 +71,20 @@ class _Blocks(HTMLParser):
         known = dict(attrs)
         names = f"{known.get('class') or ''} {known.get('id') or ''}"
         article = tag in ("article", "main") or known.get("role") in ("main", "article")
+        named = (tag not in ("html", "body") and not (article and tag != "article")
+                 and bool(SKIPPED_NAMES.search(names)))
+        # comments are articles within an article; others may have such a name for their topic
+        doubtful = named and tag == "article" and not any(t == "article" for t, *_ in self.open)
         skip = (tag in SKIPPED or known.get("role") in SKIPPED_ROLES or "hidden" in known
-                or (tag == "header" and not self.articles)
-                or (tag not in ("html", "body") and not (article and tag != "article")
-                    and bool(SKIPPED_NAMES.search(names))))
+                or (tag == "header" and not self.articles) or (named and not doubtful))
         if skip and not self.skipped:
             self.end_block()
-        self.open.append((tag, skip, article))
+        self.open.append((tag, skip, article, self.container, self.doubtful))
+        if tag in CONTAINERS:
+            self.outer.append(self.container)
+            self.container = len(self.outer) - 1
+        if doubtful:
+            self.doubtful = len(self.blocks) + 1
         self.skipped += skip
         if article and not self.skipped:
             self.article += not self.articles
@@ -80,12 +93,13 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_block()
-        if not any(t == tag for t, _, _ in self.open):
+        if not any(t == tag for t, *_ in self.open):
             return
         while self.open:
-            name, skip, article = self.open.pop()
+            name, skip, article, container, doubtful = self.open.pop()
             if skip and self.skipped == 1:
                 self.end_block()
+            self.container, self.doubtful = container, doubtful
             self.articles -= article and not self.skipped
             self.skipped -= skip
             if name == tag:
@@ -113,15 +127,34 @@ def dense_blocks(densities: np.ndarray) -> np.ndarray:
     return smooth > border
 
 
+def shared_container(outer: list[int], places: np.ndarray, dense: np.ndarray) -> tuple[int, int]:
+    """Numbers, in ``places``, of the first and last block of the innermost
+    container that holds all dense blocks and more than one block. ``outer`` has
+    the container around each one, ``places`` the container of each block."""
+    held, wanted = (np.bincount(p, minlength=len(outer)) for p in (places, places[dense]))
+    chosen = 0
+    for i in range(len(outer) - 1, 0, -1):
+        if wanted[i] == dense.sum() and held[i] > 1:
+            chosen = i
+            break
+        held[outer[i]] += held[i]
+        wanted[outer[i]] += wanted[i]
+    inside = np.arange(len(outer)) == chosen
+    for i in range(chosen + 1, len(outer)):
+        inside[i] = inside[outer[i]]
+    blocks = np.flatnonzero(inside[places])
+    return int(blocks[0]), int(blocks[-1])
+
+
 def main_text(html: str | None) -> str:
     """The main text of one page, its blocks joined by an empty line.
 
     Each block's density is its characters per tag; blocks inside parts that
     the page declares as navigation, header, footer, sidebar, notice, advert,
-    form or comments have none and are never text. The dense blocks then name
+    form or comments have none and are never text. An article that only its name
+    declares so is text if it holds a dense block. The dense blocks then name
     the region: the articles that hold one, whole, or on pages that mark no
-    article all blocks from the first dense one, or headings right before it,
-    to the last.
+    article the container that holds them all, with headings right before it.
     """
     parser = _Blocks()
     parser.feed(html or "")
@@ -131,14 +164,22 @@ def main_text(html: str | None) -> str:
     if all(skipped for *_, skipped in blocks):
         return ""
     dense = dense_blocks(np.array([0 if skipped else len(text) / (1 + tags) for text, tags, _, skipped in blocks], float))
-    dense &= ~np.array([skipped for *_, skipped in blocks])
-    chosen = np.flatnonzero(dense) if dense.any() else np.flatnonzero([not skipped for *_, skipped in blocks])
-    articles = {blocks[i][2] for i in chosen} - {0}
-    start = chosen[0]
-    while start - 1 in parser.headings and not blocks[start - 1][3]:
+    container, doubtful = np.array(parser.places).T
+    usable = ~np.array([skipped for *_, skipped in blocks])
+    dense &= usable
+    if dense.any():
+        usable &= (doubtful == 0) | np.isin(doubtful, doubtful[dense])
+    else:
+        dense = usable
+    articles = {blocks[i][2] for i in np.flatnonzero(dense)} - {0}
+    if articles:
+        return "\n\n".join(block[0] for block, use in zip(blocks, usable) if use and block[2] in articles)
+    at = np.flatnonzero(usable)
+    first, last = shared_container(parser.outer, container[at], dense[at])
+    start, end = at[first], at[last]
+    while start - 1 in parser.headings and usable[start - 1]:
         start -= 1
-    return "\n\n".join(text for i, (text, _, article, skipped) in enumerate(blocks) if not skipped
-                       and (article in articles if articles else start <= i <= chosen[-1]))
+    return "\n\n".join(blocks[i][0] for i in range(start, end + 1) if usable[i])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -150,6 +150,13 @@ def test_toxicity_of_new_texts(spark):
     ("<div class='has-sidebar'><div class='cookie-notice'>We use cookies</div><div><h2>News</h2><p>" + "Some long text. " * 30 + "</p><p>Short.</p><p>"
      + "More of it. " * 30 + "</p></div><div class='ad'>Buy</div><script>var a='<p>x</p>'</script></div>",
      "News\n\n" + ("Some long text. " * 30).strip() + "\n\nShort.\n\n" + ("More of it. " * 30).strip()),
+    ("<body><div><a>Home</a></div><div><div><p>Hi.</p><p>Hello.</p><p>" + "</p><p>".join(["Some long text. " * 30] * 4)
+     + "</p><ul><li>One</li></ul><p>Bye.</p></div></div><div>Imprint</div></body>",
+     "\n\n".join(["Hi.", "Hello.", *[("Some long text. " * 30).strip()] * 4, "One", "Bye."])),
+    ("<main><article class='post category-social'><p>" + "Some long text. " * 30 + "</p><p>End.</p><article class='comment'><p>"
+     + "I disagree. " * 30 + "</p></article></article></main>", ("Some long text. " * 30).strip() + "\n\nEnd."),
+    ("<article id='tag-notice'><p>" + "Some long text. " * 30 + "</p></article><p>a</p><p>b</p><p>c</p><p>d</p><article class='related'>More</article>",
+     ("Some long text. " * 30).strip()),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
