@@ -3,7 +3,8 @@
 Vectors are kept in lists of about equal size, one for each of many centroids;
 a vector near the border of several lists is in all of them. A query looks up
 the nearest centroids in a graph and compares itself with all vectors of their
-lists, as long as the centroid is not much farther than the nearest one.
+lists, as long as the centroid is not much farther than the nearest one or the
+lists hold too few vectors.
 """
 
 from __future__ import annotations
@@ -71,10 +72,13 @@ class CentroidGraph:
         self.links = np.argsort(-alike, axis=1)[:, 1:DEGREE + 1] if n > 1 else np.zeros((n, 0), np.int64)
         self.entries = np.arange(0, n, max(1, int(n ** 0.5)))
 
-    def search(self, vectors: np.ndarray, width: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, vectors: np.ndarray, width: int, ratio: float,
+               full: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and centroids: up to ``width`` near centroids of each
         vector. The search goes from the best centroids seen so far to their
-        neighbours until that finds no new one."""
+        neighbours until that finds no new one. If ``full`` says which centroids
+        have enough vectors, a vector with none of these gets all centroids up
+        to the nearest such one, or all if there is none."""
         vectors, n = vectors.astype(np.float32), len(self.centroids)
         seen = np.full((len(vectors), n), -2, np.float32)
         seen[:, self.entries] = vectors @ self.centroids[self.entries].T
@@ -96,7 +100,13 @@ class CentroidGraph:
         distance = np.maximum(np.sqrt(np.maximum(2 - 2 * alike, 0)), LEAST_DISTANCE)
         near = (distance <= ratio * distance.min(axis=1, keepdims=True)) & (alike > -2)
         row, column = np.nonzero(near)
-        return row, best[row, column]
+        at = best[row, column]
+        if full is None or not len(lacking := np.setdiff1d(np.arange(len(vectors)), row[full[at]])):
+            return row, at
+        alike = vectors[lacking] @ self.centroids.T
+        more, more_at = np.nonzero(alike >= alike[:, full].max(axis=1, keepdims=True, initial=-2))
+        found = np.unique(np.concatenate([row * n + at, lacking[more] * n + more_at]))
+        return found // n, found % n
 
 
 def _usable(vector: Column) -> Column:
@@ -110,14 +120,14 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _on_lists(vectors: DataFrame, graph: CentroidGraph, width: int, ratio: float) -> DataFrame:
+def _on_lists(vectors: DataFrame, graph: CentroidGraph, width: int, ratio: float, full: np.ndarray | None = None) -> DataFrame:
     shared = vectors.sparkSession.sparkContext.broadcast(graph)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
-                row, list_ = shared.value.search(unit(_matrix(part.column(1))), width, ratio)
+                row, list_ = shared.value.search(unit(_matrix(part.column(1))), width, ratio, full)
                 yield pa.RecordBatch.from_arrays([*(c.take(pa.array(row)) for c in part.columns), pa.array(list_.astype(np.int32))],
                                                  names=["vec_id", "vector", "list"])
 
@@ -155,8 +165,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     graph = CentroidGraph(learn_centroids(unit(_matrix(sample)), min(lists, len(sample))))
 
     index = keep(_on_lists(stored, graph, COPIES, COPY_RATIO), "index")
-    parts = index.groupBy("list").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"))
-    queries = _on_lists(rows.where("query").select("vec_id", "vector"), graph, max(32, lists // 6), SEARCH_RATIO)
+    sizes = keep(index.groupBy("list").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"),
+                                           F.count_distinct("vec_id").alias("ids")), "sizes")
+    parts = sizes.select("list", "parts")
+    full = np.isin(np.arange(len(graph.centroids)), [r["list"] for r in sizes.where(F.col("ids") > k).collect()])
+    queries = _on_lists(rows.where("query").select("vec_id", "vector"), graph, max(32, lists // 6), SEARCH_RATIO, full)
     # at most MOST_LISTS rows
     dealt = index.join(F.broadcast(parts), "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
     asked = queries.join(F.broadcast(parts), "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

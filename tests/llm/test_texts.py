@@ -183,3 +183,14 @@ def test_nearest_vectors(spark):
     assert set(got) == set(range(0, 3000, 50)) and hits >= 0.9 * 5 * 60
     assert [i for i, _ in got[150]] == [100, 101, 102, 103, 104]
     assert neighbours.nearest_neighbours(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_a_vector_alone_on_its_list_has_neighbours(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    table = np.eye(8)[0] + 0.1 * rng.normal(size=(400, 8))
+    table[0] = -np.eye(8)[0]
+    monkeypatch.setattr(neighbours, "learn_centroids", lambda vectors, lists: np.eye(8)[[0, 0]] * [[1], [-1]])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(df, F.col("vec_id") == 0).orderBy("rank").collect()
+    score = table @ table[0] / np.linalg.norm(table, axis=1)
+    assert [r.vec_id for r in got] == [i for i in np.argsort(-score) if i][:5]
