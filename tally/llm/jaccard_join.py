@@ -16,59 +16,30 @@ differences, not by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm.components import connected_components
-from tally.llm.hashing import mixed, text_bytes, word_hashes
+from tally.llm.hashing import mixed
+from tally.llm.set_links import confirmed, links_in_groups, set_table
+from tally.llm.shingles import from_sets, longs, set_digests
 from tally.llm.staging import freed_shuffles, keep, only_keys
 
 #: Sets of a band with at most so many n-grams use segments with neighbourhoods.
 SMALL_SETS = 32
-#: Rows that are hashed at once.
-BLOCK_ROWS = 256
 #: Share of all documents from which on an n-gram counts as frequent. Their number is at most the mean size of a
 #: document's set divided by this share, however many documents there are.
 FREQUENT_SHARE = 0.004
 #: Documents of a block in which an n-gram must be to be counted at all.
 FREQUENT_IN_BLOCK = 3
-#: Bits of the sketches by which distant sets are told apart: a short one for all documents of a key, and one that
-#: also serves for long texts, for the pairs that are left.
-SKETCH_BITS, WIDE_SKETCH_BITS = 1024, 8192
 #: Documents of a key that are compared with as many others at once.
 BLOCK_MEMBERS = 2000
-#: Bytes other than white space.
-IN_WORD = ~np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 _U = np.uint64
 
 
-def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
-    """For each text the sorted hashes of its different runs of ``size`` words.
-    A text of fewer words has one, of all its words."""
-    hashes, first = word_hashes(*text_bytes(texts), IN_WORD)
-    place = mixed(np.arange(1, size + 1, dtype=np.uint64))
-    n = max(0, len(hashes) - size + 1)
-    runs = np.zeros(n, np.uint64)
-    for k in range(size):
-        runs += mixed(hashes[k:k + n] + place[k])
-    runs = mixed(runs)
-    found = []
-    for a, b in zip(first[:-1], first[1:]):
-        if b - a >= size:
-            found.append(np.unique(runs[a:b - size + 1]))
-        elif b > a:
-            found.append(mixed(mixed(hashes[a:b] + place[:b - a]).sum(keepdims=True) + _U(b - a)))
-        else:
-            found.append(np.zeros(0, np.uint64))
-    return found
-
-
 def _allowed(smaller: int, percent: int) -> int:
     """In how many n-grams two sets may differ, of which the smaller one has
     ``smaller``, if their similarity is ``percent`` at least."""
@@ -126,40 +97,12 @@ def set_keys(tokens: np.ndarray, percent: int, frequent: np.ndarray = np.zeros(0
     return np.concatenate([_band_keys(tokens, rare, band, percent) for band in bands])
 
 
-def _hashed(docs: DataFrame, schema: str, make, size: int) -> DataFrame:
-    """``make(doc ids, sets)`` gives the columns after the id for a block of documents."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_ROWS):
-                part = batch.slice(start, BLOCK_ROWS)
-                rows, columns = make(shingle_sets(part.column(1), size))
-                names = ["doc_id", *(c.split()[0] for c in schema.split(", "))]
-                ids = part.column(0) if rows is None else part.column(0).take(pa.array(rows, pa.int64()))
-                yield pa.RecordBatch.from_arrays([ids, *columns], names=names)
-
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, {schema}")
-
-
-def _long(values: np.ndarray) -> pa.Array:
-    return pa.array(np.ascontiguousarray(values, np.uint64).view(np.int64), pa.int64())
-
-
-def _lists(sets: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, sets)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _long(np.concatenate(sets)))
-
-
 def _digests(sets):
-    sums = [[len(s) for s in sets], [mixed(s).sum(dtype=np.uint64) if len(s) else 0 for s in sets],
-            [mixed(s + _U(5)).sum(dtype=np.uint64) if len(s) else 0 for s in sets]]
     tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
     often = counts >= FREQUENT_IN_BLOCK
     # what is frequent in a block of documents goes with its first row
     common = [[{"token": int(t), "n": int(n)} for t, n in zip(tokens[often].view(np.int64), counts[often])]]
-    return None, [pa.array(sums[0], pa.int64()), *(_long(np.array(x, np.uint64)) for x in sums[1:]),
-                  pa.array(common + [None] * (len(sets) - 1), pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int64())])))]
+    return None, [*set_digests(sets), pa.array(common + [None] * (len(sets) - 1), pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int64())])))]
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -176,13 +119,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     Equal sets are grouped first. The different ones are linked by shared
     keys: within a key, each document is compared with the first one, and what
     is then in one component needs no more comparisons. Documents of a key
-    that are still apart are compared by sketches, in blocks of bounded size,
-    and only pairs that may be similar become rows.
+    that are still apart are compared by sketches, in blocks of bounded size;
+    only links that join them become rows, and are confirmed on whole sets.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     with freed_shuffles(spark):
-        sized = keep(_hashed(docs, "n_shingles long, low long, high long, common array<struct<token:long,n:long>>",
+        sized = keep(from_sets(docs, "n_shingles long, low long, high long, common array<struct<token:long,n:long>>",
                              _digests, size), "sets")
         full = sized.where("n_shingles > 0 AND doc_id IS NOT NULL")
         first = full.groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("first"))
@@ -213,111 +156,45 @@ def _links(docs: DataFrame, copies: DataFrame, frequent: np.ndarray, size: int,
 
     def keys(sets):
         own = [set_keys(s, percent, common.value) for s in sets]
-        return np.repeat(np.arange(len(own)), [len(k) for k in own]), [_long(np.concatenate(own))]
+        return np.repeat(np.arange(len(own)), [len(k) for k in own]), [longs(np.concatenate(own))]
 
     by_key = Window.partitionBy("key")
-    shared = keep(_hashed(singles, "key long", keys, size)
+    shared = keep(from_sets(singles, "key long", keys, size)
                   .withColumn("first", F.min("doc_id").over(by_key)).withColumn("last", F.max("doc_id").over(by_key))
                   .where("first < last").select("key", "doc_id", "first"), "keys")
+    shared = keep(_without_repeats(shared), "groups")
 
-    members = shared.select("doc_id").distinct()
-    sets = keep(_hashed(only_keys(docs, members, "doc_id"), "tokens array<long>, sketch binary, wide binary",
-                        lambda sets: (None, [_lists(sets), *(pa.array([_sketch(s, bits) for s in sets], pa.binary())
-                                                             for bits in (SKETCH_BITS, WIDE_SKETCH_BITS))]), size), "tokens")
-    near = keep(_similar(shared.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-                         .distinct(), sets, percent), "near")
+    sets = set_table(only_keys(docs, shared.select("doc_id").distinct(), "doc_id"), size)
+    near = keep(confirmed(shared.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+                          .distinct(), sets, percent), "near")
 
-    # what the first comparison left apart
+    # what the first comparison left apart; two documents alone have been compared
     component = connected_components(near)
     label = sets.join(component, sets["doc_id"] == component["node"], "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("component"), F.size("tokens").alias("n"), "sketch")
+        "doc_id", F.coalesce("component", "doc_id").alias("component"), "n", "sketch")
     rest = shared.select("key", "doc_id").join(label.select("doc_id", "component"), "doc_id")
     split = (rest.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members"))
-             .where("x < y").select("key", F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int").alias("blocks")))
-    return near.unionByName(_similar(_close(shared.select("key", "doc_id").join(split, "key").join(label, "doc_id"), percent),
-                                     sets, percent))
+             .where("x < y AND members > 2").select("key", F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int").alias("blocks")))
+    members = _in_blocks(shared.select("key", "doc_id").join(split, "key")).join(label, "doc_id")
+    return near.unionByName(confirmed(keep(links_in_groups(members, percent), "pairs"), sets, percent))
 
 
-def _sketch(tokens: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
-    """For each of ``bits`` groups of n-grams whether their number is
-    odd. Two sketches differ in no more bits than their sets in n-grams."""
-    odd = np.bincount((tokens % _U(bits)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(odd.astype(np.uint8)).tobytes()
+def _without_repeats(shared: DataFrame) -> DataFrame:
+    """Rows ``key, doc_id, first`` of one key for each set of documents. Documents
+    that have a passage in common share many keys, which all lead to the same pairs."""
+    def total(salt: int):
+        return F.sum(F.shiftright(F.xxhash64("doc_id", F.lit(salt)), 32)).alias(f"sum{salt}")
 
+    members = ["first", "last", "n", "sum1", "sum2"]
+    one = (shared.groupBy("key").agg(F.first("first").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), total(1), total(2))
+           .groupBy(members).agg(F.min("key").alias("key")).select("key"))
+    return only_keys(shared, keep(one, "one_key"), "key")
 
-def _close(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of documents in different components that have a key in
-    common and may be similar by their sketches.
 
-    ``members`` has ``key, blocks, doc_id, component, n, sketch``. The
-    documents of a key are dealt over its blocks, and each two blocks meet in
-    one group, so no group has more than about 2 * ``BLOCK_MEMBERS`` rows.
-    """
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """``group, doc_id`` from ``key, blocks, doc_id``. The documents of a key are
+    dealt over its blocks, and each two blocks meet in one group, so no group
+    has more than about 2 * ``BLOCK_MEMBERS`` rows."""
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"),
-                     "doc_id", "component", "n", "sketch"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in _and_end(batches):
-            if batch is None:
-                table = rest
-            else:
-                table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
-            if table is None or not len(table):
-                continue
-            meeting = table["meeting"].to_numpy()
-            # the last group may go on in the next batch
-            cut = len(table) if batch is None else int(np.searchsorted(meeting, meeting[-1]))
-            rest = table.slice(cut)
-            if cut:
-                a, b = _close_rows(table.slice(0, cut).combine_chunks(), percent)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-
-    return (dealt.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "a long, b long")
-            .distinct())
-
-
-def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
-def _close_rows(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Compare each row with the ones that follow in its group: all rows with
-    their next neighbour, then with the one after, and so on."""
-    meeting, doc, component, n = (table[c].to_numpy() for c in ("meeting", "doc_id", "component", "n"))
-    sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(doc), -1)
-    end = np.searchsorted(meeting, meeting, "right")
-    found, step, rows = [], 1, np.arange(len(doc))
-    while len(rows := rows[rows + step < end[rows]]):
-        apart = rows[component[rows] != component[rows + step]]
-        differ = np.bitwise_count(sketch[apart] ^ sketch[apart + step]).sum(axis=1, dtype=np.int64)
-        total = n[apart].astype(np.int64) + n[apart + step]
-        close = apart[differ * (100 + percent) <= total * (100 - percent)]
-        found.append(np.stack([doc[close], doc[close + step]]))
-        step += 1
-    pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-    pairs = np.unique(np.sort(pairs, axis=0), axis=1)
-    return pairs[0], pairs[1]
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets have the similarity, compared exactly.
-    Sets travel only for pairs that their wide sketches leave."""
-    @F.pandas_udf("int")
-    def differ(x: pd.Series, y: pd.Series) -> pd.Series:
-        rows = [np.frombuffer(b"".join(v), np.uint64).reshape(len(v), -1) for v in (x, y)]
-        return pd.Series(np.bitwise_count(rows[0] ^ rows[1]).sum(axis=1, dtype=np.int32))
-
-    def side(name: str, column: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), F.size("tokens").alias(f"n{name}"), F.col(column).alias(f"{column}_{name}"))
-
-    total = F.col("na") + F.col("nb")
-    close = (pairs.join(side("a", "wide"), "a").join(side("b", "wide"), "b")
-             .where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
-             .where(differ("wide_a", "wide_b") * (100 + percent) <= total * (100 - percent)).select("a", "b"))
-    both = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return (close.join(side("a", "tokens"), "a").join(side("b", "tokens"), "b")
-            .where(both * 100 >= (total - both) * percent).select("a", "b"))
+    return (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "doc_id"))

@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import decontamination, html_text, jaccard_join, language, line_dedup, neighbours, packing, repeated_passages, token_counts, toxicity
+from tally.llm import (decontamination, fill_in_middle, html_text, jaccard_join, language, line_dedup, near_copies, neighbours,
+                       packing, repeated_passages, token_counts, toxicity)
 from tally.sources.tables import read_table
 
 
@@ -86,3 +87,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def reordered_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut at two lines and reordered to train filling gaps:
+    where it was cut, and digests of the output and of the text restored from it."""
+    found = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents"), seed=7, percent=100, suffix_first=50)
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(text.cast("binary"), 256).alias("restored_sha256"))
+
+
+def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose runs of three words overlap by 85 percent, and
+    which document of each group to keep."""
+    return near_copies.near_copies(read_table(spark, tables_dir, "documents"), size=3, percent=85)
