@@ -49,14 +49,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray,
-                lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for each word, and where each text's words start.
-
-    ``in_word`` says for each byte value whether it belongs to words; with
-    ``lower``, A-Z count as a-z. A word's hash depends on its bytes only: it
-    is a difference of running sums, scaled back to the start of the text.
-    """
+def word_places(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all texts start and end. ``in_word`` says for each
+    byte value whether it belongs to words; none goes on in the next text."""
     n = len(data)
     edge = np.zeros(n + 2, bool)
     edge[offsets] = True
@@ -66,6 +61,18 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray,
     after = np.concatenate([inside[1:], [False]]) if n else inside
     starts = np.flatnonzero(inside & (edge[:n] | ~before))
     ends = np.flatnonzero(inside & (edge[1:n + 1] | ~after)) + 1
+    return starts, ends
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray,
+                lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word, and where each text's words start.
+
+    ``in_word`` says for each byte value whether it belongs to words; with
+    ``lower``, A-Z count as a-z. A word's hash depends on its bytes only: it
+    is a difference of running sums, scaled back to the start of the text.
+    """
+    starts, ends = word_places(data, offsets, in_word)
     hashes = np.zeros(len(starts), np.uint64)
     values = _byte_values()
     if lower:

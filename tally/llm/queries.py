@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm import (decontamination, fill_in_middle, html_text, jaccard_join, language, line_dedup, near_copies, neighbours,
-                       packing, repeated_passages, token_counts, toxicity)
+                       packing, repeated_passages, source_audit, token_counts, toxicity)
 from tally.sources.tables import read_table
 
 
@@ -102,3 +102,8 @@ def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose runs of three words overlap by 85 percent, and
     which document of each group to keep."""
     return near_copies.near_copies(read_table(spark, tables_dir, "documents"), size=3, percent=85)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the wording of each source differs from the other sources of its language, and by which terms."""
+    return source_audit.audit_sources(read_table(spark, tables_dir, "documents"), least_docs=3, most_terms=200)
