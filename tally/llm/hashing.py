@@ -73,6 +73,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray,
     is a difference of running sums, scaled back to the start of the text.
     """
     starts, ends = word_places(data, offsets, in_word)
+    return place_hashes(data, starts, ends, lower), np.searchsorted(starts, offsets)
+
+
+def place_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
+    """The hashes of words whose places are known, in the order of the text."""
     hashes = np.zeros(len(starts), np.uint64)
     values = _byte_values()
     if lower:
@@ -88,7 +93,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray,
         s, e = starts[first:last] - begin, ends[first:last] - begin
         hashes[first:last] = mixed((sums[e] - sums[s]) * inverse[s])
         first = last
-    return hashes, np.searchsorted(starts, offsets)
+    return hashes
 
 
 def run_hashes(data: np.ndarray, size: int) -> np.ndarray:

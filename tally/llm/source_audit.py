@@ -16,16 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.llm.hashing import text_bytes, word_places
+from tally.llm.hashing import mixed, place_hashes, text_bytes, word_places
 from tally.llm.staging import freed_shuffles, keep
 from tally.llm.vocabulary import Transducer
 
-#: What terms are made of: ASCII letters and all characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Terms are made of ASCII letters and all characters beyond ASCII.
 IN_TERM = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
 LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], np.uint8)
 #: Terms of one transducer, about, and bytes of transducers that are sent to the executors at once.
 TRANSDUCER_TERMS, BROADCAST_BYTES = 1_000_000, 256 << 20
+#: Bytes of texts whose terms are counted together, but for longer texts.
+BLOCK_BYTES = 4 << 20
 #: Shares are counted in parts of this.
 PARTS = 1_000_000_000
 #: Numbers of a table of terms and sources that are compared at once.
@@ -45,11 +46,46 @@ def distances(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) * (p - q) // q
 
 
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The different words of each source in blocks of ``lang, source, text`` rows: language and source of each
+    (as numbers, with the names), the bytes of the texts, where the word starts and ends, how
+    often it occurs and in how many documents."""
+    _, offsets = text_bytes(batch.column(2))
+    first = 0
+    while first < batch.num_rows:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1)
+        langs, sources, texts = (batch.column(i).slice(first, last - first) for i in range(3))
+        langs, sources = langs.dictionary_encode(), sources.dictionary_encode()
+        lang, source = langs.indices.to_numpy().astype(np.int64), sources.indices.to_numpy().astype(np.int64)
+        data, at = text_bytes(texts)
+        data = LOWER[data]
+        starts, ends = word_places(data, at, IN_TERM)
+        doc = np.searchsorted(at, starts, "right") - 1
+        group = (lang * len(sources.dictionary) + source)[doc].astype(np.uint64)
+        word = place_hashes(data, starts, ends) + mixed(group + np.uint64(1))
+        order = np.argsort(word, kind="stable")  # documents stay in order
+        word, doc = word[order], doc[order]
+        edge = np.ones(min(1, len(word)), bool)
+        new = np.concatenate([edge, word[1:] != word[:-1]])
+        again = ~new & np.concatenate([~edge, doc[1:] == doc[:-1]])
+        one = np.flatnonzero(new)
+        n = np.diff(np.append(one, len(word)))
+        docs = n - (np.add.reduceat(again, one, dtype=np.int64) if len(one) else n)
+        yield (langs.dictionary, sources.dictionary, lang, source), data, doc[one], starts[order[one]], ends[order[one]], n, docs
+        first = last
+
+
 def _vocabularies(docs: DataFrame, least_docs: int) -> list[list[tuple[str, int, Transducer]]]:
     """The transducers (with language and first ordinal) of all languages, in lots that can be sent at once."""
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    terms = keep(docs.select("lang", F.explode(F.array_distinct(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0)))).alias("term"))
-                 .groupBy("lang", "term").count().where(F.col("count") >= least_docs).select("lang", "term"), "terms")
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (langs, _, lang, _), data, doc, starts, ends, _, n in _blocks(batch):
+                raw = data.tobytes()
+                terms = pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
+                yield pa.RecordBatch.from_arrays([langs.take(pa.array(lang[doc])), terms.cast(pa.string()), pa.array(n)], names=["lang", "term", "n"])
+
+    terms = keep(docs.select("lang", F.lit("").alias("source"), "text").mapInArrow(words, "lang string, term string, n long")
+                 .groupBy("lang", "term").agg(F.sum("n").alias("n")).where(F.col("n") >= least_docs).select("lang", "term"), "terms")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[bytes]] = {}
@@ -82,28 +118,20 @@ def _counts(docs: DataFrame, lot: list[tuple[str, int, Transducer]]) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, sources = (batch.column(i).dictionary_encode() for i in (0, 1))
-            group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
-            data, offsets = text_bytes(batch.column(2))
-            data = LOWER[data]
-            starts, ends = word_places(data, offsets, IN_TERM)
-            doc = np.searchsorted(offsets, starts, "right") - 1
-            names, found = langs.dictionary.to_pylist(), [(group, np.full(len(group), -1))]
-            for lang, first, transducer in sent.value:
-                if lang in names:
-                    own = np.flatnonzero(langs.indices.to_numpy()[doc] == names.index(lang))
-                    ordinal = transducer.ordinals(data, starts[own], ends[own])
-                    known = ordinal >= 0
-                    found.append((group[doc[own[known]]], ordinal[known] + first))
-            group, ordinal = (np.concatenate(x) for x in zip(*found))
-            order = np.lexsort((ordinal, group))
-            group, ordinal = group[order], ordinal[order]
-            new = np.flatnonzero(np.concatenate([np.ones(min(1, len(group)), bool), (group[1:] != group[:-1]) | (ordinal[1:] != ordinal[:-1])]))
-            n = np.diff(np.append(new, len(group)))
-            group, ordinal = group[new], ordinal[new]
-            yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(group // max(1, len(sources.dictionary)))), sources.dictionary.take(pa.array(group % max(1, len(sources.dictionary)))),
-                 pa.array(ordinal), pa.array(np.where(ordinal < 0, 0, n), pa.int64())], names=["lang", "source", "ordinal", "n"])
+            for (langs, sources, lang, source), data, doc, starts, ends, n, _ in _blocks(batch):
+                names, ordinal = langs.to_pylist(), np.full(len(doc), -1)
+                for name, first, transducer in sent.value:
+                    if name in names:
+                        own = np.flatnonzero((lang[doc] == names.index(name)) & (ordinal < 0))
+                        found = transducer.ordinals(data, starts[own], ends[own])
+                        ordinal[own[found >= 0]] = found[found >= 0] + first
+                known = ordinal >= 0
+                groups = np.unique(np.stack([lang, source]), axis=1)
+                rows = [np.concatenate([x, y]) for x, y in zip(groups, (lang[doc[known]], source[doc[known]]))]
+                empty = np.zeros(groups.shape[1], np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [langs.take(pa.array(rows[0])), sources.take(pa.array(rows[1])), pa.array(np.concatenate([empty - 1, ordinal[known]])),
+                     pa.array(np.concatenate([empty, n[known]]))], names=["lang", "source", "ordinal", "n"])
 
     return (docs.select("lang", "source", "text").mapInArrow(run, "lang string, source string, ordinal long, n long")
             .groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n")))
@@ -126,15 +154,16 @@ def _compared(counts: DataFrame, totals: dict[str, tuple[list[str], np.ndarray,
             table = pa.Table.from_batches([batch])
             for lang in table["lang"].unique().to_pylist():
                 sources, total, size = sent.value[lang]
-                names, place = pa.array(sources), {s: i for i, s in enumerate(sources)}
+                names = pa.array(sources)
                 own = table.filter(pc.equal(table["lang"], lang))
                 step = max(1, TABLE_CELLS // len(sources))
                 for start in range(0, len(own), step):
-                    part = own.slice(start, step)
+                    part = own.slice(start, step).combine_chunks()
+                    terms = part["sources"].combine_chunks()
                     count = np.zeros((len(part), len(sources)), np.int64)
-                    for i, terms in enumerate(part["sources"].to_pylist()):
-                        for x in terms:
-                            count[i, place[x["source"]]] = x["n"]
+                    cells = terms.flatten()
+                    count[np.repeat(np.arange(len(part)), pc.list_value_length(terms).to_numpy()),
+                          pc.index_in(cells.field("source"), names).to_numpy()] = cells.field("n").to_numpy()
                     p = shares(count, total + size)
                     q = shares(count.sum(axis=1, keepdims=True), total.sum() + size)
                     row, column = np.nonzero((count > 0) & (p > q))

@@ -25,7 +25,7 @@ def _expected(rows, least=3, most=200):
     docs, counts, groups = defaultdict(Counter), defaultdict(Counter), defaultdict(set)
     for lang, source, text in rows:
         lang, source = lang or "", source or ""
-        terms = re.findall(source_audit.TERM, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         docs[lang].update(set(terms))
         counts[lang, source].update(terms)
         groups[lang].add(source)
@@ -53,6 +53,7 @@ def test_audit_matches_plain_loops(spark, monkeypatch, terms, size):
     # small limits give several transducers, sent one by one
     monkeypatch.setattr(source_audit, "TRANSDUCER_TERMS", terms)
     monkeypatch.setattr(source_audit, "BROADCAST_BYTES", size)
+    monkeypatch.setattr(source_audit, "BLOCK_BYTES", terms)
     rows = _rows()
     df = spark.createDataFrame([(*r, 1, i) for i, r in enumerate(rows)], COLUMNS)
     assert sorted(map(tuple, source_audit.audit_sources(df, most_terms=7).collect())) == _expected(rows, most=7)
