@@ -70,6 +70,12 @@ def strict_int(c: Column, signs: str = "-", type_name: str = "int") -> Column:
     return F.when(ok, c.try_cast(type_name))
 
 
+def count_from_digits(c: Column, name: str) -> Column:
+    """A run of ASCII digits as bigint; a number beyond 64 bits fails the job."""
+    too_large = F.raise_error(F.concat(F.lit(f"{name} does not fit in 64 bits: "), c)).cast("bigint")
+    return F.coalesce(c.try_cast("bigint"), too_large)
+
+
 def render_delimited(cols: list[Column], sep: str, null_text: str = "null") -> Column:
     """Join the columns' text with ``sep``; a null is written as ``null_text``.
 

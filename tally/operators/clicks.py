@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tally.functions import dates as D
 from tally.functions.clicks import (click_count_of_parts, click_fields, click_parts, click_types, encode_click,
                                    parsed_message)
-from tally.operators.relational import keep_rows
+from tally.operators.relational import counters_as_map, keep_rows
 
 RECORD_KEY = ["topic_partition", "offset"]
 TOPIC_RECORD_SCHEMA = ("offset bigint, topic_partition int, topic string, key string, value string, "
@@ -162,6 +162,24 @@ def merge_touched(totals: DataFrame, state: DataFrame) -> DataFrame:
                     (_stored_counter("row_count") + F.col("_rows")).cast("string").alias("row_count"))
 
 
+def restored_hashes(totals: DataFrame, state: DataFrame) -> DataFrame:
+    """``key, fields``: the hash of each user from a snapshot of counters and the
+    ``totals`` since. Users without new events keep their counters as
+    written, and an absent one gives no field; for the others it counts as 0."""
+    t = totals.select("uid", F.col("click_count").alias("_clicks"), F.col("row_count").alias("_rows"))
+    both = state.select("uid", "click_count", "row_count").join(t, "uid", "full")
+
+    def counter(stored: str, more: str):
+        v = F.col(stored)
+        known = (F.when(v.isNull() | v.rlike("^[0-9]+\\z"), v)
+                 .otherwise(F.raise_error(F.concat(F.lit(f"stored {stored} is not a number: "), v)).cast("string")))
+        return (F.when(F.col(more).isNull(), known)
+                .otherwise((F.coalesce(known, F.lit("0")).cast("decimal(38,0)") + F.col(more)).cast("string")))
+
+    fields = counters_as_map(["clickCount", "rowCount"], [counter("click_count", "_clicks"), counter("row_count", "_rows")])
+    return both.select(F.col("uid").alias("key"), F.map_filter(fields, lambda _, v: v.isNotNull()).alias("fields"))
+
+
 def encode_events(events: DataFrame) -> DataFrame:
     """(key, value) messages with null keys and four-field JSON values."""
     return events.select(F.lit(None).cast("string").alias("key"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions.text import drop_final_cr, is_digits, split_all
+from tally.functions.text import count_from_digits, drop_final_cr, is_digits, split_all
 from tally.sources.files import file_name
 
 # Placeholder levels appended to the level totals: the level name "unknown"
@@ -40,7 +40,7 @@ def parse_course_lines(lines: DataFrame) -> DataFrame:
     """Add type, level, student and ``reason`` (null for a good line).
 
     A line is good when it has at least 7 comma-separated fields and the
-    7th is a non-empty run of ASCII digits.
+    7th is a non-empty run of ASCII digits. An enrolment beyond 64 bits fails the job.
     """
     split = lines.select("path", "line", split_all(F.col("line"), ",").alias("_f"))
     fields = F.col("_f")
@@ -51,7 +51,7 @@ def parse_course_lines(lines: DataFrame) -> DataFrame:
         "path", "line",
         F.get(fields, 0).alias("type"),
         F.get(fields, 1).alias("level"),
-        F.when(reason.isNull(), student.try_cast("bigint")).alias("student"),
+        F.when(reason.isNull(), count_from_digits(student, "enrolment")).alias("student"),
         reason.alias("reason"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions.text import is_digits, split_all
+from tally.functions.text import count_from_digits, drop_final_cr, is_digits, split_all
 
 EXPORT_FIELDS = ["type", "level", "title", "url", "image_path", "image_url", "student",
                  "introduction", "in_time"]
@@ -40,7 +40,7 @@ def parse_export(split: DataFrame) -> DataFrame:
     """Typed export rows with ``reason`` (null when good).
 
     'null' means null; student must be null or ASCII digits. Good rows have
-    student as bigint.
+    student as bigint; a number beyond 64 bits fails the job.
     """
     def field(i):
         v = F.get(F.col("fields"), i)
@@ -52,5 +52,39 @@ def parse_export(split: DataFrame) -> DataFrame:
     cols = [field(i).alias(EXPORT_FIELDS[i]) for i in range(8) if i != 6]
     return split.select(
         "path", "line", *cols[:6],
-        F.when(reason.isNull(), student.try_cast("bigint")).alias("student"),
+        F.when(reason.isNull() & student.isNotNull(), count_from_digits(student, "enrolment")).alias("student"),
         cols[6], reason.alias("reason"))
+
+
+def export_rows(files: DataFrame) -> DataFrame:
+    """Every line of the export ``files`` (path, modification_time, content) as a
+    catalog row, with ``path, modification_time, line_number, line`` and ``reason``.
+
+    A CR that ends a line is dropped and empty lines are skipped. 'null' means
+    null, other text stays as written. A good line (``reason`` is null) has nine fields,
+    a url and a date; ``in_time`` is that day's midnight.
+    """
+    lines = files.select("path", "modification_time", F.posexplode(split_all(F.col("content"), "\n")).alias("line_number", "line"))
+    split = (lines.withColumn("line", drop_final_cr(F.col("line"))).where("line <> ''")
+             .withColumn("fields", split_all(F.col("line"), "|")))
+    fields = [F.nullif(F.get("fields", i), F.lit("null")).alias(name) for i, name in enumerate(EXPORT_FIELDS[:-1])]
+    day = F.get("fields", EXPORT_WIDTH - 1)
+    date = F.when(day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"), day.try_cast("date"))
+    reason = (F.when(F.size("fields") != EXPORT_WIDTH, F.lit(f"not {EXPORT_WIDTH} fields"))
+              .when(F.coalesce("url", F.lit("")) == "", F.lit("no url"))
+              .when(F.col("in_time").isNull(), F.lit("no date")))
+    rows = split.select("path", "modification_time", "line_number", "line", "fields", *fields, date.cast("timestamp_ntz").alias("in_time"))
+    return rows.withColumn("reason", reason).drop("fields")
+
+
+def latest_by_url(rows: DataFrame) -> DataFrame:
+    """One export row for each url: from the file modified last, then the greater
+    path, then the later line. Rows are compared in each task before they travel."""
+    version = F.struct("modification_time", "path", "line_number")
+    return rows.groupBy("url").agg(F.max_by(F.struct(*EXPORT_FIELDS), version).alias("row")).select("row.*")
+
+
+def merged_catalog(catalog: DataFrame, latest: DataFrame) -> DataFrame:
+    """The catalog with ``latest`` in place of its rows with the same urls. Rows without url stay."""
+    known = catalog.where("url IS NOT NULL").join(latest.select("url"), "url", "left_anti")
+    return latest.unionByName(known.select(EXPORT_FIELDS)).unionByName(catalog.where("url IS NULL").select(EXPORT_FIELDS))

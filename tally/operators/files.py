@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.dates import ntz_epoch_millis
@@ -54,11 +54,30 @@ def flat_names(files: DataFrame, root: str | None, prefix: str = "") -> DataFram
     if root is not None:
         cond = cond & F.col("path").startswith(root.rstrip("/") + "/")
     picked = files.where(cond)
-    named = picked.select(F.col("path").alias("source_path"),
-                          F.concat(F.lit(prefix), F.translate(name, "-", "_")).alias("target_name"),
-                          "length", "content")
+    named = picked.select(F.col("path").alias("source_path"), F.concat(F.lit(prefix), F.translate(name, "-", "_")).alias("target_name"))
     first = named.groupBy("target_name").agg(F.min("source_path").alias("_first"))
-    j = named.join(first, "target_name")
     written = F.when(F.col("source_path") == F.col("_first"), F.col("target_name")).otherwise(
         F.concat(F.col("target_name"), F.lit("."), F.substring(F.sha2(F.col("source_path"), 256), 1, 16)))
-    return j.select("source_path", "target_name", "length", written.alias("written_name"), "content")
+    # names are settled without the contents, which are then found by path; many files may share a name
+    names = named.join(first, "target_name").select("source_path", "target_name", written.alias("written_name"))
+    contents = picked.select(F.col("path").alias("source_path"), "length", "content")
+    return contents.join(names, "source_path").select("source_path", "target_name", "length", "written_name", "content")
+
+
+def lines_in_files(files: DataFrame, target_bytes: int) -> DataFrame:
+    """``in_time, line, number``: all lines of the ``files`` (in_time, path, content),
+    and for each the file of its day that it belongs to, counted from 0.
+
+    The lines of a day are laid end to end, file after file, and cut every
+    ``target_bytes``. So no file has more than that and one line, and there are no
+    more files than needed. Only the sizes of the files are added up over a day.
+    """
+    body = F.regexp_replace("content", "\n\\z", "")
+    lines = files.where("content <> ''").select("in_time", "path", F.posexplode(F.split(body, "\n", -1)).alias("at", "line"))
+    size = F.octet_length("line").cast("long") + 1
+    sizes = lines.groupBy("in_time", "path").agg(F.sum(size).alias("size"))
+    day = Window.partitionBy("in_time").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("path", F.coalesce(F.sum("size").over(day), F.lit(0)).alias("start"))
+    file = Window.partitionBy("path").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("start") + F.coalesce(F.sum(size).over(file), F.lit(0))
+    return lines.join(starts, "path").select("in_time", "line", F.floor(before / target_bytes).alias("number"))

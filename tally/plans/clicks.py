@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import clicks as C
+from tally.operators import visits as V
 from tally.session import work_dir
+from tally.sinks.hashes import FolderHashes, HashClient, read_hashes, write_hashes
 from tally.sources.tables import read_table
 from tally.streaming import clicks as SC
 from tally.streaming import store as S
@@ -188,6 +190,36 @@ def daily_clicks_by_os(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.daily_clicks_by_os(valid_events(spark, tables_dir))
 
 
+def click_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of every user; a new one starts after ``gap_minutes`` without an event."""
+    return V.sessions(valid_events(spark, tables_dir), gap_minutes * 60_000)
+
+
+def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the users who first clicked in a week are active again in each later week."""
+    return V.retention(valid_events(spark, tables_dir))
+
+
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different users on each day, in the last 7 and in the last 30 days."""
+    return V.rolling_users(valid_events(spark, tables_dir))
+
+
+def restore_click_store(spark: SparkSession, tables_dir: str, client: HashClient | None = None,
+                        connections: int = 16) -> DataFrame:
+    """Refill a lost key-value store of click counters from its last snapshot and all clicks since.
+
+    Without a ``client``, the hashes go to a new store in the session's shared
+    folder. A repeated run leaves the same store. Returns the fields read back from it.
+    """
+    client = client or FolderHashes(work_dir(spark, "click_hashes"), connections)
+    hashes = C.restored_hashes(C.click_totals(valid_events(spark, tables_dir)), read_table(spark, tables_dir, "click_state"))
+    work_dir(spark, "hashes")  # registers the checkpoint folder
+    hashes = hashes.checkpoint()
+    write_hashes(hashes, client, connections)
+    return read_hashes(hashes, client).withColumnRenamed("key", "uid")
+
+
 # Expected results, stated as DuckDB SQL over the same tables; the tests compare the jobs with them.
 
 VALID_EVENTS_SQL = r"""
@@ -315,3 +347,39 @@ SELECT uid, CAST(make_timestamp(event_time * 1000) AS DATE) AS day,
        max(strftime(make_timestamp(event_time * 1000), '%H:%M:%S')) AS last_time
 FROM events WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
+
+CLICK_SESSIONS_SQL = VALID_EVENTS_SQL + """
+, s AS (SELECT *, CASE WHEN event_time - lag(event_time) OVER w < 1800000 THEN 0 ELSE 1 END AS f
+        FROM events WHERE event_time IS NOT NULL WINDOW w AS (PARTITION BY uid ORDER BY event_time)),
+n AS (SELECT *, SUM(f) OVER (PARTITION BY uid ORDER BY event_time, f DESC ROWS UNBOUNDED PRECEDING) AS k FROM s)
+SELECT uid, CAST(k AS BIGINT) AS session_number, MIN(event_time) AS start_time, MAX(event_time) AS end_time,
+       CAST(SUM(click_count) AS BIGINT) AS clicks, COUNT(*) AS events
+FROM n GROUP BY uid, k
+"""
+
+_ACTIVE_DAYS_SQL = VALID_EVENTS_SQL + """
+, d AS (SELECT DISTINCT uid, CAST(make_timestamp(event_time * 1000) AS DATE) AS day
+        FROM events WHERE event_time BETWEEN 0 AND 253402300799999)
+"""
+
+WEEKLY_RETENTION_SQL = _ACTIVE_DAYS_SQL + """
+, w AS (SELECT DISTINCT uid, CAST(date_trunc('week', day) AS DATE) AS week FROM d),
+firsts AS (SELECT uid, MIN(week) AS cohort_week FROM w GROUP BY uid),
+cohorts AS (SELECT cohort_week, COUNT(*) AS cohort_users FROM firsts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, COUNT(*) AS active_users,
+       cohort_users, COUNT(*) / cohort_users AS retention
+FROM w JOIN firsts USING (uid) JOIN cohorts USING (cohort_week) GROUP BY cohort_week, week, cohort_users
+"""
+
+ROLLING_ACTIVE_USERS_SQL = _ACTIVE_DAYS_SQL + """
+, days AS (SELECT DISTINCT CAST(day + CAST(i AS INTEGER) AS DATE) AS day FROM d, range(30) r(i))
+SELECT days.day, COUNT(DISTINCT uid) FILTER (d.day = days.day) AS daily_users,
+       COUNT(DISTINCT uid) FILTER (d.day > days.day - 7) AS weekly_users, COUNT(DISTINCT uid) AS monthly_users
+FROM days JOIN d ON d.day BETWEEN days.day - 29 AND days.day
+WHERE days.day <= (SELECT MAX(day) FROM d) GROUP BY days.day
+"""
+
+RESTORE_CLICK_STORE_SQL = STREAM_KEYED_UPSERT_SQL.replace("SELECT coalesce(s.uid", ", m AS (SELECT coalesce(s.uid") + """)
+SELECT uid, 'clickCount' AS field, click_count AS value FROM m WHERE click_count IS NOT NULL
+UNION ALL SELECT uid, 'rowCount', row_count FROM m WHERE row_count IS NOT NULL
+"""

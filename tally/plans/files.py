@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tally.operators import files as FO
 from tally.session import path_exists, shared_dir, work_dir
-from tally.sources.files import file_lines, read_file_records
+from tally.sources.files import file_lines, read_file_records, visible
 from tally.sources.tables import read_table
 
 INCREMENTAL_FOLDER = "/landing/export/courses-pipe"
@@ -201,6 +201,38 @@ def _flatten(plan: DataFrame, out: str) -> DataFrame:
     return written.select("source_path", "target_name", "length")
 
 
+COURSE_TEXT_TABLE = "/landing/courses"
+
+
+def write_compacted(spark: SparkSession, tables_dir: str, root: str = COURSE_TEXT_TABLE, target_bytes: int = 134_217_728,
+                    output_dir: str | None = None) -> DataFrame:
+    """Rewrite the many small files of a daily text table into few large ones with the same lines.
+
+    Each ``in_time=`` folder gets as many files as its measured size needs at ``target_bytes`` each. Returns the
+    lines read back, with the new file that holds them.
+    """
+    folder = f"^{root.rstrip('/')}/in_time=([^/]+)/[^/]+\\z"
+    files = read_landing(spark, tables_dir).where(F.col("path").rlike(folder) & visible(F.col("path"))).select(
+        F.regexp_extract("path", folder, 1).alias("in_time"), "path", "content")
+    return compact_text(files, target_bytes, output_dir or work_dir(spark, "compacted"))
+
+
+def compact_text(files: DataFrame, target_bytes: int, output_dir: str) -> DataFrame:
+    """Write the lines of ``files`` (in_time, path, content) under ``output_dir``, each new file by one task."""
+    spark = files.sparkSession
+    lines = FO.lines_in_files(files, target_bytes)
+    counts = lines.groupBy("in_time").agg((F.max("number") + 1).alias("files"))
+    tasks, firsts = 0, []
+    for day, n in counts.orderBy("in_time").collect():  # a row for each folder
+        firsts.append((day, tasks))
+        tasks += n
+    first = F.broadcast(spark.createDataFrame(firsts, "in_time string, first long"))
+    dealt = lines.join(first, "in_time").repartitionById(max(1, tasks), (F.col("first") + F.col("number")).cast("int"))
+    dealt.select("in_time", F.col("line").alias("value")).write.mode("overwrite").partitionBy("in_time").text(output_dir)
+    table = spark.read.schema("value string, in_time string").option("lineSep", "\n").text(output_dir)
+    return table.select("in_time", F.col("value").alias("line"), F.col("_metadata.file_name").alias("file"))
+
+
 # Expected results, stated as DuckDB SQL over the same tables; the tests compare the jobs with them.
 
 _NAME = "regexp_extract(path, '[^/]*$')"

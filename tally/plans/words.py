@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tally.operators import words as W
 from tally.session import work_dir
 from tally.sources.tables import read_table
 from tally.streaming import store as S
 from tally.streaming import words as SW
-from tally.streaming.sources import text_lines_stream
+from tally.streaming.sources import socket_lines_stream, stamped, text_lines_stream
 
 
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,6 +82,22 @@ def stream_topic_sink(spark: SparkSession, tables_dir: str, topic_dir: str | Non
     return S.read_latest(spark, topic, ["key"], ["value"], "key string, value binary")
 
 
+def stream_socket_word_count(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Count the words of lines that carry neither a number nor a time, here those of
+    ``text_lines`` in place of a socket. The counts per 5-second window of arrival are in ``store_dir`` too."""
+    store = store_dir or work_dir(spark, "received_words")
+    lines = stamped(stream_lines(spark, tables_dir).select("value"))
+    S.run_to_completion(SW.start_received(lines, store, work_dir(spark, "received_words_checkpoint")))
+    return SW.read_word_totals(spark, store)
+
+
+def start_socket_word_count(spark: SparkSession, host: str, port: int, store_dir: str, checkpoint_dir: str,
+                            batch_interval: str = "5 seconds") -> StreamingQuery:
+    """Count the words that arrive at a socket until the query is stopped."""
+    return SW.start_received(socket_lines_stream(spark, host, port), store_dir, checkpoint_dir, available_now=False,
+                             processing_time=batch_interval)
+
+
 # Expected results, stated as DuckDB SQL over the same tables; the tests compare the jobs with them.
 
 _LINES = """
@@ -114,6 +131,11 @@ _ASCII = _LINES + """
           FROM lines WHERE value IS NOT NULL)
 """
 
+STREAM_SOCKET_WORD_COUNT_SQL = """
+SELECT word, COUNT(*) AS count FROM (SELECT unnest(regexp_extract_all(lower(value), '[a-z0-9_]+')) AS word FROM text_lines)
+GROUP BY word
+"""
+
 WORD_COUNT_ASCII_WORDS_SQL = _ASCII + "SELECT word, COUNT(*) AS count FROM occ GROUP BY word"
 
 _WINDOW = "make_timestamp(CAST(floor(epoch_us(ts) / 5000000) * 5000000 AS BIGINT))"

@@ -60,6 +60,10 @@ def text_lines_stream(spark: SparkSession, folder: str, file_glob: str | None =
 
 
 def socket_lines_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Lines of a text socket, stamped with their arrival time."""
-    df = spark.readStream.format("socket").option("host", host).option("port", port).load()
-    return df.select(F.col("value"), F.current_timestamp().cast("timestamp_ntz").alias("ts"))
+    """Lines of a text socket (value, ts), stamped with their arrival time."""
+    return stamped(spark.readStream.format("socket").option("host", host).option("port", port).load())
+
+
+def stamped(lines: DataFrame) -> DataFrame:
+    """Lines received just now: their ``value`` and, as ``ts``, the time of the batch."""
+    return lines.select(F.col("value"), F.current_timestamp().cast("timestamp_ntz").alias("ts"))

@@ -82,6 +82,32 @@ def start_windows(lines: DataFrame, store_dir: str, checkpoint_dir: str, seconds
     return S.start(w, checkpoint_dir, available_now)
 
 
+def received_writer(store_dir: str, seconds: int):
+    """foreachBatch function storing what the batch's lines (value, ts) add to each window and word."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        words = batch.select("ts", F.explode(W.TOKENIZERS["ascii_words"](F.col("value"))).alias("word"))
+        W.window_counts(words, seconds).write.mode("overwrite").parquet(f"{store_dir}/batch_id={batch_id}")
+
+    return write
+
+
+def start_received(lines: DataFrame, store_dir: str, checkpoint_dir: str, seconds: int = 5,
+                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Count the words of lines (value, ts) without numbers, such as those of a socket.
+
+    Nothing marks copies, so every line counts. Each batch replaces its own
+    counts when it is repeated. :func:`read_windows` gives the counts per window of
+    arrival and :func:`read_word_totals` those of all lines; both come from the same rows.
+    """
+    return S.start(lines.writeStream.outputMode("append").foreachBatch(received_writer(store_dir, seconds)),
+                   checkpoint_dir, available_now, processing_time)
+
+
+def read_word_totals(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Counts per word over all stored batches."""
+    return S.read_batches(spark, store_dir, WINDOW_SCHEMA).groupBy("word").agg(F.sum("count").alias("count"))
+
+
 def read_windows(spark: SparkSession, store_dir: str) -> DataFrame:
     """Counts per window and word over all stored batches."""
     return (S.read_batches(spark, store_dir, WINDOW_SCHEMA).groupBy("window_start", "window_end", "word")

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["courses", "user_events", "text_lines", "dim_date", "date_lines", "students",
-          "click_state", "landing_files"]
+          "click_state", "landing_files", "landing_listings"]
 
 
 @pytest.fixture(scope="session")
