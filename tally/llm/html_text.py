@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -21,15 +21,22 @@ CONTAINERS = frozenset("body center div section td".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
-SKIPPED = frozenset("script style template noscript head title nav footer aside form button select textarea iframe "
+SKIPPED = frozenset("script style template noscript head title nav footer aside button select textarea iframe "
                     "object svg canvas audio video dialog menu".split())
 #: Roles, classes and ids that mark such parts of a page.
-SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
+SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar".split())
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|"
     r"newsletter|subscri\w*|signup|login|nav|navbar|navigation|menu|breadcrumbs?|sidebar|widget|related|recommend\w*|"
     r"share|sharing|social|comments?|commentlist|disqus|replies|respond|footer|masthead|pagination|pager|toolbar|skip)"
     r"(?:$|[\s_-])", re.I)
+#: Those of them that also name what an article or a site's framework is about. They only count without dense text.
+WEAK_NAMES = re.compile(r"(?:^|[\s_-])(?:banner|notice|widget|share|sharing|social|menu|modal|overlay|toolbar|skip|login|signup|respond)(?=$|[\s_-])", re.I)
+#: Elements that end where one of their kind starts, and the elements that they don't reach out of.
+ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select", "datalist"}),
+        "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"})}
+#: Elements within which a paragraph may stay open.
+AROUND_PARAGRAPHS = frozenset("table td th caption button object template html".split())
 #: Width, in blocks, of the smoothing of densities.
 SIGMA = 1.0
 
@@ -44,6 +51,7 @@ class _Blocks(HTMLParser):
         self.headings: set[int] = set()
         # tag, starts a skipped part, starts an article, container and doubtful article around it
         self.open: list[tuple[str, bool, bool, int, int]] = []
+        self.counts: Counter[str] = Counter()  # open elements by tag
         self.outer = [0]  # for each container, the one around it
         self.skipped = self.articles = self.tags = self.article = self.container = self.doubtful = 0
         self.parts: list[str] = []
@@ -51,14 +59,23 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            if any(tag in HEADINGS for tag, *_ in self.open):
+            if any(self.counts[tag] for tag in HEADINGS):
                 self.headings.add(len(self.blocks))
             self.places.append((self.container, self.doubtful))
             self.blocks.append((text, self.tags, self.article if self.articles else 0, self.skipped > 0))
             self.tags = 0
         self.parts = []
 
+    def end_before(self, tag: str) -> None:
+        """End the elements whose end tag may be left out before ``tag``."""
+        for own, limit in ([ENDS[tag]] if tag in ENDS else []) + ([({"p"}, AROUND_PARAGRAPHS)] if tag in BLOCKS else []):
+            if any(self.counts[t] for t in own):
+                found = next((t for t, *_ in reversed(self.open) if t in own or t in limit), None)
+                if found in own:
+                    self.handle_endtag(found)
+
     def handle_starttag(self, tag, attrs):
+        self.end_before(tag)
         self.tags += 1
         if tag in BLOCKS:
             self.end_block()
@@ -66,19 +83,20 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        if tag == "p" and self.open and self.open[-1][0] == "p":
-            self.handle_endtag("p")
         known = dict(attrs)
         names = f"{known.get('class') or ''} {known.get('id') or ''}"
         article = tag in ("article", "main") or known.get("role") in ("main", "article")
         named = (tag not in ("html", "body") and not (article and tag != "article")
                  and bool(SKIPPED_NAMES.search(names)))
-        # comments are articles within an article; others may have such a name for their topic
-        doubtful = named and tag == "article" and not any(t == "article" for t, *_ in self.open)
+        # comments are articles within an article; others may have such a name for their topic. Some sites put
+        # the whole page in one form.
+        doubtful = tag == "form" or named and (tag == "article" and not self.counts["article"]
+                                               or not SKIPPED_NAMES.search(WEAK_NAMES.sub(" ", names)))
         skip = (tag in SKIPPED or known.get("role") in SKIPPED_ROLES or "hidden" in known
                 or (tag == "header" and not self.articles) or (named and not doubtful))
         if skip and not self.skipped:
             self.end_block()
+        self.counts[tag] += 1
         self.open.append((tag, skip, article, self.container, self.doubtful))
         if tag in CONTAINERS:
             self.outer.append(self.container)
@@ -93,10 +111,11 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_block()
-        if not any(t == tag for t, *_ in self.open):
+        if not self.counts[tag]:
             return
         while self.open:
             name, skip, article, container, doubtful = self.open.pop()
+            self.counts[name] -= 1
             if skip and self.skipped == 1:
                 self.end_block()
             self.container, self.doubtful = container, doubtful
@@ -151,8 +170,8 @@ def main_text(html: str | None) -> str:
 
     Each block's density is its characters per tag; blocks inside parts that
     the page declares as navigation, header, footer, sidebar, notice, advert,
-    form or comments have none and are never text. An article that only its name
-    declares so is text if it holds a dense block. The dense blocks then name
+    or comments have none and are never text. A form, an article that only its name
+    declares so, and parts with names that are often used otherwise are text if they hold a dense block. The dense blocks then name
     the region: the articles that hold one, whole, or on pages that mark no
     article the container that holds them all, with headings right before it.
     """

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm.hashing import mixed, text_bytes, word_hashes
-from tally.llm.staging import freed_shuffles, keep, only_keys
+from tally.llm.staging import free_name, freed_shuffles, keep, only_keys
 
 #: A phrase ends after a word whose hash is divisible by this.
 PHRASE_WORDS = 8
@@ -82,11 +82,12 @@ def _lines_of(texts: pa.Array) -> tuple[_Lines, np.ndarray, np.ndarray]:
     return _Lines(*word_hashes(data, np.append(starts, len(data)), IN_WORD)), text, number
 
 
-def _phrase_variants(lines: _Lines, least: int) -> tuple[np.ndarray, np.ndarray]:
+def _phrase_variants(lines: _Lines, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For lines of at least ``least`` words: line numbers and hashes of the
-    line and of what is left without a phrase or two neighbouring ones."""
+    line and of what is left without a phrase or two neighbouring ones. Of lines of
+    one or two phrases nothing may be left; then there is no variant, and the third array marks them."""
     if not len(lines.hashes):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(len(lines.counts), bool)
     last = np.zeros(len(lines.hashes), bool)
     last[lines.first[1:][lines.counts > 0] - 1] = True
     b = np.flatnonzero(last | (lines.hashes % _U(PHRASE_WORDS) == 0)) + 1
@@ -94,8 +95,10 @@ def _phrase_variants(lines: _Lines, least: int) -> tuple[np.ndarray, np.ndarray]
     two = np.flatnonzero(lines.line[a[:-1]] == lines.line[a[1:]])
     line = np.concatenate([np.arange(len(lines.counts)), lines.line[a], lines.line[a[two]]])
     keys = np.concatenate([lines.whole(), lines.without(a, b), lines.without(a[two], b[two + 1])])
-    long_enough = lines.counts[line] >= least
-    return line[long_enough], keys[long_enough]
+    left_out = np.concatenate([np.zeros(len(lines.counts), np.int64), b - a, b[two + 1] - a[two]])
+    wanted = (lines.counts[line] >= least) & (lines.counts[line] > left_out)
+    few = (np.bincount(lines.line[a], minlength=len(lines.counts)) <= 2) & (lines.counts >= least)
+    return line[wanted], keys[wanted], few
 
 
 def _read_lines(docs: DataFrame, min_words: int, near_words: int) -> DataFrame:
@@ -107,19 +110,20 @@ def _read_lines(docs: DataFrame, min_words: int, near_words: int) -> DataFrame:
             for start in range(0, whole.num_rows, BLOCK_ROWS):
                 batch = whole.slice(start, BLOCK_ROWS)
                 lines, text, number = _lines_of(batch.column(2))
-                owner, keys = _phrase_variants(lines, near_words)
+                # a line may differ by one word from one that is shorter by it
+                owner, keys, few = _phrase_variants(lines, near_words - 1)
                 order = np.argsort(owner, kind="stable")
                 ends = np.searchsorted(owner[order], np.arange(len(lines.counts) + 1))
                 chosen = pa.array(np.flatnonzero(lines.counts >= min_words))
                 variants = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _long(keys[order]))
                 columns = [batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text)),
                            pa.array(number, pa.int32()), _long(lines.whole()),
-                           _long(lines.second()), variants]
+                           _long(lines.second()), variants, pa.array(few)]
                 yield pa.RecordBatch.from_arrays([c.take(chosen) for c in columns],
-                                                 names=["doc_id", "version", "line", "low", "high", "variants"])
+                                                 names=["doc_id", "version", "line", "low", "high", "variants", "few"])
 
     return docs.select("doc_id", "version", "text").mapInArrow(
-        run, f"doc_id {id_type}, version long, line int, low long, high long, variants array<long>")
+        run, f"doc_id {id_type}, version long, line int, low long, high long, variants array<long>, few boolean")
 
 
 def one_edit_apart(a: list, b: list) -> bool:
@@ -162,15 +166,17 @@ def _word_variants(lines: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line", "text").mapInArrow(run, f"doc_id {id_type}, line int, role int, key long")
 
 
-def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def _near_lines(docs: DataFrame, lines: DataFrame, near_words: int) -> DataFrame:
     """Lines ``doc_id, line, version`` that are one edit apart from an earlier
-    line; of equal lines only the first is looked at."""
+    line and have ``near_words`` words at least; of equal lines only the first is looked at.
+    Lines of one or two phrases all go to the second comparison, whose keys are spread evenly."""
     at, by_key = F.struct("doc_id", "line"), Window.partitionBy("key")
     first = (lines.where(F.size("variants") > 0).groupBy("low", "high")
-             .agg(F.min(at).alias("at"), F.first("variants").alias("variants")))
-    met = keep(first.select("at.doc_id", "at.line", F.explode("variants").alias("key"))
+             .agg(F.min(at).alias("at"), F.first("variants").alias("variants"), F.first("few").alias("few")))
+    met = keep(first.where("few").select("at.doc_id", "at.line").unionByName(
+               first.select("at.doc_id", "at.line", F.explode("variants").alias("key"))
                .withColumn("a", F.min(at).over(by_key)).withColumn("b", F.max(at).over(by_key))
-               .where("a < b").select("doc_id", "line").distinct(), "met")
+               .where("a < b").select("doc_id", "line")).distinct(), "met")
 
     texts = keep(only_keys(docs, met.select("doc_id").distinct(), "doc_id")
                  .select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
@@ -182,7 +188,7 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([one_edit_apart(_words(x), _words(y)) for x, y in zip(a, b)], dtype=bool)
+        return pd.Series([len(x) >= near_words and one_edit_apart(x, y) for x, y in zip(a.map(_words), b.map(_words))], dtype=bool)
 
     other = texts.select(at.alias("before"), F.col("text").alias("before_text"))
     return (found.join(texts, ["doc_id", "line"]).join(other, "before").where(near("text", "before_text"))
@@ -204,20 +210,33 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 4, near_words: int =
     and repeated rows of one document (which count as one) lose no line to
     themselves.
     """
-    docs = docs.withColumn("_version", F.xxhash64("text"))
+    version, gone_lines = free_name(docs, "version"), free_name(docs, "gone")
+    docs = docs.withColumn(version, F.xxhash64("text"))
     with freed_shuffles(docs.sparkSession):
         known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-            "doc_id", F.col("_version").alias("version"), "text")
+            "doc_id", F.col(version).alias("version"), "text")
         lines = keep(_read_lines(known, min_words, near_words), "lines")
         at = F.struct("doc_id", "line")
         first = lines.groupBy("low", "high").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
         equal = (lines.select("low", "high", "doc_id", "version", "line").join(first, ["low", "high"])
                  .where(F.col("first") < at).select("doc_id", "version", "line"))
-        gone = keep(equal.unionByName(_near_lines(known, lines)).distinct()
-                    .groupBy("doc_id", F.col("version").alias("_version")).agg(F.collect_list("line").alias("_gone")), "gone")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
-    return (docs.join(gone, ["doc_id", "_version"], "left").withColumn("text", text)
+        gone = keep(equal.unionByName(_near_lines(known, lines, near_words)).distinct()
+                    .groupBy("doc_id", F.col("version").alias(version)).agg(F.collect_list("line").alias(gone_lines)), "gone")
+
+    @F.pandas_udf("string")
+    def without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
+        """Texts without the numbered lines; null where there are none."""
+        out = []
+        for own, numbers in zip(text, lines):
+            if own is not None:
+                dropped = set(numbers)
+                own = "\n".join(line for i, line in enumerate(own.split("\n")) if i not in dropped)
+            out.append(own)
+        return pd.Series(out, dtype=object)
+
+    found = F.col(gone_lines)
+    text = F.coalesce(without_lines(F.when(found.isNotNull(), F.col("text")), found), F.col("text"))
+    return (docs.join(gone, ["doc_id", version], "left").withColumn("text", text)
             .withColumn("n_chars", F.length("text").cast("long"))
-            .withColumn("n_removed", F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")))
-            .drop("_version", "_gone"))
+            .withColumn("n_removed", F.when(found.isNull(), 0).otherwise(F.size(found)))
+            .drop(version, gone_lines))

@@ -45,7 +45,7 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(".,;:!?")
-        if core != word and core.isalpha():
+        if core != word and core.lower().isalpha() and core.isalpha() and unicodedata.is_normalized("NFC", word):
             ids = self[core] + self[word[len(core):]]
         elif word.isascii() and word.isalpha() and word != word.lower():
             ids = self[word.lower()]

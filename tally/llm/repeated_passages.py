@@ -14,8 +14,10 @@ byte before it, one byte a step, and the search ends at the minimum length.
 What is then still in one interval starts with the same string.
 
 A line that many documents have, each between other lines, makes a group of very
-many different snippets. Such groups are not sorted: their strings are compared
-by hashes of the whole string, which are dealt over all tasks.
+many different snippets. Every group that is too large for one task is divided
+again in the same way, by the hashes of longer runs. These reach further into the
+surroundings, so most parts are found in one document only and are dropped; the
+others are sorted or divided once more. The last runs are whole strings.
 """
 
 from __future__ import annotations
@@ -36,19 +38,19 @@ RUN_BYTES = 20
 SNIPPET_STRINGS = 64
 #: Bytes of a text that are hashed at once, and of snippets from which sorting starts.
 BLOCK_BYTES = 1 << 20
-#: Different snippets of a group that is sorted, at most.
-SORTED_SNIPPETS = 2048
+#: Different snippets from which on a group is divided.
+GROUP_SNIPPETS = 2048
 #: Ends a snippet; UTF-8 has no such byte.
 END = 0xFF
 
 
-def string_groups(data: np.ndarray, least: int) -> np.ndarray:
+def string_groups(data: np.ndarray, least: int, run: int = RUN_BYTES) -> np.ndarray:
     """For each string of ``least`` bytes in ``data`` the smallest hash of the
-    runs of ``RUN_BYTES`` in it."""
+    runs of ``run`` bytes in it."""
     found = []
     for start in range(0, max(0, len(data) - least + 1), BLOCK_BYTES):
-        low = run_hashes(data[start:start + BLOCK_BYTES + least - 1], min(RUN_BYTES, least))
-        width, wanted = 1, least - min(RUN_BYTES, least) + 1
+        low = run_hashes(data[start:start + BLOCK_BYTES + least - 1], min(run, least))
+        width, wanted = 1, least - min(run, least) + 1
         while width < wanted:
             step = min(width, wanted - width)
             low = np.minimum(low[:-step], low[step:])
@@ -213,35 +215,56 @@ def _first_by_string(different: DataFrame, least: int) -> DataFrame:
             .mapInArrow(run, "key long, name long, a long, b long, first long"))
 
 
-def _strings_of(different: DataFrame, least: int) -> DataFrame:
-    """``key, name, first, at, string``: the hash of each string of the snippets
-    and its place there."""
+def _parts_of(different: DataFrame, least: int, run_bytes: int) -> DataFrame:
+    """``key, name, first, at, part_key, part``: the snippets divided by the
+    hashes of longer runs, and where each part starts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                part = batch.slice(start, 1024)
-                texts = part.column(3).to_pylist()
+            for start in range(0, batch.num_rows, 4096):
+                block = batch.slice(start, 4096)
+                texts = block.column(3).to_pylist()
                 lengths = np.array([len(t) for t in texts])
-                counts = lengths - least + 1
-                row = np.repeat(np.arange(len(texts)), counts)
-                at = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
-                hashes = run_hashes(np.frombuffer(b"".join(texts), np.uint8), least)[(np.cumsum(lengths) - lengths)[row] + at]
+                begin, strings = np.cumsum(lengths) - lengths, lengths - least + 1
+                groups = string_groups(np.frombuffer(b"".join(texts), np.uint8), least, run_bytes)
+                row = np.repeat(np.arange(len(texts)), strings)
+                at = np.arange(len(row)) - (np.cumsum(strings) - strings)[row]
+                groups = groups[begin[row] + at]
+                new = np.flatnonzero(np.concatenate([[True], (groups[1:] != groups[:-1]) | (row[1:] != row[:-1])]))
+                last = np.append(new[1:], len(row)) - 1
+                parts = [texts[i][a:b + least] for i, a, b in zip(row[new].tolist(), at[new].tolist(), at[last].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(i).take(pa.array(row)) for i in range(3)), pa.array(at), pa.array(hashes.view(np.int64))],
-                    names=["key", "name", "first", "at", "string"])
+                    [*(block.column(i).take(pa.array(row[new])) for i in range(3)), pa.array(at[new]), pa.array(groups[new].view(np.int64)),
+                     pa.array(parts, pa.binary())], names=["key", "name", "first", "at", "part_key", "part"])
 
     return different.select("key", "name", "first", "snippet").mapInArrow(
-        run, "key long, name long, first long, at long, string long")
-
-
-def _first_by_hash(different: DataFrame, least: int) -> DataFrame:
-    """Like ``_first_by_string`` for groups of any size, but only the strings that
-    a document before the snippet's first one has."""
-    strings = _strings_of(different, least)
-    lowest = (strings.groupBy("key", "string").agg(F.min("first").alias("lowest"), F.max("first").alias("highest"))
-              .where("lowest < highest").drop("highest"))
-    return (strings.join(lowest, ["key", "string"]).where("lowest < first")
-            .select("key", "name", F.col("at").alias("a"), (F.col("at") + 1).alias("b"), F.col("lowest").alias("first")))
+        run, "key long, name long, first long, at long, part_key long, part binary")
+
+
+def _earlier(different: DataFrame, least: int, run: int) -> DataFrame:
+    """For different snippets ``key, name, first, snippet`` the runs ``[a, b)`` of strings
+    that a document before ``first`` has too, with the smallest such document. ``run`` is
+    the length of the runs by which the snippets have been grouped."""
+    sizes = different.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    different = keep(different.join(sizes, "key"), "different")
+    own = different.select("key", "name", F.col("first").alias("own"))
+    # when the runs are whole strings, a group has one string, or a few that repeat one byte
+    large = F.col("n") > GROUP_SNIPPETS if run < least else F.lit(False)
+    runs = (_first_by_string(different.where(~large), least).join(own, ["key", "name"])
+            .where("first < own").drop("own"))
+    large = different.where(large)
+    if large.isEmpty():
+        return runs
+    longer = run + (least - run + 1) // 2 if least - run >= 8 else least
+    parts = keep(_parts_of(large, least, longer).withColumn("part_name", F.xxhash64("part")), "parts")
+    shared = parts.groupBy("part_key").agg(F.min("first").alias("x"), F.max("first").alias("y")).where("x < y").select("part_key")
+    parts = parts.join(shared, "part_key")
+    again = keep(parts.groupBy(F.col("part_key").alias("key"), F.col("part_name").alias("name"))
+                 .agg(F.min("first").alias("first"), F.first("part").alias("snippet")), "again")
+    whole = again.select("key", "name", F.lit(0).cast("long").alias("a"), (F.octet_length("snippet") - least + 1).cast("long").alias("b"), "first")
+    found = whole.unionByName(_earlier(again, least, longer)).select(
+        F.col("key").alias("part_key"), F.col("name").alias("part_name"), "a", "b", F.col("first").alias("lowest"))
+    return runs.unionByName(parts.join(found, ["part_key", "part_name"]).where("lowest < first").select(
+        "key", "name", (F.col("at") + F.col("a")).alias("a"), (F.col("at") + F.col("b")).alias("b"), F.col("lowest").alias("first")))
 
 
 def remove_repeated(docs: DataFrame, least: int = 50) -> DataFrame:
@@ -301,15 +324,10 @@ def _spans(docs: DataFrame, least: int) -> DataFrame:
     wanted = keep(keys.join(several.hint("shuffle_hash"), "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "groups")
     found = keep(_snippets_of(singles.join(wanted, "doc_id"), least).withColumn("name", F.xxhash64("snippet")), "snippets")
 
-    different = found.groupBy("key", "name").agg(F.min("doc_id").alias("first"), F.first("snippet").alias("snippet"))
-    alone = different.groupBy("key").agg(F.count("*").alias("n"))
-    different = keep(different.join(alone, "key"), "different")
-    strings = F.octet_length("snippet") - least + 1
-    large = F.col("n") > SORTED_SNIPPETS
-    runs = (different.where((F.col("n") == 1) | large)
-            .select("key", "name", F.lit(0).cast("long").alias("from"), strings.cast("long").alias("to"), "first")
-            .unionAll(_first_by_string(different.where((F.col("n") > 1) & ~large), least))
-            .unionAll(_first_by_hash(different.where(large), least)))
+    different = keep(found.groupBy("key", "name").agg(F.min("doc_id").alias("first"), F.first("snippet").alias("snippet")), "snippet_groups")
+    whole = different.select("key", "name", F.lit(0).cast("long").alias("a"), (F.octet_length("snippet") - least + 1).cast("long").alias("b"), "first")
+    runs = (whole.unionByName(_earlier(different, least, min(RUN_BYTES, least)))
+            .select("key", "name", F.col("a").alias("from"), F.col("b").alias("to"), "first"))
     cut = (found.select("key", "name", "doc_id", "version", "at").join(runs, ["key", "name"]).where("first < doc_id")
            .select("doc_id", "version", (F.col("at") + F.col("from")).alias("a"), (F.col("at") + F.col("to") + least - 1).alias("b")))
     return (cut.unionByName(copies.where(F.col("b") >= least)).groupBy("doc_id", "version")

@@ -41,6 +41,14 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def only_keys(df: DataFrame, keys: DataFrame, columns: str | list[str], without: bool = False,
               limit: int = BROADCAST_KEYS) -> DataFrame:
     """Rows of ``df`` whose ``columns`` are in ``keys`` (unique rows of just

@@ -194,3 +194,29 @@ def test_a_vector_alone_on_its_list_has_neighbours(spark, monkeypatch):
     got = neighbours.nearest_neighbours(df, F.col("vec_id") == 0).orderBy("rank").collect()
     score = table @ table[0] / np.linalg.norm(table, axis=1)
     assert [r.vec_id for r in got] == [i for i in np.argsort(-score) if i][:5]
+
+
+DENSE = "This long paragraph of the article has enough words to be dense text by any measure. " * 3
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f"<body><form><div><p>{DENSE}</p><p>{DENSE}</p></div><input><button>Go</button></form></body>", [DENSE, DENSE]),
+    (f"<body><nav><a>Home</a></nav><div class='elementor-widget'><p>{DENSE}</p><p>{DENSE}</p></div></body>", [DENSE, DENSE]),
+    (f"<article><section id='history'><p>{DENSE}</p></section><section id='social-history'><p>{DENSE}</p></section></article>", [DENSE, DENSE]),
+    (f"<article><p>{DENSE}</p><ul><li class='ad'>Buy<li>Second item</ul></article>", [DENSE, "Second item"]),
+    (f"<article><p>{DENSE}</p><p class='advert'>Buy<div>{DENSE}</div></article>", [DENSE, DENSE]),
+    (f"<article><p>{DENSE}</p><section class='comments'><p>{DENSE}</p></section></article>", [DENSE]),
+    (f"<article><p>{DENSE}</p></article><form><label>Your name</label></form>", [DENSE]),
+])
+def test_names_and_missing_end_tags_lose_no_text(page, expected):
+    assert html_text.main_text(page).split("\n\n") == [" ".join(x.split()) for x in expected]
+
+
+def test_words_of_many_scripts_have_the_ids_of_the_tokenizer(tokenizer_dir):
+    rng = random.Random(6)
+    known = packing.WordIds(f"{tokenizer_dir}/word_bpe_49k.json")
+    ranges = [(0x41, 0x7A), (0xC0, 0x17F), (0x300, 0x36F), (0x400, 0x45F), (0x5D0, 0x5EA), (0x915, 0x95F), (0xAC00, 0xAD00), (0x4E00, 0x4F00), (0xFB00, 0xFB06)]
+    for _ in range(20_000):
+        low, high = rng.choice(ranges)
+        word = "".join(chr(rng.randint(low, high)) for _ in range(rng.randint(1, 5))) + rng.choice(["", ",", ".", "?!", "'s"])
+        assert np.frombuffer(known[word], "<u4").tolist() == known.tokenizer.encode(word, add_special_tokens=False).ids, ascii(word)
