@@ -6,7 +6,7 @@ introduction and in_time. The literal text ``null`` stands for null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.text import count_from_digits, drop_final_cr, is_digits, split_all
@@ -57,14 +57,15 @@ def parse_export(split: DataFrame) -> DataFrame:
 
 
 def export_rows(files: DataFrame) -> DataFrame:
-    """Every line of the export ``files`` (path, modification_time, content) as a
-    catalog row, with ``path, modification_time, line_number, line`` and ``reason``.
+    """Every line of the export ``files`` (path, modification_time, content and any
+    further columns, which are kept) as a catalog row, with ``line_number, line`` and ``reason``.
 
     A CR that ends a line is dropped and empty lines are skipped. 'null' means
     null, other text stays as written. A good line (``reason`` is null) has nine fields,
     a url and a date; ``in_time`` is that day's midnight.
     """
-    lines = files.select("path", "modification_time", F.posexplode(split_all(F.col("content"), "\n")).alias("line_number", "line"))
+    file_columns = [c for c in files.columns if c != "content"]
+    lines = files.select(*file_columns, F.posexplode(split_all(F.col("content"), "\n")).alias("line_number", "line"))
     split = (lines.withColumn("line", drop_final_cr(F.col("line"))).where("line <> ''")
              .withColumn("fields", split_all(F.col("line"), "|")))
     fields = [F.nullif(F.get("fields", i), F.lit("null")).alias(name) for i, name in enumerate(EXPORT_FIELDS[:-1])]
@@ -73,18 +74,44 @@ def export_rows(files: DataFrame) -> DataFrame:
     reason = (F.when(F.size("fields") != EXPORT_WIDTH, F.lit(f"not {EXPORT_WIDTH} fields"))
               .when(F.coalesce("url", F.lit("")) == "", F.lit("no url"))
               .when(F.col("in_time").isNull(), F.lit("no date")))
-    rows = split.select("path", "modification_time", "line_number", "line", "fields", *fields, date.cast("timestamp_ntz").alias("in_time"))
+    rows = split.select(*file_columns, "line_number", "line", "fields", *fields, date.cast("timestamp_ntz").alias("in_time"))
     return rows.withColumn("reason", reason).drop("fields")
 
 
-def latest_by_url(rows: DataFrame) -> DataFrame:
-    """One export row for each url: from the file modified last, then the greater
-    path, then the later line. Rows are compared in each task before they travel."""
+def latest_by_url(rows: DataFrame, within: list[str] | None = None) -> DataFrame:
+    """One export row for each url, and for each value of the columns ``within``: from the
+    file modified last, then the greater path, then the later line. Rows are compared in
+    each task before they travel."""
+    within = within or []
     version = F.struct("modification_time", "path", "line_number")
-    return rows.groupBy("url").agg(F.max_by(F.struct(*EXPORT_FIELDS), version).alias("row")).select("row.*")
+    best = rows.groupBy("url", *within).agg(F.max_by(F.struct(*EXPORT_FIELDS), version).alias("row"))
+    return best.select(*within, "row.*")
 
 
 def merged_catalog(catalog: DataFrame, latest: DataFrame) -> DataFrame:
     """The catalog with ``latest`` in place of its rows with the same urls. Rows without url stay."""
     known = catalog.where("url IS NOT NULL").join(latest.select("url"), "url", "left_anti")
     return latest.unionByName(known.select(EXPORT_FIELDS)).unionByName(catalog.where("url IS NULL").select(EXPORT_FIELDS))
+
+
+def course_versions(shown: DataFrame, nights: DataFrame) -> DataFrame:
+    """How long each course kept its values.
+
+    ``shown`` has one row for each url and night (``listed_at``) on which it was exported,
+    ``nights`` each night once. A version lasts over consecutive nights with equal values;
+    a night without the course ends it. ``valid_to`` is the night after the last one, null
+    if there is none.
+    """
+    # one row a night, so a single task can put them in order
+    order = Window.orderBy("listed_at")
+    calendar = nights.select("listed_at", F.lag("listed_at").over(order).alias("_before"), F.lead("listed_at").over(order).alias("_after"))
+    by_url = Window.partitionBy("url").orderBy("listed_at")
+    values = F.struct(*EXPORT_FIELDS)
+    goes_on = F.lag("listed_at").over(by_url).eqNullSafe(F.col("_before")) & F.lag(values).over(by_url).eqNullSafe(values)
+    first = (F.col("_before").isNull() | ~goes_on).cast("int")
+    numbered = (shown.join(calendar, "listed_at").withColumn("_first", first)
+                .withColumn("_version", F.sum("_first").over(by_url)))
+    return (numbered.groupBy("url", "_version")
+            .agg(F.min_by(values, "listed_at").alias("row"), F.min("listed_at").alias("valid_from"),
+                 F.max_by("_after", "listed_at").alias("valid_to"))
+            .select("row.*", "valid_from", "valid_to"))

@@ -205,6 +205,11 @@ def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.rolling_users(valid_events(spark, tables_dir))
 
 
+def concurrent_visitors(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """The most users online at the same time on each day, and when that was first reached."""
+    return V.peak_users(valid_events(spark, tables_dir), gap_minutes * 60_000)
+
+
 def restore_click_store(spark: SparkSession, tables_dir: str, client: HashClient | None = None,
                         connections: int = 16) -> DataFrame:
     """Refill a lost key-value store of click counters from its last snapshot and all clicks since.
@@ -379,6 +384,18 @@ FROM days JOIN d ON d.day BETWEEN days.day - 29 AND days.day
 WHERE days.day <= (SELECT MAX(day) FROM d) GROUP BY days.day
 """
 
+CONCURRENT_VISITORS_SQL = VALID_EVENTS_SQL + """
+, times AS (SELECT uid, event_time AS t FROM events WHERE event_time BETWEEN 0 AND 253402300799999),
+starts AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY uid ORDER BY t) < 1800000 THEN 0 ELSE 1 END AS f FROM times),
+numbered AS (SELECT *, SUM(f) OVER (PARTITION BY uid ORDER BY t, f DESC ROWS UNBOUNDED PRECEDING) AS k FROM starts),
+visits AS (SELECT MIN(t) AS a, MAX(t) AS b FROM numbered GROUP BY uid, k),
+midnights AS (SELECT DISTINCT t // 86400000 * 86400000 AS t FROM times),
+changes AS (SELECT a AS t, 1 AS n FROM visits UNION ALL SELECT b + 1, -1 FROM visits UNION ALL SELECT t, 0 FROM midnights),
+online AS (SELECT t, CAST(SUM(SUM(n)) OVER (ORDER BY t) AS BIGINT) AS users FROM changes GROUP BY t)
+SELECT CAST(make_timestamp(m.t * 1000) AS DATE) AS day, MAX(users) AS peak_users, arg_max(o.t, (users, -o.t)) AS peak_time
+FROM online o JOIN midnights m ON o.t // 86400000 * 86400000 = m.t GROUP BY m.t
+"""
+
 RESTORE_CLICK_STORE_SQL = STREAM_KEYED_UPSERT_SQL.replace("SELECT coalesce(s.uid", ", m AS (SELECT coalesce(s.uid") + """)
 SELECT uid, 'clickCount' AS field, click_count AS value FROM m WHERE click_count IS NOT NULL
 UNION ALL SELECT uid, 'rowCount', row_count FROM m WHERE row_count IS NOT NULL

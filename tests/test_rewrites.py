@@ -76,3 +76,21 @@ def test_enrolments_beyond_64_bits_fail(spark):
     split = X.split_export(spark.createDataFrame([("f", line.replace(",", "|"))], "path string, line string"))
     with pytest.raises(Exception, match="does not fit in 64 bits: 9999"):
         X.parse_export(split).collect()
+
+
+def test_history_of_courses_over_the_nights(spark):
+    nights = [dt.datetime(2020, 1, day) for day in (1, 2, 4, 5, 9)]
+    # values shown each night; "-" is a night without the course, None a null title
+    shown = {"same": "aaaaa", "changes": "aabba", "gap": "a-aa-", "null": [None, None, "a", None, None], "ends": "aa---"}
+    empty = [None] * 7
+    rows = [(night, *empty[:2], title, url, *empty[:4], None)
+            for url, titles in shown.items() for night, title in zip(nights, titles) if title != "-"]
+    schema = ("listed_at timestamp_ntz, type string, level string, title string, url string, image_path string, "
+              "image_url string, student string, introduction string, in_time timestamp_ntz")
+    calendar = spark.createDataFrame([(n,) for n in nights], "listed_at timestamp_ntz")
+    found = X.course_versions(spark.createDataFrame(rows, schema), calendar).select("url", "title", "valid_from", "valid_to")
+    n = [*nights, None]
+    expected = [("same", "a", n[0], None), ("changes", "a", n[0], n[2]), ("changes", "b", n[2], n[4]), ("changes", "a", n[4], None),
+                ("gap", "a", n[0], n[1]), ("gap", "a", n[2], n[4]), ("null", None, n[0], n[2]), ("null", "a", n[2], n[3]),
+                ("null", None, n[3], None), ("ends", "a", n[0], n[2])]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)

@@ -122,3 +122,34 @@ def test_connections_are_given_back_after_errors(spark, tmp_path):
     with pytest.raises(Exception, match="refused"):
         write_hashes(hashes, _Failing(str(tmp_path)), 4)
     assert len(list(tmp_path.glob("*.open"))) == len(list(tmp_path.glob("*.closed"))) > 0
+
+
+def test_most_users_at_once_match_a_count_at_each_instant(events):
+    rng = random.Random(5)
+    day = 86_400_000
+    # around two midnights, with a user who stays over one of them and a day without new visits
+    rows = [(str(rng.randrange(9)), day + rng.randrange(-4000, 4000), 1) for _ in range(60)]
+    rows += [("long", day * 3 - 400 + 500 * k, 1) for k in range(3)] + [("late", 4 * day - 1, 1), ("old", -5, 1), ("z", None, 1), ("far", 253402300800000, 1)]
+    rows += [("last", 253402300799999, 1)]
+    times = defaultdict(list)
+    for uid, time, _ in rows:
+        if time is not None and 0 <= time < 253402300800000:
+            times[uid].append(time)
+    visits = []
+    for own in times.values():
+        own.sort()
+        for k, time in enumerate(own):
+            if k and time - own[k - 1] < GAP:
+                visits[-1][1] = time
+            else:
+                visits.append([time, time])
+    expected = []
+    for d in {t // day for own in times.values() for t in own}:
+        instants = [d * day] + [a for a, _ in visits if a // day == d]
+        online = {t: sum(a <= t <= b for a, b in visits) for t in instants}
+        peak = max(online.values())
+        expected.append((dt.date(1970, 1, 1) + dt.timedelta(d), peak, min(t for t in instants if online[t] == peak)))
+    assert sorted(map(tuple, V.peak_users(events(rows), GAP).collect())) == sorted(expected)
+    assert V.peak_users(events([]), GAP).count() == 0
+    with pytest.raises(ValueError):
+        V.peak_users(events(rows), 2 * day)
