@@ -29,11 +29,11 @@ def split_export(lines: DataFrame) -> DataFrame:
     return lines.select("path", "line", fields.alias("fields"), F.size(fields).alias("width"))
 
 
-def export_fields_as_text(split: DataFrame, n: int = 8) -> DataFrame:
-    """The first ``n`` fields as strings; an empty field becomes null and
-    the text 'null' is kept as it is."""
+def export_fields_as_text(split: DataFrame, n: int = 8, kept: list[str] | None = None) -> DataFrame:
+    """The columns ``kept`` and the first ``n`` fields as strings; an empty field
+    becomes null and the text 'null' is kept as it is."""
     cols = [F.nullif(F.get(F.col("fields"), i), F.lit("")).alias(EXPORT_FIELDS[i]) for i in range(n)]
-    return split.select(*cols)
+    return split.select(*(kept or []), *cols)
 
 
 def parse_export(split: DataFrame) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import dimension as M
-from tally.operators.relational import keep_rows
 from tally.session import unique_name, work_dir
-from tally.sinks.files import write_partitions_replacing
+from tally.sinks.files import set_rejected_aside, write_partitions_replacing
 from tally.sinks.tables import create_table_as_select as ctas
 from tally.sinks.tables import save_bucketed_table
 from tally.sources import text as T
@@ -97,8 +96,7 @@ def scan_csv_schema(spark: SparkSession, tables_dir: str, quarantine_dir: str |
     to quarantine."""
     parsed = T.csv_fields(_date_lines(spark, tables_dir), T.DATE_FIELDS, T.DATE_INT_FIELDS)
     bad = quarantine_dir or work_dir(spark, "scan_csv_schema_quarantine")
-    keep_rows(parsed, ["line", "reason"], lambda r: r["reason"].isNotNull()).write.mode("overwrite").parquet(bad)
-    return keep_rows(parsed, T.DATE_FIELDS + ["reason"], lambda r: r["reason"].isNull()).select(*T.DATE_FIELDS)
+    return set_rejected_aside(parsed, T.DATE_FIELDS, ["line", "reason"], bad)
 
 
 def csv_to_partitioned_parquet(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -113,16 +111,13 @@ def csv_to_partitioned_parquet(spark: SparkSession, tables_dir: str, output_dir:
     typed = T.typed_fields(_date_lines(spark, tables_dir), T.DATE_FIELDS, T.DATE_INT_FIELDS, int_signs="")
     good = (F.col("ok") & F.coalesce(F.col("month") != "", F.lit(False))
             & F.coalesce(F.col("day") != "", F.lit(False)))
-    typed = typed.withColumn("_good", good)
-    if strict:
-        typed = T.fail_on_first(typed, F.col("_good"), F.concat(F.lit("bad date line: "), F.col("line")))
     out = output_dir or work_dir(spark, "dates_by_quarter")
-    bad = quarantine_dir or work_dir(spark, "dates_by_quarter_quarantine")
-    good_rows = keep_rows(typed, T.DATE_FIELDS + ["_good"], lambda r: r["_good"]).select(*T.DATE_FIELDS)
+    if strict:
+        good_rows = T.fail_on_first(typed, good, F.concat(F.lit("bad date line: "), F.col("line"))).select(*T.DATE_FIELDS)
+    else:
+        good_rows = set_rejected_aside(typed.withColumn("reason", F.when(~F.coalesce(good, F.lit(False)), F.lit("not a date record"))), T.DATE_FIELDS,
+                                       ["line", "reason"], quarantine_dir or work_dir(spark, "dates_by_quarter_quarantine"))
     write_partitions_replacing(good_rows, out, ["quarter"])
-    if not strict:
-        keep_rows(typed, ["line", "_good"], lambda r: ~r["_good"]).select("line").write.mode(
-            "overwrite").parquet(bad)
     return spark.read.schema(TYPED_LINE_SCHEMA).parquet(out).select(*T.DATE_FIELDS)
 
 

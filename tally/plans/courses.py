@@ -15,8 +15,8 @@ from tally.operators import courses as C
 from tally.operators import exports as X
 from tally.operators.ranking import global_rank
 from tally.operators.relational import keep_rows
-from tally.session import shared_dir, work_dir
-from tally.sinks.files import write_text_lines
+from tally.session import work_dir
+from tally.sinks.files import set_rejected_aside, write_text_lines
 from tally.functions.text import drop_final_cr
 from tally.sources.files import data_files, file_lines, read_lines
 from tally.sources.tables import read_table
@@ -24,6 +24,7 @@ from tally.functions.text import split_trailing_dropped
 
 COURSE_TEXT_PREFIX = "/landing/courses/"
 EXPORT_PREFIX = "/landing/export/courses-pipe/"
+REJECTED_COLUMNS = ["path", "reason", "line"]
 
 
 def _course_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,10 +36,6 @@ def _good(parsed: DataFrame) -> DataFrame:
     return keep_rows(parsed, ["type", "level", "student", "reason"], lambda r: r["reason"].isNull())
 
 
-def _rejected(parsed: DataFrame) -> DataFrame:
-    return keep_rows(parsed, ["path", "reason", "line"], lambda r: r["reason"].isNotNull())
-
-
 def course_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrolment groups (type, level, students, course_count) of good lines."""
     return C.course_groups(_good(_course_lines(spark, tables_dir)))
@@ -59,15 +56,13 @@ def _report_with_outputs(parsed: DataFrame, output_dir: str | None, quarantine_d
     """The report of parsed course lines, written as comma text, with the
     rejected lines written to quarantine."""
     spark = parsed.sparkSession
-    groups = C.course_groups(_good(parsed))
-    shared_dir(spark)
+    bad = quarantine_dir or work_dir(spark, "course_report_quarantine")
+    groups = C.course_groups(set_rejected_aside(parsed, ["type", "level", "student"], REJECTED_COLUMNS, bad))
     # Computed once into the shared checkpoint folder; the text output and
     # the returned rows both read it.
     result = C.report(groups, C.level_totals(groups)).checkpoint(eager=True)
     out = output_dir or work_dir(spark, "course_report")
-    bad = quarantine_dir or work_dir(spark, "course_report_quarantine")
     write_text_lines(result, F.concat_ws(",", *[F.col(c).cast("string") for c in result.columns]), out)
-    _rejected(parsed).write.mode("overwrite").parquet(bad)
     return result
 
 
@@ -150,20 +145,18 @@ def course_ranking(spark: SparkSession, tables_dir: str, output_dir: str | None
     the rejected lines to quarantine.
     """
     parsed = X.parse_export(_export(spark, tables_dir))
-    good = keep_rows(parsed, ["type", "level", "student", "reason"], lambda r: r["reason"].isNull())
-    groups = good.groupBy("type", "level").agg(
+    bad = quarantine_dir or work_dir(spark, "course_ranking_quarantine")
+    groups = set_rejected_aside(parsed, ["type", "level", "student"], REJECTED_COLUMNS, bad).groupBy("type", "level").agg(
         F.sum("student").cast("bigint").alias("students"),
         F.count("level").alias("level_count"))
     ranked = global_rank(groups, [F.col("students").desc_nulls_last(),
                                   F.col("type").asc_nulls_first(), F.col("level").asc_nulls_first()])
     result = ranked.select("rank", "type", "level", "students", "level_count").checkpoint(eager=True)
     out = output_dir or work_dir(spark, "course_ranking")
-    bad = quarantine_dir or work_dir(spark, "course_ranking_quarantine")
     line = F.concat(F.lit("("), F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("null"))
                                                    for c in ["type", "level", "students", "level_count"]]),
                     F.lit(")"))
     write_text_lines(result, line, out)
-    _rejected(parsed).write.mode("overwrite").parquet(bad)
     return result
 
 
@@ -178,12 +171,10 @@ def large_courses(spark: SparkSession, tables_dir: str, threshold: int = 2000) -
 def scan_csv_fields(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Fields 1-8 of every 9-field export line as strings; other widths are
     set aside in quarantine."""
-    split = _export(spark, tables_dir)
-    bad = quarantine_dir or work_dir(spark, "scan_csv_fields_quarantine")
-    keep_rows(split, ["path", "line", "width"], lambda r: r["width"] != X.EXPORT_WIDTH).select(
-        "path", F.lit("not 9 fields").alias("reason"), "line").write.mode("overwrite").parquet(bad)
-    return X.export_fields_as_text(keep_rows(split, ["fields", "width"],
-                                             lambda r: r["width"] == X.EXPORT_WIDTH))
+    fields = X.export_fields_as_text(_export(spark, tables_dir), kept=["path", "line", "width"])
+    reason = F.when(F.col("width") != X.EXPORT_WIDTH, F.lit("not %d fields" % X.EXPORT_WIDTH))
+    return set_rejected_aside(fields.withColumn("reason", reason), X.EXPORT_FIELDS[:8], REJECTED_COLUMNS,
+                              quarantine_dir or work_dir(spark, "scan_csv_fields_quarantine"))
 
 
 def _course_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
