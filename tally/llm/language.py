@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +27,8 @@ TRAINING_DOCS = 4000
 BLOCK_CHARS = 1 << 18
 #: Documents that are encoded together.
 BLOCK_DOCS = 256
+#: N-grams whose vectors are held at once.
+BLOCK_GRAMS = 2048
 UNKNOWN = "und"
 
 
@@ -83,11 +84,15 @@ class Encoder:
         Each n-gram's vector is made once for all texts of the block."""
         found = [self.grams(text or "") for text in texts]
         all_ = np.unique(np.concatenate([grams for grams, _, _ in found]))
-        table = np.zeros((len(texts), len(all_)), np.float32)
-        for row, (grams, counts, n) in zip(table, found):
-            if n:
-                row[np.searchsorted(all_, grams)] = counts
-        sums = table @ self.vectors(all_).astype(np.float32)
+        sums = np.zeros((len(texts), self.dimensions), np.float32)
+        for start in range(0, len(all_), BLOCK_GRAMS):
+            own = all_[start:start + BLOCK_GRAMS]
+            table = np.zeros((len(texts), len(own)), np.float32)
+            for row, (grams, counts, n) in zip(table, found):
+                if n:
+                    first, end = np.searchsorted(grams, [own[0], own[-1] + 1])
+                    row[np.searchsorted(own, grams[first:end])] = counts[first:end]
+            sums += table @ self.vectors(own).astype(np.float32)
         return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
 
 
@@ -143,19 +148,19 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataF
     names = sorted(profiles)
     table = np.array([profiles[n] for n in names], np.float32)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder()
         for texts in parts:
             langs, scores = [], []
             for start in range(0, len(texts), BLOCK_DOCS):
-                vectors = encoder.encode(list(texts[start:start + BLOCK_DOCS]))
+                vectors = encoder.encode(texts.slice(start, BLOCK_DOCS).to_pylist())
                 for vector in vectors:
                     known = names and vector.any()
                     cosines = table @ vector if known else np.zeros(1)
                     langs.append(names[int(np.argmax(cosines))] if known else UNKNOWN)
                     scores.append(float(np.clip(cosines.max(), 0, 1)))
-            yield pd.DataFrame({"lang_pred": langs, "score": scores})
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     return (docs.drop("lang_pred", "score").withColumn("_found", predict("text"))
             .select("*", "_found.lang_pred", "_found.score").drop("_found"))

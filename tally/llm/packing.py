@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tally.llm.staging import keep
 
 #: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 300_000
 #: Groups among which the pieces of one length are numbered.
 NUMBERING_GROUPS = 64
 
