@@ -25,7 +25,7 @@ from tally.llm.components import connected_components
 from tally.llm.hashing import mixed
 from tally.llm.set_links import confirmed, links_in_groups, set_table
 from tally.llm.shingles import from_sets, longs, set_digests
-from tally.llm.staging import freed_shuffles, keep, only_keys
+from tally.llm.staging import lean_queries, keep, only_keys
 
 #: Sets of a band with at most so many n-grams use segments with neighbourhoods.
 SMALL_SETS = 32
@@ -124,7 +124,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    with freed_shuffles(spark):
+    with lean_queries(spark):
         sized = keep(from_sets(docs, "n_shingles long, low long, high long, common array<struct<token:long,n:long>>",
                              _digests, size), "sets")
         full = sized.where("n_shingles > 0 AND doc_id IS NOT NULL")

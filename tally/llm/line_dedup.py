@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm.hashing import mixed, text_bytes, word_hashes
-from tally.llm.staging import free_name, freed_shuffles, keep, only_keys
+from tally.llm.staging import free_name, lean_queries, keep, only_keys
 
 #: A phrase ends after a word whose hash is divisible by this.
 PHRASE_WORDS = 8
@@ -212,7 +212,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 4, near_words: int =
     """
     version, gone_lines = free_name(docs, "version"), free_name(docs, "gone")
     docs = docs.withColumn(version, F.xxhash64("text"))
-    with freed_shuffles(docs.sparkSession):
+    with lean_queries(docs.sparkSession):
         known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
             "doc_id", F.col(version).alias("version"), "text")
         lines = keep(_read_lines(known, min_words, near_words), "lines")

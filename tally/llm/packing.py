@@ -5,7 +5,6 @@ from __future__ import annotations
 import unicodedata
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tally.llm.staging import keep
 
-#: Words whose ids a worker remembers.
+#: Words whose ids a task remembers.
 REMEMBERED_WORDS = 300_000
 #: Groups among which the pieces of one length are numbered.
 NUMBERING_GROUPS = 64
@@ -62,11 +61,6 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@lru_cache(maxsize=1)
-def word_ids(path: str) -> WordIds:
-    return WordIds(path)
-
-
 def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0,
                   with_ids: bool = False) -> DataFrame:
     """The pieces of each document: ``doc_id, piece, start, length, ids_crc32``
@@ -75,7 +69,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = word_ids(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        # made anew for each task, as workers live on and serve other steps
+        known, end = WordIds(tokenizer_path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             at, piece, start, length, crc, ids = [], [], [], [], [], []
             for i, text in enumerate(batch.column(1)):

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.hashing import run_hashes
-from tally.llm.staging import freed_shuffles, keep, only_keys
+from tally.llm.staging import lean_queries, keep, only_keys
 
 #: Bytes of the runs whose hashes choose the group.
 RUN_BYTES = 20
@@ -281,7 +281,7 @@ def remove_repeated(docs: DataFrame, least: int = 50) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    with freed_shuffles(docs.sparkSession):
+    with lean_queries(docs.sparkSession):
         spans = keep(_spans(known, least), "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm.hashing import mixed, place_hashes, text_bytes, word_places
-from tally.llm.staging import freed_shuffles, keep
+from tally.llm.staging import lean_queries, keep
 from tally.llm.vocabulary import Transducer
 
 #: Terms are made of ASCII letters and all characters beyond ASCII.
@@ -204,7 +204,7 @@ def audit_sources(docs: DataFrame, least_docs: int = 3, most_terms: int = 200) -
     """
     docs = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     by_source = Window.partitionBy("lang", "source")
-    with freed_shuffles(docs.sparkSession):
+    with lean_queries(docs.sparkSession):
         lots = _vocabularies(docs, least_docs)
         counts = None
         for lot in lots:

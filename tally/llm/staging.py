@@ -15,20 +15,27 @@ from tally.session import work_dir
 BROADCAST_KEYS = 1_000_000
 
 
+#: Settings for large queries: Spark deletes the shuffle files of a query when it
+#: ends, and sends texts to Python workers in batches of few bytes.
+LEAN = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
+
 @contextmanager
-def freed_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within this block, Spark deletes the shuffle files of a query when the
-    query ends. Kept tables don't need them any more."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "true")
+def lean_queries(spark: SparkSession) -> Iterator[None]:
+    """Within this block, queries hold little disk and memory beyond their own
+    data. Kept tables don't need the deleted shuffle files any more."""
+    before = {name: spark.conf.get(name, None) for name in LEAN}
+    for name, value in LEAN.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def keep(df: DataFrame, label: str) -> DataFrame:
@@ -36,7 +43,7 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     back. Lost executors then cost no recomputation of what led to it."""
     spark = df.sparkSession
     path = work_dir(spark, label)
-    with freed_shuffles(spark):
+    with lean_queries(spark):
         df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
