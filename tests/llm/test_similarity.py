@@ -163,6 +163,24 @@ def test_repeated_passages_match_all_strings(documents, least):
             == sorted([(*x[:4], digest(x[4])) for x in _removed(rows, least)], key=repr))
 
 
+def test_only_texts_with_a_repeated_string_are_sorted():
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(50, 90))).encode() for _ in range(300)]
+    texts += [b"12" + texts[7][:50] + b"34", b"1" + texts[9][-49:] + b"2", b"a" * 51]
+    assert repeated_passages.with_repeats(texts, 50).tolist() == [7, 300, 302]
+    assert repeated_passages.with_repeats(texts[:300], 50).tolist() == []
+
+
+def test_keys_of_several_documents_over_batches(spark):
+    rows = [(i, k) for k in range(300) for i in range(k % 4)] + [(i, -1) for i in range(500)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = repeated_passages._of_several(spark.createDataFrame(rows, "doc_id long, key long")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(map(tuple, got)) == sorted((i, k) for i, k in rows if k == -1 or k % 4 > 1)
+
+
 def test_a_line_in_very_many_surroundings(documents, monkeypatch):
     rng = random.Random(4)
     other = lambda: "".join(rng.choice("abcdefgh ") for _ in range(30))
