@@ -131,6 +131,26 @@ def test_regions_cover_neighbours_and_stay_small():
     assert {(a, a + 1) for a in range(len(common) - 1) if common[a + 1] == 3} <= together
 
 
+def test_crowded_regions_lose_no_link(documents, monkeypatch):
+    """Documents that have most words in common, and pairs among them that are near copies."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    common, rows = [word() for _ in range(60)], []
+    for _ in range(40):
+        own = common + [word() for _ in range(40)]
+        edited = list(own)
+        for at in range(5, 100, 16):
+            edited[at] = word()
+        rows += [(len(rows), " ".join(own)), (len(rows) + 1, " ".join(edited))]
+    rng.shuffle(rows)
+    monkeypatch.setattr(near_copies, "REGION_DOCUMENTS", 4)
+    monkeypatch.setattr(near_copies, "LEAST_DEPTH", 0)  # all documents are in one region
+    got = [(r.doc_id, r.n_shingles, r.component_id) for r in near_copies.near_copies(documents(rows), percent=60, orders=2).collect()]
+    expected = _components(rows, 3, 60)
+    assert sorted(got) == sorted(expected)
+    assert len({c for _, _, c in expected}) == 40
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = [(i, i + 1) for i in range(100, 160)]
     star = [(5, i) for i in range(200, 260)]
