@@ -54,6 +54,11 @@ def test_lines_of_earlier_documents_go(spark, docs, tables):
     assert {i for i, _ in found if i >= 900} >= {900, 901}  # nothing was taken from these
 
 
+def test_new_texts_are_made_once(spark, docs, tables):
+    plan = P.new_lines(spark, docs(CLEAN), tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_one_document_of_each_group_stays(spark, docs, tables):
     near = prose(5, 240)
     rows = CLEAN + [(60, near), (61, near + "vendar"), (62, near), (63, prose(2))]
@@ -82,6 +87,11 @@ def test_all_kept_documents_are_packed(spark, docs, tables, tokenizer_dir):
         assert sorted(pieces[i]) == expected
 
 
+def test_places_in_sequences_need_no_python(spark, docs, tables):
+    plan = P.packed(spark, docs(CLEAN), tables)._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+
+
 def test_all_stages_in_a_row(spark, docs, tables):
     rows = CLEAN + [(50, prose(3)), (60, prose(60) + prose(77, 24))] + ODD
     docs(rows).write.parquet(f"{tables}/documents.parquet")
