click_sessions: shuffle clicks twice instead of three times

Symptom: click_sessions wrote and read about four times its input in shuffles: once to drop copies, once to add up clicks by user and half hour, once more by user.
Evidence: On 2.0 million records (0.06 GB) the three shuffles wrote and read 243 MB; each carried nearly every event with its long user id.
Fix: Records are now dealt by runs of 4096 offsets to drop copies. Each run's clicks are joined to visits in the same task, and only these are shuffled by user, so a busy user still sends few rows.
Effect: at 1 GB of input CPU 694 -> 685 s, shuffle 2.45 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 604 -> 403 MB; at 6 GB of input CPU 2930 -> 3037 s, shuffle 15.15 -> 9.04 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.86 GB, longest task 47 -> 59 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 661 -> 621 s, shuffle 2.45 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -16,6 +16,8 @@ from tally.functions.clicks import (click_count_of_parts, click_fields, click_pa
 from tally.operators.relational import counters_as_map, keep_rows
 
 RECORD_KEY = ["topic_partition", "offset"]
+#: Successive offsets of a topic partition that are kept in one task to find copies.
+RUN_OFFSETS = 4096
 TOPIC_RECORD_SCHEMA = ("offset bigint, topic_partition int, topic string, key string, value string, "
                        "ts timestamp_ntz")
 
@@ -38,9 +40,12 @@ def parse_records(records: DataFrame) -> DataFrame:
     return counted.select(*RAW_COLUMNS, *click_fields())
 
 
-def distinct_records(df: DataFrame, watermark: str | None = None) -> DataFrame:
+def distinct_records(df: DataFrame, watermark: str | None = None, run: str | None = None) -> DataFrame:
     """One row per (topic_partition, offset).
 
+    ``run`` names a column that follows from the offset. A table that is partitioned
+    by topic_partition and this column is not shuffled again.
+
     In a stream, ``watermark`` (a delay on ``ts``) bounds the remembered
     keys; without it every key is kept in state, which is exact whatever
     the order of arrival.
@@ -49,7 +54,7 @@ def distinct_records(df: DataFrame, watermark: str | None = None) -> DataFrame:
         # Watermarks need a zone-aware timestamp; ts has no zone.
         marked = df.withColumn("_event", F.col("ts").cast("timestamp")).withWatermark("_event", watermark)
         return marked.dropDuplicatesWithinWatermark(RECORD_KEY).drop("_event")
-    return df.dropDuplicates(RECORD_KEY)
+    return df.dropDuplicates(RECORD_KEY + [run] if run else RECORD_KEY)
 
 
 EVENT_COLUMNS = ["topic_partition", "offset", "uid", "event_time", "os_type", "click_count", "ts"]
@@ -64,11 +69,20 @@ def parsed_distinct(records: DataFrame, watermark: str | None = None) -> DataFra
     return distinct_records(parsed.withColumn("value", raw), watermark)
 
 
-def valid_clicks(records: DataFrame, watermark: str | None = None) -> DataFrame:
+def valid_clicks(records: DataFrame, watermark: str | None = None, in_runs: bool = False) -> DataFrame:
     """Distinct valid events: topic_partition, offset, uid, event_time,
-    os_type, click_count, ts."""
+    os_type, click_count, ts.
+
+    With ``in_runs``, those of a table also have ``offset_run`` and are partitioned
+    by topic_partition and offset_run. Records that were appended one after the
+    other are then together and can be added up without another shuffle.
+    """
     valid = keep_rows(parse_records(records), EVENT_COLUMNS + ["reason"], lambda r: r["reason"].isNull())
-    return distinct_records(valid.select(*EVENT_COLUMNS), watermark)
+    valid = valid.select(*EVENT_COLUMNS)
+    if not in_runs:
+        return distinct_records(valid, watermark)
+    runs = valid.withColumn("offset_run", F.expr(f"offset div {RUN_OFFSETS}"))
+    return distinct_records(runs.repartition("topic_partition", "offset_run"), run="offset_run")
 
 
 def invalid_records(records: DataFrame, distinct: bool = True) -> DataFrame:

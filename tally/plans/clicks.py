@@ -28,8 +28,8 @@ def stream_records(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     return topic_records_stream(spark, tables_dir, "user_events.parquet", max_files_per_trigger)
 
 
-def valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.valid_clicks(read_records(spark, tables_dir))
+def valid_events(spark: SparkSession, tables_dir: str, in_runs: bool = False) -> DataFrame:
+    return C.valid_clicks(read_records(spark, tables_dir), in_runs=in_runs)
 
 
 def parse_json_events(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -191,7 +191,7 @@ def daily_clicks_by_os(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Visits of every user; a new one starts after ``gap_minutes`` without an event."""
-    return V.sessions(valid_events(spark, tables_dir), gap_minutes * 60_000)
+    return V.sessions(valid_events(spark, tables_dir, in_runs=True), gap_minutes * 60_000)
 
 
 def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

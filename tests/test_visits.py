@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 import sqlite3
 from collections import defaultdict
@@ -42,6 +43,37 @@ def test_visits_match_a_loop_over_sorted_events(events):
     assert sorted(map(tuple, V.sessions(events(rows), GAP).collect())) == sorted(expected)
 
 
+def _records(spark, rows):
+    """Topic records of (topic_partition, offset, uid, event_time, click_count)."""
+    return spark.createDataFrame([(o, p, "t", None, json.dumps({"uid": u, "event_time": t, "click_count": n}), dt.datetime(2024, 3, 1))
+                                  for p, o, u, t, n in rows], C.TOPIC_RECORD_SCHEMA)
+
+
+def test_visits_are_the_same_when_events_are_joined_in_runs_of_offsets(spark):
+    rng = random.Random(4)
+    times = sorted(rng.choice([-1, 1]) * rng.randrange(90_000) for _ in range(600))
+    rows = [(rng.randrange(3), 40 * k + rng.randrange(40), rng.choice("aaaaAb"), t + rng.randrange(2 * GAP), rng.randrange(5)) for k, t in enumerate(times)]
+    rows += rows[::7]  # delivered twice
+    # no time, pauses and totals beyond 64 bits, an event of another partition that ends within a longer one, an empty user
+    rows += [(0, 90_000, "b", None, 1), (0, 90_001, "e", -2 ** 63, 2 ** 63 - 1), (0, 90_002, "e", 2 ** 63 - 1, 2 ** 63 - 1), (0, 90_003, "", 5, 1)]
+    rows += [(0, 90_004, "f", 0, 1), (0, 90_005, "f", GAP - 1, 1), (1, 90_006, "f", 5, 1), (2, 99_999, "f", 2 * GAP - 2, 1), (2, 99_998, "f", 3 * GAP - 2, 1)]
+    records = _records(spark, rows)
+    runs = V.sessions(C.valid_clicks(records, in_runs=True), GAP)
+    assert sorted(map(tuple, runs.collect())) == sorted(map(tuple, V.sessions(C.valid_clicks(records), GAP).collect()))
+    assert [tuple(r) for r in runs.where("uid = 'f'").orderBy("session_number").collect()] == [("f", 1, 0, 2 * GAP - 2, 4, 4), ("f", 2, 3 * GAP - 2, 3 * GAP - 2, 1, 1)]
+    assert runs.where("uid = 'e'").agg({"clicks": "min"}).first()[0] == 2 ** 63 - 1
+
+
+def test_records_that_share_an_offset_count_once_in_runs(spark):
+    records = _records(spark, [(0, 7, "a", 1, 1), (0, 7, "b", 9, 2), (1, 7, "a", 2, 1), (None, 7, "c", 3, 1), (None, 7, "c", 3, 1)])
+    assert C.valid_clicks(records, in_runs=True).count() == C.valid_clicks(records).count() == 3
+
+
+def test_visits_take_one_shuffle_for_copies_and_one_for_users(spark):
+    plan = V.sessions(C.valid_clicks(_records(spark, [(0, 1, "a", 1, 1)]), in_runs=True), GAP)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2
+
+
 def test_events_are_added_up_before_they_are_sorted(events):
     plan = V.sessions(events([("a", 1, 1)]), GAP)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.rindex("Aggregate") > plan.rindex("Window")  # the lowest step is an aggregation
