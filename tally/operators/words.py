stream_window_count: shuffle word counts once, by window start

Symptom: stream_window_count shuffled its counts per window and word twice: once to store a batch, once more to add up the batches when they are read.
Evidence: On 262,640 lines the shuffles wrote and read 118 MB: 21 MB of lines to drop copies, 53 MB of counts with both ends of each window, and 44 MB of the same counts again.
Fix: Counts are now grouped by the start of the window, from which its end follows. If the store has a single batch, which holds every window and word once, it is read as it is; several batches are still added up.
Effect: at 1 GB of input CPU 366 -> 330 s, shuffle 1.38 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 201 -> 38 MB; at 6 GB of input CPU 1060 -> 870 s, shuffle 7.90 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 705 -> 101 MB; with hot keys, at 1 GB of input CPU 397 -> 349 s, shuffle 1.38 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 38 MB.

@@ -46,11 +46,11 @@ def word_counts(occ: DataFrame) -> DataFrame:
 
 def window_counts(occ: DataFrame, seconds: int = 5) -> DataFrame:
     """Occurrences per word in tumbling windows of ``seconds`` on ts,
-    aligned to the epoch."""
-    w = F.window("ts", f"{seconds} seconds")
-    g = occ.groupBy(w.alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
-    return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "word", "count")
+    aligned to the epoch. Only the start of a window is shuffled; its end follows from it."""
+    start = F.window("ts", f"{seconds} seconds").start
+    g = occ.groupBy(start.alias("window_start"), "word").agg(F.count(F.lit(1)).alias("count"))
+    end = F.col("window_start") + F.make_dt_interval(secs=F.lit(seconds))
+    return g.select("window_start", end.alias("window_end"), "word", "count")
 
 
 def fold_text(word: Column, count: Column) -> Column:

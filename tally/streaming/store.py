@@ -133,6 +133,18 @@ def read_batches(spark: SparkSession, store_dir: str, schema: str) -> DataFrame:
     return spark.read.schema(schema + ", batch_id bigint").parquet(store_dir)
 
 
+def read_added(spark: SparkSession, store_dir: str, keys: list[str], count: str, schema: str) -> DataFrame:
+    """Totals of ``count`` per key, where every batch stores what it adds to a key, in one row.
+
+    While there is only one batch, as after a whole table was read at once, its
+    rows are the totals and are not shuffled.
+    """
+    ids = _batch_ids(spark, store_dir, "batch_id")
+    if len(ids) == 1:
+        return spark.read.schema(schema).parquet(f"{store_dir}/batch_id={ids[0]}").select(*keys, count)
+    return read_batches(spark, store_dir, schema).groupBy(*keys).agg(F.sum(count).alias(count))
+
+
 def latest_per_key(df: DataFrame, keys: list[str], values: list[str], order: Column) -> DataFrame:
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

@@ -110,8 +110,7 @@ def read_word_totals(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def read_windows(spark: SparkSession, store_dir: str) -> DataFrame:
     """Counts per window and word over all stored batches."""
-    return (S.read_batches(spark, store_dir, WINDOW_SCHEMA).groupBy("window_start", "window_end", "word")
-            .agg(F.sum("count").alias("count")))
+    return S.read_added(spark, store_dir, ["window_start", "window_end", "word"], "count", WINDOW_SCHEMA)
 
 
 def topic_stream(lines: DataFrame) -> DataFrame:

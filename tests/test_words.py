@@ -117,3 +117,32 @@ def test_running_counts_on_a_processing_time_trigger(spark, tables_dir):
     timed = {(r.word, r["count"]) for r in PW.stream_word_count_running(spark, tables_dir, "1 second").collect()}
     at_once = {(r.word, r["count"]) for r in PW.stream_word_count_running(spark, tables_dir, None).collect()}
     assert timed == at_once and len(timed) > 0
+
+
+def _stored_windows(spark, folder, batch, words):
+    """Store the window counts of ``words`` (second, word) as a batch."""
+    rows = [(k, dt.datetime(2024, 3, 1, 0, 0, second), word) for k, (second, word) in enumerate(words)]
+    SW.window_writer(folder, 5)(spark.createDataFrame(rows, "seq long, ts timestamp_ntz, value string"), batch)
+
+
+def test_window_counts_of_one_batch_are_read_without_a_shuffle(spark, tmp_path):
+    one, two = f"{tmp_path}/one", f"{tmp_path}/two"
+    first, more = [(1, "a b a"), (4, "A"), (5, "a"), (7, None)], [(2, "a"), (11, "b")]
+    _stored_windows(spark, one, 3, first)
+    _stored_windows(spark, two, 0, first)
+    _stored_windows(spark, two, 1, more)
+
+    def found(df):
+        return sorted((r.window_start.second, r.window_end.second, r.word, r["count"]) for r in df.collect())
+
+    assert "Exchange" not in SW.read_windows(spark, one)._jdf.queryExecution().executedPlan().toString()
+    assert found(SW.read_windows(spark, one)) == [(0, 5, "a", 3), (0, 5, "b", 1), (5, 10, "a", 1)]
+    assert found(SW.read_windows(spark, two)) == [(0, 5, "a", 4), (0, 5, "b", 1), (5, 10, "a", 1), (10, 15, "b", 1)]
+    assert SW.read_windows(spark, one).schema == SW.read_windows(spark, two).schema
+
+
+def test_only_the_start_of_a_window_is_shuffled(spark):
+    occ = spark.createDataFrame([(dt.datetime(1969, 12, 31, 23, 59, 59), "a"), (None, "a")], "ts timestamp_ntz, word string")
+    counts = W.window_counts(occ, 5)
+    assert "named_struct" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in counts.collect()] == [(dt.datetime(1969, 12, 31, 23, 59, 55), dt.datetime(1970, 1, 1), "a", 1)]
